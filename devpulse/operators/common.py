@@ -1,0 +1,28 @@
+"""Small helpers shared by operators."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count runs on the (small) dimension side only.  Above the bound the
+    join is left to Spark, which shuffles both sides.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def dedupe_within(df: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """Drop exact copies of records, hash-partitioned on ``keys``.
+
+    ``keys`` must be functions of the record, so copies share them.  A later
+    aggregation on ``keys`` then needs no further shuffle.
+    """
+    keys = list(keys)
+    return df.repartition(*keys).dropDuplicates(keys + [i for i in ids if i not in keys])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from devpulse.operators import windows
-from devpulse.plans.common import events, replayed_events
+from devpulse.operators import catalog, records, windows
+from devpulse.plans.common import archived_events, events, replayed_events
+from devpulse.sources.tables import read_table
 from devpulse.sources.payloads import RECORD_ID
 
 
@@ -40,3 +42,46 @@ def sliding_device_rates(spark: SparkSession, folder: str, size="1 hour",
                          slide="10 minutes") -> DataFrame:
     """Messages and bytes per device over one-hour windows sliding every ten minutes."""
     return windows.sliding_device_rates(events(spark, folder), size, slide)
+
+
+def archive_backfill_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute device statistics backfilled from the archive of decoded messages."""
+    return windows.device_stats(archived_events(spark, folder), "10 minutes",
+                                order=("arrival_ts", "seq"))
+
+
+def unified_ten_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute statistics over archived and live messages as one history.
+
+    Archive rows sort before broker rows at equal arrival time; each source
+    counts its own rows once, so a message present in both counts twice.
+    """
+    live = replayed_events(spark, folder).select(
+        "arrival_ts", F.lit(1).alias("src"), F.lit(None).cast("bigint").alias("seq"),
+        "topic", "part_no", "msg_offset", "device_id", "product_key", "data_type",
+        "event_ms", "payload_bytes")
+    archived = archived_events(spark, folder).select(
+        "arrival_ts", F.lit(0).alias("src"), "seq",
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("part_no"),
+        F.lit(None).cast("bigint").alias("msg_offset"), "device_id", "product_key", "data_type",
+        "event_ms", "payload_bytes")
+    order = ("arrival_ts", "src", "seq", "topic", "part_no", "msg_offset")
+    return windows.device_stats(live.unionByName(archived), "10 minutes", order=order,
+                                dedupe_on=("src", "seq", *RECORD_ID))
+
+
+def product_counts_named(spark: SparkSession, folder: str, seconds: int = 300) -> DataFrame:
+    """Product window counts with the catalog display name (null when unknown)."""
+    counts = windows.product_counts(events(spark, folder), seconds)
+    named = catalog.with_product_names(counts, read_table(spark, folder, "product_catalog"))
+    return named.select("window_start", "window_end", "product_key", "event_count", "product_name")
+
+
+def tuple_text_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ten-minute statistic as the tuple text line published to a topic."""
+    return records.tuple_text(ten_minute_device_stats(spark, folder))
+
+
+def export_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute statistics as JSON lines with UTC date-time text."""
+    return records.json_lines(ten_minute_device_stats(spark, folder))

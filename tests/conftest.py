@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from devpulse.session import RECOMMENDED_CONF
+from devpulse.session import RECOMMENDED_CONF, ship_package
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ship_package(session)
     yield session
     session.stop()
 
