@@ -95,3 +95,32 @@ def history_db_append(spark: SparkSession, folder: str) -> DataFrame:
         "devid", "productkey", "date", F.col("count").cast("bigint").alias("count"),
         "msgtype", "update")
     return stored.unionByName(accepted_history(spark, folder).select(*stored.columns))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the stored-history readers return.
+
+HISTORY_DAILY_TOTALS_SQL = """
+SELECT devid, msgtype, date, max(productkey) AS productkey,
+       sum(count)::BIGINT AS count, count(*)::BIGINT AS rows
+FROM (SELECT DISTINCT devid, productkey, date, count, msgtype, "update" FROM stat_history)
+GROUP BY devid, msgtype, date
+"""
+
+HISTORY_MONTH_TOTALS_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, productkey,
+       sum(count)::BIGINT AS msg_count, count(DISTINCT devid)::BIGINT AS devices,
+       count(*)::BIGINT AS rows
+FROM (SELECT DISTINCT devid, productkey, date, count, msgtype, "update" FROM stat_history)
+GROUP BY 1, 2
+"""
+
+HISTORY_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT devid, date FROM stat_history),
+spans AS (SELECT devid, min(date) AS first_day, max(date) AS last_day FROM days GROUP BY devid),
+inner_days AS (
+  SELECT devid, unnest(generate_series(first_day + 1, last_day - 1, INTERVAL 1 DAY))::DATE AS missing_date
+  FROM spans WHERE last_day - first_day >= 2)
+SELECT i.devid, i.missing_date FROM inner_days i
+ANTI JOIN days d ON i.devid = d.devid AND i.missing_date = d.date
+"""

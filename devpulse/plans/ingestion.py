@@ -88,3 +88,58 @@ def partition_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
                  F.max("msg_offset").alias("max_offset"))
             .select("topic", "part_no", ts_from_ms("_minute").alias("minute"),
                     "records", "bytes", "max_offset"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs that need no wire decoding.  Timestamps are UTC without a zone.
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, part_no, msg_offset, count(*)::BIGINT AS copies
+FROM payloads GROUP BY topic, part_no, msg_offset HAVING count(*) > 1
+"""
+
+PARTITION_MINUTE_RATES_SQL = """
+WITH once AS (
+  SELECT DISTINCT topic, part_no, msg_offset, epoch_us(arrival_ts) AS us,
+         coalesce(octet_length(value), 0) AS bytes
+  FROM payloads)
+SELECT topic, part_no, make_timestamp(us - us % 60000000) AS minute,
+       count(*)::BIGINT AS records, sum(bytes)::BIGINT AS bytes, max(msg_offset) AS max_offset
+FROM once GROUP BY topic, part_no, us - us % 60000000
+"""
+
+PENDING_RECORDS_SQL = """
+WITH once AS (SELECT DISTINCT topic, part_no, msg_offset, arrival_ts FROM payloads),
+commits AS (
+  SELECT topic, part_no, max(committed_offset) AS committed_offset
+  FROM consumer_offsets WHERE group_id = 'iot-stat' GROUP BY topic, part_no)
+SELECT o.topic, o.part_no, o.msg_offset, make_timestamp(epoch_us(o.arrival_ts)) AS arrival_ts
+FROM once o LEFT JOIN commits c ON o.topic = c.topic AND o.part_no = c.part_no
+WHERE c.committed_offset IS NULL OR o.msg_offset >= c.committed_offset
+"""
+
+CONSUMER_LAG_SQL = """
+WITH parts AS (
+  SELECT topic, part_no, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS end_offset
+  FROM payloads GROUP BY topic, part_no),
+groups AS (SELECT DISTINCT group_id FROM consumer_offsets),
+commits AS (
+  SELECT group_id, topic, part_no, max(committed_offset) AS committed_offset
+  FROM consumer_offsets GROUP BY group_id, topic, part_no)
+SELECT g.group_id, p.topic, p.part_no, p.end_offset, c.committed_offset,
+       CASE WHEN c.committed_offset IS NULL THEN p.end_offset - p.first_offset
+            ELSE p.end_offset - c.committed_offset END AS lag
+FROM groups g CROSS JOIN parts p
+LEFT JOIN commits c ON c.group_id = g.group_id AND c.topic = p.topic AND c.part_no = p.part_no
+"""
+
+ARCHIVE_TIME_STATUS_SQL = r"""
+SELECT seq, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts,
+       CASE WHEN regexp_full_match(dateTime, '[\x00-\x20]*') THEN epoch_us(arrival_ts) // 1000
+            WHEN regexp_full_match(dateTime, '[+-]?[0-9]+') THEN TRY_CAST(dateTime AS BIGINT) END AS event_ms,
+       CASE WHEN dateTime IS NULL THEN 'missing'
+            WHEN regexp_full_match(dateTime, '[\x00-\x20]*') THEN 'repaired'
+            WHEN regexp_full_match(dateTime, '[+-]?[0-9]+') AND TRY_CAST(dateTime AS BIGINT) IS NOT NULL THEN 'ok'
+            ELSE 'bad' END AS status
+FROM message_archive
+"""

@@ -111,3 +111,21 @@ def restart_running_counts(spark: SparkSession, folder: str, group_id: str = "io
     stats = windows.device_stats(pending, "10 minutes", dedupe_on=RECORD_ID)
     seeds = kv.running_seeds(read_table(spark, folder, "kv_state"))
     return views.resume_running_totals(stats, seeds)
+
+
+# Reference SQL (DuckDB dialect) for parsing a store dump.
+STORE_DUMP_ROWS_SQL = r"""
+SELECT key,
+       split_part(key, ':', 1) AS kind,
+       CASE WHEN len(string_split(key, ':')) >= 2 THEN string_split(key, ':')[2] END AS product_key,
+       CASE WHEN split_part(key, ':', 1) = 'Online' THEN NULL
+            WHEN len(string_split(key, ':')) >= 3 THEN string_split(key, ':')[3] END AS device_id,
+       CASE WHEN split_part(key, ':', 1) = '10min' AND len(string_split(key, ':')) >= 4
+            THEN array_to_string(string_split(key, ':')[4:], ':') END AS data_type,
+       CASE WHEN regexp_full_match(c, '[+-]?[0-9]+') THEN TRY_CAST(c AS BIGINT) END AS count,
+       CASE WHEN ttl_seconds = -1 THEN NULL
+            ELSE make_timestamp(epoch_us(dumped_at) + ttl_seconds * 1000000) END AS expires_at
+FROM (SELECT *, CASE WHEN split_part(key, ':', 1) = 'Online' THEN fields['event count']
+                     WHEN split_part(key, ':', 1) IN ('10min', 'dayNow') THEN fields['count'] END AS c
+      FROM kv_state)
+"""

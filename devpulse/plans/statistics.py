@@ -85,3 +85,29 @@ def tuple_text_records(spark: SparkSession, folder: str) -> DataFrame:
 def export_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute statistics as JSON lines with UTC date-time text."""
     return records.json_lines(ten_minute_device_stats(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for the archive backfill: valid archived
+# messages, ten-minute windows, first values in (arrival, seq) order.
+ARCHIVE_TEN_MINUTE_STATS_SQL = r"""
+WITH a AS (SELECT *, epoch_us(arrival_ts) // 1000 AS arrival_ms FROM message_archive),
+v AS (
+  SELECT seq, arrival_ms, deviceId AS device_id, productKey AS product_key, dataType AS data_type,
+         payload_bytes,
+         CASE WHEN regexp_full_match(dateTime, '[\x00-\x20]*') THEN arrival_ms
+              ELSE TRY_CAST(dateTime AS BIGINT) END AS event_ms
+  FROM a
+  WHERE deviceId IS NOT NULL AND productKey IS NOT NULL AND dataType IS NOT NULL AND dateTime IS NOT NULL
+    AND (regexp_full_match(dateTime, '[\x00-\x20]*')
+         OR (regexp_full_match(dateTime, '[+-]?[0-9]+') AND TRY_CAST(dateTime AS BIGINT) IS NOT NULL)))
+SELECT make_timestamp((arrival_ms - arrival_ms % 600000) * 1000) AS window_start,
+       make_timestamp((arrival_ms - arrival_ms % 600000 + 600000) * 1000) AS window_end,
+       device_id, data_type,
+       coalesce(first(product_key ORDER BY arrival_ms, seq) FILTER (WHERE product_key <> ''), '') AS product_key,
+       coalesce(first(event_ms ORDER BY arrival_ms, seq) FILTER (WHERE event_ms <> 0), 0) AS first_event_ms,
+       max(arrival_ms) AS last_arrival_ms,
+       count(*)::BIGINT AS msg_count,
+       sum(payload_bytes)::BIGINT AS traffic_bytes
+FROM v
+GROUP BY arrival_ms - arrival_ms % 600000, device_id, data_type
+"""
