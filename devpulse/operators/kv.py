@@ -26,8 +26,12 @@ def _expiry(ts_col: str, seconds: int):
     return ts_from_ms(epoch_ms(ts_col) + F.lit(int(seconds) * 1000))
 
 
-def latest_records(snapshot: DataFrame, ttl_seconds: int = 600) -> DataFrame:
-    """Latest ten-minute statistics as '10min:{product}:{device}:{type}' hashes."""
+def latest_records(snapshot: DataFrame, ttl_seconds: int = 600, as_log: bool = False) -> DataFrame:
+    """Latest ten-minute statistics as '10min:{product}:{device}:{type}' hashes.
+
+    With ``as_log`` every row becomes a write, stamped ``written_at``
+    (its window_end), instead of one record per key.
+    """
     rows = snapshot.select(
         F.concat_ws(":", F.lit(LATEST_PREFIX), "product_key", "device_id", "data_type").alias("key"),
         F.create_map(
@@ -41,12 +45,15 @@ def latest_records(snapshot: DataFrame, ttl_seconds: int = 600) -> DataFrame:
         _expiry("window_end", ttl_seconds).alias("expires_at"),
         "window_end",
     )
+    if as_log:
+        return rows.withColumnRenamed("window_end", "written_at")
     # keys joined without escaping can collide; the later write wins
     return latest_per_key(rows, ["key"], F.col("window_end")).select("key", "fields", "expires_at")
 
 
-def running_records(running_now: DataFrame, expiry_seconds: int = 86_400) -> DataFrame:
-    """Running totals as 'dayNow:{product}:{device}' hashes."""
+def running_records(running_now: DataFrame, expiry_seconds: int = 86_400,
+                    as_log: bool = False) -> DataFrame:
+    """Running totals as 'dayNow:{product}:{device}' hashes (``as_log`` as above)."""
     rows = running_now.select(
         F.concat_ws(":", F.lit(RUNNING_PREFIX), "product_key", "device_id").alias("key"),
         F.create_map(
@@ -57,10 +64,12 @@ def running_records(running_now: DataFrame, expiry_seconds: int = 86_400) -> Dat
         _expiry("window_end", expiry_seconds).alias("expires_at"),
         F.struct("window_end", "last_arrival_ms").alias("_order"),
     )
+    if as_log:
+        return rows.select("key", "fields", "expires_at", F.col("_order.window_end").alias("written_at"))
     return latest_per_key(rows, ["key"], F.col("_order")).select("key", "fields", "expires_at")
 
 
-def online_records(online: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+def online_records(online: DataFrame, ttl_seconds: int = 600, as_log: bool = False) -> DataFrame:
     """Product liveness as 'Online:{product}' hashes; a null name is left out."""
     fields = F.map_filter(
         F.create_map(
@@ -71,10 +80,12 @@ def online_records(online: DataFrame, ttl_seconds: int = 600) -> DataFrame:
         ),
         lambda k, v: v.isNotNull(),
     )
+    extra = [F.col("last_update").alias("written_at")] if as_log else []
     return online.select(
         F.concat(F.lit(ONLINE_PREFIX + ":"), F.col("product_key")).alias("key"),
         fields.alias("fields"),
         _expiry("last_update", ttl_seconds).alias("expires_at"),
+        *extra,
     )
 
 

@@ -45,7 +45,7 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: str |
         new = df
         touched = 0
         if _exists(spark, path):
-            stored = spark.read.parquet(path)
+            stored = spark.read.schema(df.schema).parquet(path)
             if partition_by:
                 parts = [r[0] for r in df.select(partition_by).distinct().collect()]
                 touched = len(parts)

@@ -1,0 +1,85 @@
+"""Runnable streaming jobs: landing, ten-minute statistics and running totals.
+
+Every job writes through a checkpoint, so a stopped job restarts where it
+left off: the file sink and the source offsets are committed together, and
+``foreachBatch`` writers replace the output of a replayed batch instead of
+appending it twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from pyspark.sql import functions as F
+
+from devpulse.operators import ingest
+from devpulse.streaming.sources import HEARTBEAT_TOPIC
+from devpulse.sources.payloads import BROKER_COLUMNS
+from devpulse.sources.wire import WIRE_FIELDS
+from devpulse.streaming.running import running_totals_stream
+from devpulse.streaming.stats import device_stats_stream, event_stream, watermarked_records
+
+
+# Event columns a clock tick leaves empty.
+CLOCK_NULLS = (("device_id", "string"), ("product_key", "string"), ("data_type", "string"),
+               ("event_ms", "bigint"), ("payload_bytes", "bigint"), ("blank_time", "boolean"))
+
+
+def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:
+    writer = (df.writeStream.format("parquet").outputMode(mode)
+              .option("path", path).option("checkpointLocation", checkpoint))
+    return writer.trigger(**trigger).start()
+
+
+def start_ten_minute_stats(payloads: DataFrame, out: str, checkpoint: str,
+                           delay: str = "5 minutes", trigger: dict | None = None) -> StreamingQuery:
+    """Ten-minute device statistics appended to a Parquet table as windows close."""
+    stats = device_stats_stream(event_stream(payloads, delay), "10 minutes")
+    return _start(stats, out, checkpoint, trigger or {"processingTime": "60 seconds"})
+
+
+def start_running_totals(spark: SparkSession, stats_path: str, out: str, checkpoint: str,
+                         stats_schema, trigger: dict | None = None) -> StreamingQuery:
+    """Running totals over the ten-minute statistics table, as a stateful stream.
+
+    Reads whole upstream commits per trigger, so rows of one upstream batch
+    are never split across downstream batches.
+    """
+    stats = spark.readStream.schema(stats_schema).parquet(stats_path)
+    return _start(running_totals_stream(stats), out, checkpoint,
+                  trigger or {"processingTime": "60 seconds"})
+
+
+def start_landing(payloads: DataFrame, root: str, checkpoint: str, delay: str = "5 minutes",
+                  strict: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Land broker payloads: events, quarantined rejects (with the original value)
+    and blank-time audit rows, one folder per micro-batch and table.  Heartbeat
+    ticks go to a ``clock`` table so that later stages can close windows.
+
+    A replayed micro-batch overwrites its own folders, so restarts neither
+    lose nor repeat records.  With ``strict`` a rejected record fails the batch.
+    """
+    records = watermarked_records(payloads, delay, WIRE_FIELDS, (*BROKER_COLUMNS, "value"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            part = f"batch-{batch_id:012d}"
+            rejected = ingest.with_reject_reason(batch).filter("reject_reason IS NOT NULL") \
+                .select(*BROKER_COLUMNS, "payload_bytes", "reject_reason", "value")
+            if strict and rejected.limit(1).count():
+                raise ValueError(f"batch {batch_id} holds rejected records")
+            ingest.to_events(batch).write.mode("overwrite").parquet(f"{root}/events/{part}")
+            ticks = batch.filter(F.col("topic") == HEARTBEAT_TOPIC).select(
+                *BROKER_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in CLOCK_NULLS])
+            ticks.write.mode("overwrite").parquet(f"{root}/clock/{part}")
+            rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{part}")
+            ingest.blank_time_audit(batch.drop("value")).write.mode("overwrite") \
+                .parquet(f"{root}/blank_time_audit/{part}")
+        finally:
+            batch.unpersist()
+
+    return (records.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())

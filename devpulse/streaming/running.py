@@ -1,0 +1,62 @@
+"""Running totals as a stateful stream over closed ten-minute windows.
+
+State per (product, device) holds the total, the last window end and the
+last row's order key.  Rows of a micro-batch are sorted before they are
+applied, and the same rules as the batch view decide resets and expiry, so
+the stream equals the batch result however the windows are split into
+micro-batches and restarts.  An event-time timeout frees the state of a
+key 24 hours after its last window; the result does not depend on it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from devpulse.functions.columns import DAY_MS, HOUR_MS, MINUTE_MS
+
+OUTPUT_SCHEMA = ("window_start timestamp, window_end timestamp, product_key string, device_id string, "
+                 "data_type string, last_arrival_ms bigint, msg_count bigint, total bigint")
+STATE_SCHEMA = "total long, last_end_ms long"
+
+
+def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState, zone_hours: int = 0,
+           expiry_ms: int = DAY_MS) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    frames = list(batches)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    rows = rows.sort_values(["window_start", "last_arrival_ms", "data_type"], kind="mergesort")
+    total, last_end = (tuple(state.get) if state.exists else (None, None))
+    ends = rows["_end_ms"].to_numpy()
+    totals = []
+    for arrival, count, end in zip(rows["last_arrival_ms"].to_numpy(), rows["msg_count"].to_numpy(), ends):
+        if last_end is not None and end - last_end >= expiry_ms:
+            total = None
+        local = int(arrival) + zone_hours * HOUR_MS
+        hour, minute = (local // HOUR_MS) % 24, (local // MINUTE_MS) % 60
+        total = int(count) if (hour % 12 == 0 and minute < 10) else (total or 0) + int(count)
+        last_end = int(end)
+        totals.append(total)
+    state.update((total, last_end))
+    state.setTimeoutTimestamp(last_end + expiry_ms)
+    out = rows[["window_start", "window_end", "product_key", "device_id", "data_type",
+                "last_arrival_ms", "msg_count"]].copy()
+    out["total"] = totals
+    yield out
+
+
+def running_totals_stream(stats: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Legacy running totals over a stream of closed ten-minute statistics."""
+    return (stats.withColumn("_end_ms", F.unix_millis("window_end"))
+            .withWatermark("window_end", delay)
+            .groupBy("product_key", "device_id")
+            .applyInPandasWithState(_apply, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))

@@ -1,0 +1,44 @@
+"""Streaming window statistics over broker payloads or landed events."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from devpulse.operators.ingest import EVENT_FIELDS, to_events
+from devpulse.operators.windows import STATS_COLUMNS, stats_measures
+from devpulse.sources.payloads import BROKER_COLUMNS, RECORD_ID, decode_messages
+
+
+def watermarked_records(payloads: DataFrame, delay: str = "5 minutes",
+                        fields=EVENT_FIELDS, keep=BROKER_COLUMNS) -> DataFrame:
+    """Decoded payloads under a watermark, each broker record once.
+
+    The watermark sits before validation, so heartbeat rows (which never
+    validate) still move it.  Copies share their arrival time, so the
+    de-duplication state is dropped once the watermark passes them.
+    """
+    decoded = decode_messages(payloads, fields, keep)
+    return (decoded.withWatermark("arrival_ts", delay)
+            .dropDuplicates([*RECORD_ID, "arrival_ts"]))
+
+
+def event_stream(payloads: DataFrame, delay: str = "5 minutes") -> DataFrame:
+    """Valid events of a payload stream, de-duplicated under a watermark."""
+    return to_events(watermarked_records(payloads, delay))
+
+
+def device_stats_stream(events: DataFrame, size: str = "10 minutes", offset: str | None = None) -> DataFrame:
+    """Window statistics of an event stream; append mode emits each closed window once."""
+    win = F.window("arrival_ts", size, size, offset) if offset else F.window("arrival_ts", size)
+    agg = events.groupBy(win.alias("w"), "device_id", "data_type").agg(*stats_measures())
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      *STATS_COLUMNS[2:])
+
+
+def product_counts_stream(events: DataFrame, seconds: int = 300) -> DataFrame:
+    size = f"{int(seconds)} seconds"
+    agg = events.groupBy(F.window("arrival_ts", size).alias("w"), "product_key") \
+        .agg(F.count(F.lit(1)).alias("event_count"))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "product_key", "event_count")
