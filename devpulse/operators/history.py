@@ -58,16 +58,13 @@ def route_months(rows: DataFrame, start=DEFAULT_FIRST_DAY, end=DEFAULT_END_DAY)
 
 
 def split_routed(routed: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) rows; with ``strict`` a rejected row fails the job."""
+    """(accepted, rejected) rows; with ``strict`` a rejected row fails the job at once."""
     rejected = routed.filter(~F.col("accepted"))
-    accepted = routed.filter(F.col("accepted"))
     if strict:
-        accepted = routed.withColumn(
-            "_check", F.when(~F.col("accepted"),
-                             F.raise_error(F.concat(F.lit("history date outside accepted months: "),
-                                                    F.col("date").cast("string"))))
-        ).drop("_check").filter(F.col("accepted"))
-    return accepted, rejected
+        first = rejected.select("devid", "date").limit(1).collect()
+        if first:
+            raise ValueError(f"history date outside accepted months: {first[0].date} ({first[0].devid})")
+    return routed.filter(F.col("accepted")), rejected
 
 
 def monthly_rows(stats: DataFrame) -> DataFrame:

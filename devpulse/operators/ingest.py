@@ -110,3 +110,31 @@ def archive_events(archive: DataFrame) -> DataFrame:
         "payload_bytes",
         is_blank("dateTime").alias("blank_time"),
     )
+
+
+def stamp_arrival(payloads: DataFrame, column: str | None = None) -> DataFrame:
+    """Give each record the time that decides its window, stored once as ``arrival_ts``.
+
+    With ``column`` the broker's own timestamp is used, which makes results
+    replayable; without it the processing clock (``current_timestamp``,
+    fixed per micro-batch) stamps the records.
+    """
+    stamp = F.col(column).cast("timestamp") if column else F.current_timestamp()
+    return payloads.withColumn("arrival_ts", stamp)
+
+
+def validate(decoded: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Split decoded records into (events, rejects).
+
+    ``on_error="fail"`` checks the input first and raises on the first
+    rejected record, as a service that cannot accept bad input would.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    rejected = rejects(decoded)
+    if on_error == "fail":
+        first = rejected.limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(f"rejected record {r.topic}/{r.part_no}/{r.msg_offset}: {r.reject_reason}")
+    return to_events(decoded), rejected

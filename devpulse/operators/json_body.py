@@ -115,3 +115,21 @@ def body_members(messages: DataFrame, body: str = "body", key: str = "seq") -> D
         .withColumn("n_members", F.size("members").cast("int")) \
         .withColumn("n_members", F.when(F.col("members").isNull(), F.lit(None).cast("int"))
                     .otherwise(F.col("n_members")))
+
+
+def expand_json(df: DataFrame, column: str, schema, alias: str | None = None) -> DataFrame:
+    """Parse a JSON text column into a typed column of ``schema``.
+
+    ``schema`` may be a struct (object to record), ``map<string, ...>``
+    (object to map of records) or ``array<...>`` (list of records).  Bad
+    input gives null; unknown members are ignored.  Parsed maps or lists can
+    be turned into records with ``expand_json(to_json(col), schema)``.
+    """
+    return df.withColumn(alias or column, F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}))
+
+
+def export_json(df: DataFrame, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Each row as one JSON object, nulls kept, timestamps as text in the session zone."""
+    return df.select(F.to_json(F.struct(*df.columns),
+                               {"ignoreNullFields": "false", "timestampFormat": timestamp_format})
+                     .alias("json"))

@@ -64,7 +64,7 @@ def append_batch(batch: DataFrame, batch_id: int, url: str, table: str,
         table_exists = rs.next()
         rs.close()
         if table_exists:
-            st = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
+            st = conn.prepareStatement(f'DELETE FROM {table} WHERE "batch_id" = ?')
             st.setLong(1, batch_id)
             st.executeUpdate()
             st.close()
