@@ -21,8 +21,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 def dedupe_within(df: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """Drop exact copies of records, hash-partitioned on ``keys``.
 
-    ``keys`` must be functions of the record, so copies share them.  A later
-    aggregation on ``keys`` then needs no further shuffle.
+    ``keys`` must be functions of the record, so copies share them, and
+    copies must be equal in every column.  A later aggregation on ``keys``
+    then needs no further shuffle.
     """
-    keys = list(keys)
-    return df.repartition(*keys).dropDuplicates(keys + [i for i in ids if i not in keys])
+    missing = [c for c in ids if c not in df.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return df.repartition(*keys).distinct()

@@ -13,6 +13,23 @@ from devpulse.sources.tables import read_table
 from devpulse.sources.wire import WIRE_FIELDS
 
 
+def payloads_between(spark: SparkSession, folder: str, after_ms: int | None = None,
+                     until_ms: int | None = None, before_ms: int | None = None) -> DataFrame:
+    """Broker records with ``after < arrival <= until`` and ``arrival < before`` (each optional).
+
+    The bounds are literal predicates on the stored column, so they reach the
+    Parquet scan and skip row groups before anything is decoded.
+    """
+    df = read_payloads(spark, folder)
+    if after_ms is not None:
+        df = df.filter(F.col("arrival_ts") > F.timestamp_millis(F.lit(after_ms)))
+    if until_ms is not None:
+        df = df.filter(F.col("arrival_ts") <= F.timestamp_millis(F.lit(until_ms)))
+    if before_ms is not None:
+        df = df.filter(F.col("arrival_ts") < F.timestamp_millis(F.lit(before_ms)))
+    return df
+
+
 def decoded(spark: SparkSession, folder: str, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
     """Each distinct broker record with the requested wire fields."""
     return distinct_records(decode_messages(read_payloads(spark, folder), fields))
@@ -23,12 +40,13 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(replayed_events(spark, folder))
 
 
-def replayed_events(spark: SparkSession, folder: str) -> DataFrame:
+def replayed_events(spark: SparkSession, folder: str, **arrival_bounds) -> DataFrame:
     """Valid broker records as events, exact replays of a record included.
 
-    For operators that de-duplicate inside their own shuffle.
+    For operators that de-duplicate inside their own shuffle.  Optional
+    arrival bounds as in :func:`payloads_between`.
     """
-    return to_events(decode_messages(read_payloads(spark, folder), EVENT_FIELDS))
+    return to_events(decode_messages(payloads_between(spark, folder, **arrival_bounds), EVENT_FIELDS))
 
 
 def archived_events(spark: SparkSession, folder: str) -> DataFrame:

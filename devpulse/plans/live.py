@@ -12,26 +12,51 @@ from pyspark.sql import functions as F
 from devpulse.operators import catalog, kv, views, windows
 from devpulse.plans.common import events, latest_arrival, replayed_events
 from devpulse.sources import broker
-from devpulse.sources.payloads import RECORD_ID, read_payloads
+from devpulse.sources.payloads import RECORD_ID, distinct_records, read_payloads
 from devpulse.sources.tables import read_table
 
 
+TEN_MINUTES_MS = 600_000
+
+
 def _as_of(spark: SparkSession, folder: str, as_of):
     return as_of if as_of is not None else latest_arrival(read_payloads(spark, folder))
 
 
-def _ten_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.device_stats(replayed_events(spark, folder), "10 minutes", dedupe_on=RECORD_ID)
+def _ten_minute(spark: SparkSession, folder: str, **arrival_bounds) -> DataFrame:
+    return windows.device_stats(replayed_events(spark, folder, **arrival_bounds), "10 minutes",
+                                dedupe_on=RECORD_ID)
+
+
+def _recent_window_bounds(as_of, ttl: int, size_ms: int) -> dict:
+    """Arrival bounds holding every window visible at ``as_of``.
+
+    A window written at its end is visible while end <= as_of < end + ttl,
+    so its events arrived in (as_of - ttl - size, as_of].  Windows only
+    partly inside the bounds are never visible and are filtered out after
+    aggregation, so the bounds only prune input.
+    """
+    now = views.to_epoch_ms(as_of)
+    return {"after_ms": now - int(ttl) * 1000 - size_ms, "until_ms": now}
+
+
+def _closed_by(as_of) -> dict:
+    """Arrival bound holding every window closed by ``as_of``."""
+    now = views.to_epoch_ms(as_of)
+    return {"before_ms": now - now % TEN_MINUTES_MS}
 
 
-def _named_counts(spark: SparkSession, folder: str, seconds: int) -> DataFrame:
-    counts = windows.product_counts(events(spark, folder), seconds)
+def _named_counts(spark: SparkSession, folder: str, seconds: int, **arrival_bounds) -> DataFrame:
+    evs = distinct_records(replayed_events(spark, folder, **arrival_bounds))
+    counts = windows.product_counts(evs, seconds)
     return catalog.with_product_names(counts, read_table(spark, folder, "product_catalog"))
 
 
 def latest_device_snapshot(spark: SparkSession, folder: str, as_of=None, ttl: int = 600) -> DataFrame:
     """Latest closed ten-minute statistics per product, device and type visible at as_of."""
-    return views.latest_stats(_ten_minute(spark, folder), _as_of(spark, folder, as_of), ttl)
+    as_of = _as_of(spark, folder, as_of)
+    stats = _ten_minute(spark, folder, **_recent_window_bounds(as_of, ttl, TEN_MINUTES_MS))
+    return views.latest_stats(stats, as_of, ttl)
 
 
 def running_counts_legacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,19 +72,20 @@ def running_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
 def online_products(spark: SparkSession, folder: str, as_of=None, seconds: int = 300,
                     ttl: int = 600) -> DataFrame:
     """Products heard from within the liveness period at as_of, with names."""
-    return views.online_products(_named_counts(spark, folder, seconds),
-                                 _as_of(spark, folder, as_of), ttl)
+    as_of = _as_of(spark, folder, as_of)
+    counts = _named_counts(spark, folder, seconds, **_recent_window_bounds(as_of, ttl, seconds * 1000))
+    return views.online_products(counts, as_of, ttl)
 
 
 def latest_kv_records(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The latest-activity snapshot as expiring '10min:' hash records."""
-    return kv.latest_records(latest_device_snapshot(spark, folder, as_of, 600), 600)
+    return kv.latest_records(latest_device_snapshot(spark, folder, _as_of(spark, folder, as_of), 600), 600)
 
 
 def running_kv_records(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Running totals as expiring 'dayNow:' hash records, as held at as_of."""
     as_of = _as_of(spark, folder, as_of)
-    running = views.running_counts_legacy(_ten_minute(spark, folder))
+    running = views.running_counts_legacy(_ten_minute(spark, folder, **_closed_by(as_of)))
     return kv.running_records(views.running_at(running, as_of))
 
 
@@ -72,14 +98,11 @@ def online_kv_records(spark: SparkSession, folder: str, as_of=None, seconds: int
 def recent_activity_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Latest ten-minute counts and running totals as the store holds them at as_of.
 
-    Both record families come from one ten-minute aggregation of the landed
-    events, persisted for the two consumers.
+    The latest records read only the arrivals of the last visible windows;
+    the running totals read every window closed by as_of.
     """
     as_of = _as_of(spark, folder, as_of)
-    stats = _ten_minute(spark, folder)
-    latest = kv.latest_records(views.latest_stats(stats, as_of, 600), 600)
-    running = kv.running_records(views.running_at(views.running_counts_legacy(stats), as_of))
-    return latest.unionByName(running)
+    return latest_kv_records(spark, folder, as_of).unionByName(running_kv_records(spark, folder, as_of))
 
 
 def product_liveness_job(spark: SparkSession, folder: str, as_of=None, seconds: int = 300,

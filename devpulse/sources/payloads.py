@@ -29,8 +29,18 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, id_columns: Sequence[str] = RECORD_ID) -> DataFrame:
-    """Keep one copy of each broker record."""
-    return df.dropDuplicates(list(id_columns))
+    """Keep one copy of each broker record.
+
+    Copies of a record are equal in every column (decoding is
+    deterministic), so a distinct over all columns keeps exactly one.  It
+    plans as a hash aggregation with no buffers, cheaper than keeping the
+    first value of each column per identity.  ``id_columns`` must be among
+    the columns: without them distinct rows of different records could merge.
+    """
+    missing = [c for c in id_columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return df.distinct()
 
 
 def decode_messages(payloads: DataFrame, fields: Sequence[str] = WIRE_FIELDS,

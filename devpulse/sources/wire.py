@@ -34,30 +34,43 @@ def _read_varint(data: np.ndarray, pos: np.ndarray, end: np.ndarray, active: np.
     """Read one zigzag varint at ``pos`` for the rows in ``active``.
 
     Returns (value, new position, ok).  ``ok`` is false where the varint runs
-    past ``end`` or is longer than ten bytes.
+    past ``end`` or is longer than ten bytes.  One-byte varints (union
+    branches, short lengths) take a single vectorized step.
     """
     n = pos.shape[0]
     raw = np.zeros(n, dtype=np.uint64)
-    shift = np.zeros(n, dtype=np.uint64)
     p = pos.copy()
-    ok = active.copy()
-    more = active.copy()
-    for _ in range(_MAX_VARINT_BYTES):
-        idx = np.flatnonzero(more)
-        if idx.size == 0:
-            break
-        inside = p[idx] < end[idx]
-        if not inside.all():
-            out = idx[~inside]
-            ok[out] = False
-            more[out] = False
-            idx = idx[inside]
-        b = data[p[idx]].astype(np.uint64)
-        raw[idx] |= (b & np.uint64(0x7F)) << shift[idx]
-        shift[idx] += np.uint64(7)
-        p[idx] += 1
-        more[idx[(b & np.uint64(0x80)) == 0]] = False
-    ok &= ~more
+    ok = active & (pos < end)
+    idx = np.flatnonzero(ok)
+    first = data[p[idx]]
+    single = (first & 0x80) == 0
+    one = idx[single]
+    raw[one] = first[single]
+    p[one] += 1
+    multi = idx[~single]
+    if multi.size:
+        shift = np.zeros(multi.size, dtype=np.uint64)
+        acc = np.zeros(multi.size, dtype=np.uint64)
+        q = p[multi].copy()
+        live = np.ones(multi.size, dtype=bool)
+        good = np.zeros(multi.size, dtype=bool)
+        for _ in range(_MAX_VARINT_BYTES):
+            sel = np.flatnonzero(live)
+            if sel.size == 0:
+                break
+            inside = q[sel] < end[multi[sel]]
+            live[sel[~inside]] = False
+            sel = sel[inside]
+            b = data[q[sel]].astype(np.uint64)
+            acc[sel] |= (b & np.uint64(0x7F)) << shift[sel]
+            shift[sel] += np.uint64(7)
+            q[sel] += 1
+            done = sel[(b & np.uint64(0x80)) == 0]
+            good[done] = True
+            live[done] = False
+        raw[multi] = acc
+        p[multi] = q
+        ok[multi[~good]] = False
     value = (raw >> np.uint64(1)).astype(np.int64) ^ -((raw & np.uint64(1)).astype(np.int64))
     return value, p, ok
 
@@ -96,6 +109,23 @@ def _string_array(offsets: np.ndarray, buf: np.ndarray, present: np.ndarray) ->
     )
 
 
+def _header_spans(fstart: np.ndarray, flen: np.ndarray, start: np.ndarray, ok: np.ndarray):
+    """Start and length of the non-content bytes before each field of decoded rows.
+
+    A field's header runs from the end of the previous field's content (or
+    the start of the value) to the start of its own content: the branch
+    byte, and for a string its length bytes.
+    """
+    prev_end = start[ok]
+    starts, lens = [], []
+    for f in range(fstart.shape[0]):
+        content = fstart[f][ok]
+        starts.append(prev_end)
+        lens.append(content - prev_end)
+        prev_end = content + np.maximum(flen[f][ok], 0)
+    return np.concatenate(starts), np.concatenate(lens)
+
+
 def _utf8_invalid_rows(offsets: np.ndarray, buf: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Rows among ``rows`` whose bytes are not valid UTF-8 (slow path)."""
     bad = []
@@ -138,17 +168,21 @@ def decode_values(values: pa.Array, wanted: Sequence[str] = WIRE_FIELDS):
         flen[f] = np.where(good, length, -1)
         pos = np.where(is_null, after_branch, np.where(good, after_len + np.maximum(length, 0), pos))
 
-    # Invalid UTF-8 in any field makes the record undecodable.  Keep only the
-    # bytes inside decoded strings, zero the tags and lengths between them,
-    # and validate each whole value in one Arrow cast; a zero byte between two
-    # strings stops any multi-byte sequence from spanning fields.
-    delta = np.zeros(data.shape[0] + 1, dtype=np.int8)
-    for f in range(nf):
-        span = ok & (flen[f] > 0)
-        delta[fstart[f][span]] += 1
-        delta[(fstart[f] + flen[f])[span]] -= 1
-    inside = np.cumsum(delta[:-1], dtype=np.int8).view(np.uint8)
-    masked = data * inside
+    # Invalid UTF-8 in any field makes the record undecodable.  Validate each
+    # whole value in one Arrow cast after zeroing every byte that is not
+    # string content: the branch and length bytes before each field, the
+    # bytes after the last field, and all bytes of undecodable values.  A
+    # zero byte between two strings stops a multi-byte sequence from
+    # spanning fields.
+    masked = data.copy()
+    head_start, head_len = _header_spans(fstart, flen, start, ok)
+    for k in range(int(head_len.max()) if head_len.size else 0):
+        masked[head_start[head_len > k] + k] = 0
+    tail = np.where(ok, end - pos, 0)
+    for r in np.flatnonzero(tail > 0):
+        masked[pos[r]:end[r]] = 0
+    for r in np.flatnonzero(~ok & valid):
+        masked[start[r]:end[r]] = 0
     try:
         pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets.astype(np.int32)),
                                                 pa.py_buffer(masked)]).cast(pa.string())
