@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.operators import activity, catalog, graph, rollups, sketches
+from devpulse.operators import activity, catalog, graph, insights, rollups, sketches
 from devpulse.plans.common import decoded, events
 from devpulse.sources.tables import read_table
 
@@ -109,3 +109,24 @@ def sim_device_groups(spark: SparkSession, folder: str) -> DataFrame:
                          & F.col("simNum").isNotNull() & (F.col("simNum") != ""))
              .select(F.col("deviceId").alias("device"), F.col("simNum").alias("sim")))
     return graph.device_groups(edges)
+
+
+def message_rate_anomalies(spark: SparkSession, folder: str, threshold: float = 4.0) -> DataFrame:
+    """Device hours whose message count departs from the device's usual rate at that hour."""
+    return insights.rate_anomalies(events(spark, folder), threshold)
+
+
+def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day messages and bytes per product from the daily history (linear trend)."""
+    return insights.traffic_forecast(events(spark, folder), read_table(spark, folder, "stat_history"))
+
+
+def device_activity_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Devices grouped by activity profile with k-means."""
+    return insights.activity_clusters(events(spark, folder), k)
+
+
+def silence_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each device is silent the next day, learned from past silences."""
+    scores, _ = insights.silence_scores(events(spark, folder))
+    return scores
