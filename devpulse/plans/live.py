@@ -7,7 +7,6 @@ broker records, that is, the store as it stands after the last message.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from devpulse.operators import catalog, kv, views, windows
 from devpulse.plans.common import events, latest_arrival, replayed_events

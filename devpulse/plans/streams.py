@@ -8,7 +8,6 @@ window closes; the result is read back from the job's output table.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 

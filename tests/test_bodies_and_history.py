@@ -10,7 +10,7 @@ from devpulse.operators import history as hist_ops
 from devpulse.plans import bodies, history, live
 from devpulse.sinks import files
 from tests import model
-from tests.helpers import keyed, ms, rows
+from tests.helpers import keyed, rows
 
 
 def _parse(body):

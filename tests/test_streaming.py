@@ -19,7 +19,6 @@ def _split_feed(data_dir, folder, out, parts):
     delivers them; the stored table itself may be in any order.
     """
     import pyarrow as pa
-    import pyarrow.compute as pc
 
     table = pq.read_table(f"{data_dir}/{folder}/payloads.parquet")
     rows = table.to_pylist()
@@ -85,3 +84,25 @@ def test_app_store_view_equals_batch_jobs(spark, data_dir, scratch):
             live.product_liveness_job(spark, folder, at))
         norm = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
         assert _same(norm(view), norm(exp)), shift
+
+
+def test_landing_stream_equals_batch_ingestion(spark, data_dir, scratch):
+    from devpulse.plans import ingestion
+
+    feed, beats = f"{scratch}/feed", f"{scratch}/beats"
+    os.makedirs(beats)
+    chunks = _split_feed(data_dir, "odd", feed, 3)
+    for i, (path, table) in enumerate(chunks):
+        pq.write_table(table, path)
+        stream = sources.with_heartbeat(sources.file_payload_stream(spark, feed, "*.parquet", 1),
+                                        sources.heartbeat_stream(spark, beats))
+        jobs.start_landing(stream, f"{scratch}/landed", f"{scratch}/ck",
+                           trigger={"availableNow": True}).awaitTermination()
+    folder = f"{data_dir}/odd"
+    landed = spark.read.parquet(f"{scratch}/landed/events/*")
+    assert _same(landed, ingestion.land_events(spark, folder).select(*landed.columns))
+    quarantined = spark.read.parquet(f"{scratch}/landed/quarantine/*")
+    rejects = ingestion.quarantine_rejects(spark, folder)
+    assert _same(quarantined.drop("value"), rejects.select(*quarantined.drop("value").columns))
+    audit = spark.read.parquet(f"{scratch}/landed/blank_time_audit/*")
+    assert audit.count() == ingestion.blank_timestamp_audit(spark, folder).count()

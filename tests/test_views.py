@@ -10,7 +10,6 @@ import pytest
 
 from devpulse.operators import kv, views, windows
 from devpulse.plans import live
-from devpulse.sources.payloads import RECORD_ID
 from tests import model
 from tests.helpers import keyed, ms, rows
 from tests.wire_fixtures import ts
