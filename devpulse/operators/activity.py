@@ -70,24 +70,26 @@ def flag_transitions(records: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
     """Moments when a device's online flag changes between '1' and '0'.
 
     ``records`` has deviceId, onLine and the broker coordinates.  Within a
-    bucket the previous flag comes from ``lag``; the first record of a bucket
-    takes the last flag of the device's previous non-empty bucket.
+    (device, bucket) the previous flag comes from ``lag``.  Only the first
+    and last record of each bucket then go through a second, per-device
+    pass, where the first record of a bucket finds the last flag of the
+    previous non-empty bucket.  Both passes read one windowed frame, so the
+    input is scanned and shuffled once.
     """
     rec = (records.filter(F.col("deviceId").isNotNull() & F.col("onLine").isin("1", "0"))
            .select(F.col("deviceId").alias("device_id"), F.col("onLine").alias("_state"),
                    *BROKER_ORDER)
            .withColumn("_b", F.floor(epoch_ms("arrival_ts") / F.lit(bucket_ms))))
     w = Window.partitionBy("device_id", "_b").orderBy(*BROKER_ORDER)
-    rec = rec.withColumn("_prev", F.lag("_state").over(w))
-    edges = (rec.groupBy("device_id", "_b")
-             .agg(F.max_by("_state", _order()).alias("_last_state")))
-    wb = Window.partitionBy("device_id").orderBy("_b")
-    edges = edges.select("device_id", "_b",
-                         F.lag("_last_state").over(wb).alias("_carried"))
-    firsts = rec.filter(F.col("_prev").isNull()).join(edges, ["device_id", "_b"], "left") \
-                .withColumn("_prev", F.col("_carried")).drop("_carried")
-    rest = rec.filter(F.col("_prev").isNotNull())
-    both = rest.unionByName(firsts)
+    w_back = Window.partitionBy("device_id", "_b").orderBy(*[F.desc(c) for c in BROKER_ORDER])
+    rec = (rec.withColumn("_prev", F.lag("_state").over(w))
+           .withColumn("_first", F.row_number().over(w) == 1)
+           .withColumn("_last", F.row_number().over(w_back) == 1))
+    inner = rec.filter(~F.col("_first"))
+    edges = rec.filter(F.col("_first") | F.col("_last"))
+    we = Window.partitionBy("device_id").orderBy("_b", *BROKER_ORDER)
+    firsts = (edges.withColumn("_prev", F.lag("_state").over(we)).filter(F.col("_first")))
+    both = inner.unionByName(firsts)
     changes = both.filter(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("_state")))
     return changes.select("device_id", F.col("arrival_ts").alias("changed_at"), "msg_offset",
                           "part_no", F.col("_prev").alias("from_state"),
