@@ -97,7 +97,7 @@ def history_db_append(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(accepted_history(spark, folder).select(*stored.columns))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL stating the expected result (DuckDB dialect, tables as views under their names) stating
 # what the stored-history readers return.
 
 HISTORY_DAILY_TOTALS_SQL = """

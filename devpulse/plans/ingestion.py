@@ -90,7 +90,7 @@ def partition_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
                     "records", "bytes", "max_offset"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# SQL stating the expected result (DuckDB dialect, tables as views under their names) for the
 # jobs that need no wire decoding.  Timestamps are UTC without a zone.
 
 REDELIVERED_RECORDS_SQL = """

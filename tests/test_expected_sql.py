@@ -1,4 +1,4 @@
-"""Jobs against the reference SQL kept beside them, run by DuckDB."""
+"""Jobs against the SQL kept beside them that states their result, run by DuckDB."""
 
 import datetime as dt
 import math
@@ -45,7 +45,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     path = f"{data_dir}/{folder}"
     cols, expected = _duck(path, sql)
     df = job(spark, path)
