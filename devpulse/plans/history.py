@@ -97,8 +97,8 @@ def history_db_append(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(accepted_history(spark, folder).select(*stored.columns))
 
 
-# SQL stating the expected result (DuckDB dialect, tables as views under their names) stating
-# what the stored-history readers return.
+# SQL (DuckDB dialect, tables as views under their names) stating what the
+# stored-history readers return.
 
 HISTORY_DAILY_TOTALS_SQL = """
 SELECT devid, msgtype, date, max(productkey) AS productkey,

@@ -90,8 +90,8 @@ def partition_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
                     "records", "bytes", "max_offset"))
 
 
-# SQL stating the expected result (DuckDB dialect, tables as views under their names) for the
-# jobs that need no wire decoding.  Timestamps are UTC without a zone.
+# SQL (DuckDB dialect, tables as views under their names) stating the result
+# of the jobs that need no wire decoding.  Timestamps are UTC without a zone.
 
 REDELIVERED_RECORDS_SQL = """
 SELECT topic, part_no, msg_offset, count(*)::BIGINT AS copies

@@ -135,7 +135,7 @@ def restart_running_counts(spark: SparkSession, folder: str, group_id: str = "io
     return views.resume_running_totals(stats, seeds)
 
 
-# SQL stating the expected result (DuckDB dialect) for parsing a store dump.
+# SQL (DuckDB dialect) stating the typed rows of a store dump.
 STORE_DUMP_ROWS_SQL = r"""
 SELECT key,
        split_part(key, ':', 1) AS kind,

@@ -87,7 +87,7 @@ def export_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return records.json_lines(ten_minute_device_stats(spark, folder))
 
 
-# SQL stating the expected result (DuckDB dialect) for the archive backfill: valid archived
+# SQL (DuckDB dialect) stating the archive backfill's result: valid archived
 # messages, ten-minute windows, first values in (arrival, seq) order.
 ARCHIVE_TEN_MINUTE_STATS_SQL = r"""
 WITH a AS (SELECT *, epoch_us(arrival_ts) // 1000 AS arrival_ms FROM message_archive),
