@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.session import checkpoint_root
+
 
 def components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
     """Label each device with the least device id of its component.
@@ -21,6 +23,7 @@ def components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int =
     ``edges`` has columns ``device`` and ``sim``.  Returns ``device``,
     ``label`` and, for the SIMs, a second frame through :func:`sim_labels`.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select("device", "sim").distinct().persist()
     labels = edges.select("device").distinct().withColumn("label", F.col("device"))
     for round_no in range(1, max_rounds + 1):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devpulse.functions.columns import local_date_of_ts
+from devpulse.session import checkpoint_root, ship_package
 
 
 def distinct_devices(events: DataFrame, rsd: float = 0.01, zone_hours: int = 8) -> DataFrame:
@@ -88,6 +89,8 @@ def heavy_hitters(events: DataFrame, column: str = "device_id", share: float = 0
     """
     from functools import partial
 
+    ship_package(events.sparkSession)
+    checkpoint_root(events.sparkSession)
     summaries = events.select(column).mapInArrow(
         partial(misra_gries_partition, column=column, k=k), SUMMARY_SCHEMA)
     # one pass over the events; the merged summaries are small and stored once

@@ -23,8 +23,18 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``.  Only a single-machine session
+    (``local[...]`` master) without that setting gets a fresh local folder;
+    on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="devpulse-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
@@ -40,7 +50,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Zips the installed package once per SparkContext and adds it with
     ``addPyFile``, as ``--py-files`` would; Spark distributes the archive.
-    Not needed when the package is installed on the executors.
+    Operators that run Python on executors call this before they build
+    their plans; it is a no-op after the first call.
     """
     import os
     import tempfile

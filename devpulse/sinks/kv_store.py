@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import epoch_ms
 from devpulse.operators.views import latest_per_key, to_epoch_ms
+from devpulse.session import ship_package
 
 
 def _push_partition(rows, client_factory: Callable, batch_size: int):
@@ -42,6 +43,7 @@ def _push_partition(rows, client_factory: Callable, batch_size: int):
 
 def write_to_store(records: DataFrame, client_factory: Callable, batch_size: int = 1000) -> None:
     """Write records to a live key-value store, one pipelined client per partition."""
+    ship_package(records.sparkSession)
     rows = records.select("key", "fields", epoch_ms("expires_at").alias("expires_ms"))
     rows.foreachPartition(lambda it: _push_partition(it, client_factory, batch_size))
 

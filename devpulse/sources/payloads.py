@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from devpulse.session import ship_package
 from devpulse.sources.tables import read_table
 from devpulse.sources.wire import WIRE_FIELDS, decode_batches
 
@@ -56,6 +57,7 @@ def decode_messages(payloads: DataFrame, fields: Sequence[str] = WIRE_FIELDS,
     for f in fields:
         if f not in WIRE_FIELDS:
             raise ValueError(f"unknown wire field: {f}")
+    ship_package(payloads.sparkSession)
     keep = list(keep) + ["null_value"]
     src = payloads.select(*[c for c in keep if c != "null_value"],
                           F.col("value").isNull().alias("null_value"), "value")

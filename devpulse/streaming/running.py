@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from devpulse.functions.columns import DAY_MS, HOUR_MS, MINUTE_MS
+from devpulse.session import ship_package
 
 OUTPUT_SCHEMA = ("window_start timestamp, window_end timestamp, product_key string, device_id string, "
                  "data_type string, last_arrival_ms bigint, msg_count bigint, total bigint")
@@ -55,6 +56,7 @@ def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState, zone_hours:
 
 def running_totals_stream(stats: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Legacy running totals over a stream of closed ten-minute statistics."""
+    ship_package(stats.sparkSession)
     return (stats.withColumn("_end_ms", F.unix_millis("window_end"))
             .withWatermark("window_end", delay)
             .groupBy("product_key", "device_id")
