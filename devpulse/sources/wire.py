@@ -83,9 +83,13 @@ def _binary_parts(values: pa.Array):
     bufs = values.buffers()
     off_type = np.int64 if pa.types.is_large_binary(values.type) else np.int32
     offsets = np.frombuffer(bufs[1], dtype=off_type)[values.offset: values.offset + n + 1] if n else np.zeros(1, off_type)
+    offsets = offsets.astype(np.int64)
     data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+    # rebase onto this array's own bytes, so a slice never touches its parent's
+    data = data[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
     valid = values.is_valid().to_numpy(zero_copy_only=False) if n else np.zeros(0, bool)
-    return offsets.astype(np.int64), data, valid
+    return offsets, data, valid
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, lens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,19 +202,44 @@ def decode_values(values: pa.Array, wanted: Sequence[str] = WIRE_FIELDS):
     return ok, columns
 
 
+# Largest slice of value bytes decoded at once, bounding the decoder's
+# working memory whatever the message sizes.
+MAX_SLICE_BYTES = 16 << 20
+
+
+def _slices(batch: pa.RecordBatch, value_column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive row slices of ``batch`` holding at most ``max_bytes`` of values each."""
+    values = batch.column(batch.schema.get_field_index(value_column))
+    offsets, _, valid = _binary_parts(values)
+    sizes = np.where(valid, np.diff(offsets), 0)
+    if sizes.sum() <= max_bytes:
+        yield batch
+        return
+    start, acc = 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if acc and acc + size > max_bytes:
+            yield batch.slice(start, i - start)
+            start, acc = i, 0
+        acc += size
+    yield batch.slice(start)
+
+
 def decode_batches(batches: Iterable[pa.RecordBatch], keep: Sequence[str],
-                   wanted: Sequence[str], value_column: str = "value") -> Iterator[pa.RecordBatch]:
+                   wanted: Sequence[str], value_column: str = "value",
+                   max_slice_bytes: int = MAX_SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: pass ``keep`` columns through and add the decoded fields.
 
     Output columns are ``keep``, then ``payload_bytes`` (byte length of the
-    value, 0 when null), ``decoded`` and the ``wanted`` fields.
+    value, 0 when null), ``decoded`` and the ``wanted`` fields.  Each input
+    batch is decoded in slices of at most ``max_slice_bytes`` of values.
     """
-    for batch in batches:
-        values = batch.column(batch.schema.get_field_index(value_column))
-        decoded, cols = decode_values(values, wanted)
-        offsets, _, valid = _binary_parts(values)
-        sizes = np.where(valid, np.diff(offsets), 0).astype(np.int64)
-        arrays = [batch.column(batch.schema.get_field_index(k)) for k in keep]
-        arrays += [pa.array(sizes, pa.int64()), pa.array(decoded, pa.bool_())] + cols
-        names = list(keep) + ["payload_bytes", "decoded"] + list(wanted)
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+    for whole in batches:
+        for batch in _slices(whole, value_column, max_slice_bytes):
+            values = batch.column(batch.schema.get_field_index(value_column))
+            decoded, cols = decode_values(values, wanted)
+            offsets, _, valid = _binary_parts(values)
+            sizes = np.where(valid, np.diff(offsets), 0).astype(np.int64)
+            arrays = [batch.column(batch.schema.get_field_index(k)) for k in keep]
+            arrays += [pa.array(sizes, pa.int64()), pa.array(decoded, pa.bool_())] + cols
+            names = list(keep) + ["payload_bytes", "decoded"] + list(wanted)
+            yield pa.RecordBatch.from_arrays(arrays, names=names)

@@ -67,3 +67,19 @@ def test_random_bytes(values):
        st.binary(max_size=3))
 def test_encoded_messages(messages, tail):
     _check([encode_message(**m) + tail for m in messages])
+
+
+def test_sliced_decoding_equals_whole_batches(data_dir):
+    from devpulse.sources.wire import decode_batches
+
+    table = pq.read_table(f"{data_dir}/odd/payloads.parquet").slice(100, 3000)
+    batch = table.combine_chunks().to_batches()[0]
+    keep = ["topic", "part_no", "msg_offset"]
+    whole = pa.Table.from_batches(list(decode_batches([batch], keep, WIRE_FIELDS)))
+    sliced = pa.Table.from_batches(list(decode_batches([batch], keep, WIRE_FIELDS, max_slice_bytes=4096)))
+    assert sliced.num_rows == whole.num_rows == batch.num_rows
+    assert sliced.equals(whole)
+    _check(batch.column(batch.schema.get_field_index("value")).slice(7, 500).to_pylist())
+    ok, cols = decode_values(batch.column(batch.schema.get_field_index("value")).slice(7, 500))
+    assert [c.as_py() for c in cols[0]] == [(model.decode(v) or [None])[0] for v in
+                                            batch.column(batch.schema.get_field_index("value")).slice(7, 500).to_pylist()]
