@@ -72,3 +72,29 @@ def test_strict_month_routing(spark):
     with pytest.raises(ValueError):
         history.split_routed(routed, strict=True)
     assert history.route_months(rows, None, None).filter("accepted").count() == 2
+
+
+DEVICE_TIMES = [
+    ("2000", 2000, None), ("+12", 12, None), ("-5", -5, None), ("0", 0, None),
+    ("", "arrival", None), ("   ", "arrival", None), ("\t", "arrival", None),
+    (None, None, "missing_time"), (" 12 ", None, "bad_time"), ("1.5", None, "bad_time"),
+    ("2019-11-30", None, "bad_time"), ("9223372036854775808", None, "bad_time"),
+    ("-9223372036854775808", -9223372036854775808, None), ("12\n", None, "bad_time"),
+]
+
+
+def test_device_time_rules(spark):
+    # made-up messages for the test, one per device-time spelling
+    rows = [payload_row(i, "2019-11-30 12:00:00",
+                        encode_message(deviceId="d", productKey="p", dataType="gps", dateTime=t))
+            for i, (t, _, _) in enumerate(DEVICE_TIMES)]
+    decoded = decode_messages(spark.createDataFrame(rows, PAYLOAD_SCHEMA), ingest.EVENT_FIELDS)
+    events, rejected = ingest.validate(decoded)
+    got = {r.msg_offset: r.event_ms for r in events.collect()}
+    reasons = {r.msg_offset: r.reject_reason for r in rejected.collect()}
+    arrival = 1575115200000
+    for i, (_, ms, reason) in enumerate(DEVICE_TIMES):
+        if reason:
+            assert reasons[i] == reason and i not in got
+        else:
+            assert got[i] == (arrival if ms == "arrival" else ms)
