@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from devpulse.operators import catalog, records, windows
 from devpulse.plans.common import archived_events, events, replayed_events
+from devpulse.session import work_dir
 from devpulse.sources.tables import read_table
 from devpulse.sources.payloads import RECORD_ID
 
@@ -82,9 +83,14 @@ def tuple_text_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.tuple_text(ten_minute_device_stats(spark, folder))
 
 
-def export_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-minute statistics as JSON lines with UTC date-time text."""
-    return records.json_lines(ten_minute_device_stats(spark, folder))
+def export_json_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Ten-minute statistics as JSON lines with UTC date-time text, written as text files.
+
+    The lines go to ``path``, or to a fresh folder under the checkpoint root.
+    """
+    lines = records.json_lines(ten_minute_device_stats(spark, folder))
+    lines.select("json").write.mode("overwrite").text(path or work_dir(spark, "json-lines"))
+    return lines
 
 
 # SQL (DuckDB dialect) stating the archive backfill's result: valid archived

@@ -106,3 +106,20 @@ def test_landing_stream_equals_batch_ingestion(spark, data_dir, scratch):
     assert _same(quarantined.drop("value"), rejects.select(*quarantined.drop("value").columns))
     audit = spark.read.parquet(f"{scratch}/landed/blank_time_audit/*")
     assert audit.count() == ingestion.blank_timestamp_audit(spark, folder).count()
+
+
+def test_app_history_reaches_jdbc_once(spark, data_dir, scratch):
+    from devpulse.plans import history
+
+    folder = f"{data_dir}/odd"
+    url = "jdbc:derby:memory:apphistory;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    cfg = app.AppConfig(root=f"{scratch}/app", jdbc_url=url, jdbc_table="stat_history",
+                        jdbc_properties=props)
+    catalog = spark.read.parquet(f"{folder}/product_catalog.parquet")
+    payloads = streams.replay_stream(spark, folder, scratch)
+    app.run_replay(spark, payloads, catalog, cfg)
+    app.run_replay(spark, payloads, catalog, cfg)  # a restart with nothing new
+    stored = spark.read.jdbc(url, "stat_history", properties=props).drop("batch_id")
+    expected = history.accepted_history(spark, folder).drop("month")
+    assert _same(stored.select(*expected.columns), expected)
