@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import HOUR_MS, epoch_ms, local_date_of_ts, parse_duration_ms, ts_from_ms
+from devpulse.functions.columns import HOUR_MS, MINUTE_MS, epoch_ms, local_date_of_ts, parse_duration_ms, ts_from_ms
 
 BROKER_ORDER = ("arrival_ts", "topic", "part_no", "msg_offset")
-DEFAULT_BUCKET_MS = HOUR_MS
+# Ten minutes of one device is a small slice of all rows even for a device
+# sending a third of them, while a device has at most 144 buckets a day.
+DEFAULT_BUCKET_MS = 10 * MINUTE_MS
 
 
 def _order() -> Column:

@@ -2,11 +2,13 @@
 
 Devices and SIM numbers are the two node kinds; every record seen with both
 links them.  Labels spread by minimum: a SIM takes the least label of its
-devices, a device the least label of its SIMs, until nothing changes.  Each
-round is two joins and two aggregations with map-side partial minima, so a
-SIM shared by very many devices does not concentrate work on one task.  The
-lineage is cut every few rounds by checkpointing into the session's
-checkpoint folder.
+devices, a device the least label of its SIMs, and then every device also
+takes its label's own label (pointer jumping), which halves the length of
+label chains each round, so long chains of swapped SIMs need a logarithmic
+number of rounds.  Each round is a few joins and aggregations with map-side
+partial minima, so a SIM shared by very many devices does not concentrate
+work on one task.  The lineage is cut every few rounds by checkpointing
+into the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ def components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int =
     for round_no in range(1, max_rounds + 1):
         sim_label = (edges.join(labels, "device")
                      .groupBy("sim").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(sim_label, "sim")
-                      .groupBy("device").agg(F.min("label").alias("label")))
+        spread = (edges.join(sim_label, "sim")
+                  .groupBy("device").agg(F.min("label").alias("label")))
+        # pointer jumping: a label is itself a device with a label of its own
+        hop = spread.select(F.col("device").alias("label"), F.col("label").alias("_hop"))
+        new_labels = (spread.join(hop, "label", "left")
+                      .select("device", F.least("label", F.coalesce("_hop", "label")).alias("label")))
         if round_no % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         changed = (new_labels.alias("n").join(labels.alias("o"), "device")

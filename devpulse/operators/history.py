@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import local_date_of_ms, time_of_day_text
+from devpulse.operators.common import broadcast_if_small
 
 HISTORY_COLUMNS = ("devid", "productkey", "date", "count", "msgtype", "update")
 HISTORY_KEY = ("devid", "msgtype", "date")
@@ -123,8 +124,8 @@ def reconcile(stored_totals: DataFrame, rebuilt_rows: DataFrame) -> DataFrame:
     stored = stored_totals.select(*HISTORY_KEY, F.col("count").alias("stored_count"))
     common = (stored.select("date").distinct()
               .join(rebuilt.select("date").distinct(), "date"))
-    # the set of dates is bounded by the calendar span, not by the data volume
-    common = F.broadcast(common)
+    # one row per calendar date: bounded by the span of days, checked before broadcast
+    common = broadcast_if_small(common, 100_000)
     both = (stored.join(common, "date", "left_semi")
             .join(rebuilt.join(common, "date", "left_semi"), list(HISTORY_KEY), "full_outer"))
     return both.select(

@@ -271,3 +271,16 @@ def test_silent_devices_and_offline_periods(spark, data_dir, truth):
     got_off = {(r["product_key"], ms(r["offline_from"]), ms(r["offline_to"]), r["offline_seconds"])
                for r in rows(live.product_offline_periods(spark, path))}
     assert got_off == exp_off
+
+
+def test_sim_groups_on_a_long_chain(spark):
+    from devpulse.operators import graph
+
+    # made-up chain: device i shares a SIM with device i+1, 300 links long
+    edges = spark.createDataFrame([(f"d{i:04d}", f"s{i:04d}") for i in range(300)]
+                                  + [(f"d{i + 1:04d}", f"s{i:04d}") for i in range(300)],
+                                  "device string, sim string")
+    got = graph.device_groups(edges).collect()
+    assert len(got) == 301
+    assert {r.group_id for r in got} == {"d0000"}
+    assert {(r.devices, r.sims) for r in got} == {(301, 300)}
