@@ -132,3 +132,28 @@ def running_seeds(dump: DataFrame) -> DataFrame:
         parse_strict_long(F.col("fields")["processTime"]).alias("seed_process_ms"),
         epoch_ms("dumped_at").alias("seed_written_ms"),
     )
+
+
+def reconcile_dump(dump: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Compare a store dump with records rebuilt for the dump instant, key by key.
+
+    ``dump`` is a raw dump (key, fields, ttl_seconds, dumped_at); ``rebuilt``
+    holds records (key, fields, expires_at).  Counts come from 'count' or,
+    for Online keys, 'event count'.  status is 'match', 'count_differs',
+    'expiry_differs', 'only_dumped' or 'only_rebuilt'.
+    """
+    parsed = parse_dump(dump).select("key", "kind", F.col("count").alias("dumped_count"),
+                                     F.col("expires_at").alias("dumped_expires_at"))
+    kind = F.get(F.split("key", ":"), 0)
+    text = F.when(kind == ONLINE_PREFIX, F.col("fields")["event count"]).otherwise(F.col("fields")["count"])
+    fresh = rebuilt.select("key", parse_strict_long(text).alias("rebuilt_count"),
+                           F.col("expires_at").alias("rebuilt_expires_at"))
+    both = parsed.join(fresh, "key", "full_outer")
+    status = (F.when(F.col("rebuilt_expires_at").isNull() & F.col("rebuilt_count").isNull(), "only_dumped")
+              .when(F.col("dumped_expires_at").isNull() & F.col("dumped_count").isNull()
+                    & F.col("kind").isNull(), "only_rebuilt")
+              .when(~F.col("dumped_count").eqNullSafe(F.col("rebuilt_count")), "count_differs")
+              .when(~F.col("dumped_expires_at").eqNullSafe(F.col("rebuilt_expires_at")), "expiry_differs")
+              .otherwise("match"))
+    return both.select("key", F.coalesce("kind", kind).alias("kind"), "dumped_count", "rebuilt_count",
+                       "dumped_expires_at", "rebuilt_expires_at", status.alias("status"))

@@ -7,6 +7,7 @@ broker records, that is, the store as it stands after the last message.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from devpulse.operators import catalog, kv, views, windows
 from devpulse.plans.common import events, latest_arrival, replayed_events
@@ -126,6 +127,33 @@ def kv_state_restore(spark: SparkSession, folder: str) -> DataFrame:
     return kv.parse_dump(read_table(spark, folder, "kv_state"))
 
 
+def store_at(spark: SparkSession, events_df: DataFrame, folder: str, as_of, seconds: int = 300,
+             ttl: int = 600) -> DataFrame:
+    """Every record the store holds at ``as_of`` for the given events: latest
+    ten-minute counts, running totals and product liveness."""
+    stats = windows.device_stats(events_df, "10 minutes", dedupe_on=RECORD_ID)
+    latest = kv.latest_records(views.latest_stats(stats, as_of, ttl), ttl)
+    running = kv.running_records(views.running_at(views.running_counts_legacy(stats), as_of))
+    counts = catalog.with_product_names(windows.product_counts(distinct_records(events_df), seconds),
+                                        read_table(spark, folder, "product_catalog"))
+    online = kv.online_records(views.online_products(counts, as_of, ttl), ttl)
+    return latest.unionByName(running).unionByName(online)
+
+
+def store_dump_reconcile(spark: SparkSession, folder: str, group_id: str = "iot-stat") -> DataFrame:
+    """A store dump against the store rebuilt from the records consumed before the stop.
+
+    Consumed records are those below the group's committed offsets; the
+    store is rebuilt at the dump instant and compared key by key.
+    """
+    dump = read_table(spark, folder, "kv_state")
+    instant = dump.agg(F.max("dumped_at")).first()[0]
+    offsets = read_table(spark, folder, "consumer_offsets")
+    consumed = broker.consumed_records(replayed_events(spark, folder, until_ms=views.to_epoch_ms(instant)),
+                                       offsets, group_id)
+    return kv.reconcile_dump(dump, store_at(spark, consumed, folder, instant))
+
+
 def restart_running_counts(spark: SparkSession, folder: str, group_id: str = "iot-stat") -> DataFrame:
     """Running totals resumed from the store dump plus windows closed after the stop."""
     pending = broker.pending_records(replayed_events(spark, folder),

@@ -38,6 +38,17 @@ def pending_records(records: DataFrame, offsets: DataFrame, group_id: str = "iot
             .drop("committed_offset"))
 
 
+def consumed_records(records: DataFrame, offsets: DataFrame, group_id: str = "iot-stat") -> DataFrame:
+    """Records the group had processed: offset below its commit.
+
+    Partitions without a commit for the group count as not consumed.
+    """
+    committed = broadcast_if_small(committed_offsets(offsets, group_id), 1_000_000)
+    return (records.join(committed, list(PARTITION_KEY), "inner")
+            .filter(F.col("msg_offset") < F.col("committed_offset"))
+            .drop("committed_offset"))
+
+
 def partition_extents(records: DataFrame) -> DataFrame:
     """Least and greatest offset of each broker partition present in the records."""
     return (records.groupBy(*PARTITION_KEY)

@@ -161,3 +161,35 @@ def test_kv_state_restore(spark, data_dir):
             assert g["expires_at"] is None
         else:
             assert ms(g["expires_at"]) == model.to_ms(r["dumped_at"]) + r["ttl_seconds"] * 1000
+
+
+def test_store_dump_reconcile_round_trip(spark, data_dir):
+    from pyspark.sql import functions as F
+    from devpulse.plans.common import replayed_events
+
+    folder = f"{data_dir}/sf0.01"
+    events = replayed_events(spark, folder)
+    as_of = model.from_ms(max(m["window_end_ms"] for m in model.device_stats(
+        model.events_from(model.records(folder)), 600_000).values()) - 3_600_000)
+    store = live.store_at(spark, events, folder, as_of).persist()
+    # a dump written from the rebuilt store itself, then altered on purpose
+    dump = store.select("key", "fields",
+                        ((F.unix_millis("expires_at") - F.lit(model.to_ms(as_of))) / 1000).cast("bigint")
+                        .alias("ttl_seconds"),
+                        F.lit(as_of).cast("timestamp").alias("dumped_at"))
+    keys = sorted(r.key for r in store.select("key").collect())
+    dropped, changed = keys[0], next(k for k in keys if k.startswith("dayNow:"))
+    altered = (dump.filter(F.col("key") != dropped)
+               .withColumn("fields", F.when(F.col("key") == changed,
+                                            F.map_concat(F.map_filter("fields", lambda k, v: k != "count"),
+                                                         F.create_map(F.lit("count"), F.lit("-1"))))
+                           .otherwise(F.col("fields")))
+               .unionByName(spark.createDataFrame(
+                   [("dayNow:x:made-up", {"count": "1"}, 60, as_of)],
+                   "key string, fields map<string,string>, ttl_seconds bigint, dumped_at timestamp")))
+    got = {r.key: r.status for r in kv.reconcile_dump(altered, store).collect()}
+    assert got.pop(dropped) == "only_rebuilt"
+    assert got.pop(changed) == "count_differs"
+    assert got.pop("dayNow:x:made-up") == "only_dumped"
+    assert set(got.values()) == {"match"}
+    assert len(live.store_dump_reconcile(spark, folder).collect()) > 0
