@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import local_date_of_ms, time_of_day_text
-from devpulse.operators.common import broadcast_if_small
 
 HISTORY_COLUMNS = ("devid", "productkey", "date", "count", "msgtype", "update")
 HISTORY_KEY = ("devid", "msgtype", "date")
@@ -118,16 +117,18 @@ def month_totals(history: DataFrame, first_month=None, last_month=None) -> DataF
 
 
 def reconcile(stored_totals: DataFrame, rebuilt_rows: DataFrame) -> DataFrame:
-    """Stored against rebuilt totals per device, type and date, on dates both cover."""
+    """Stored against rebuilt totals per device, type and date, on dates both cover.
+
+    Each side keeps the keys whose date the other side has (a semi-join
+    against its distinct dates, which adaptive execution broadcasts once it
+    has measured them), then the two meet in a full outer join.
+    """
     rebuilt = (rebuilt_rows.groupBy(*HISTORY_KEY)
                .agg(F.sum("count").cast("bigint").alias("rebuilt_count")))
     stored = stored_totals.select(*HISTORY_KEY, F.col("count").alias("stored_count"))
-    common = (stored.select("date").distinct()
-              .join(rebuilt.select("date").distinct(), "date"))
-    # one row per calendar date: bounded by the span of days, checked before broadcast
-    common = broadcast_if_small(common, 100_000)
-    both = (stored.join(common, "date", "left_semi")
-            .join(rebuilt.join(common, "date", "left_semi"), list(HISTORY_KEY), "full_outer"))
+    stored_on_common = stored.join(rebuilt.select("date").distinct(), "date", "left_semi")
+    rebuilt_on_common = rebuilt.join(stored.select("date").distinct(), "date", "left_semi")
+    both = stored_on_common.join(rebuilt_on_common, list(HISTORY_KEY), "full_outer")
     return both.select(
         *HISTORY_KEY,
         F.coalesce("stored_count", F.lit(0).cast("bigint")).alias("stored_count"),
