@@ -188,3 +188,35 @@ def test_restart_running_counts(spark, data_dir):
     got = {(r["product_key"], r["device_id"]): (r["total"], r["last_write_ms"])
            for r in rows(live.restart_running_counts(spark, path))}
     assert got == exp
+
+
+def test_monthly_history_write(spark, data_dir, scratch):
+    path = f"{data_dir}/odd"
+    events = model.events_from(model.records(path))
+    stats = model.device_stats(events, 12 * model.HOUR, 4 * model.HOUR)
+    got = keyed(history.monthly_history_write(spark, path, f"{scratch}/monthly"),
+                "window_start", "devid", "msgtype")
+    assert set(got) == set(stats)
+    for k, m in stats.items():
+        day = model.local_date(m["last_arrival_ms"], 0)
+        r = got[k]
+        assert (r["date"], r["count"], r["month"], r["suffix"]) == \
+               (day, m["msg_count"], day.replace(day=1), day.strftime("%y%m"))
+    written = spark.read.parquet(f"{scratch}/monthly")
+    assert written.count() == len(stats)
+    assert {r[0] for r in written.select("month").distinct().collect()} == {r["month"] for r in got.values()}
+
+
+def test_repeated_message_ids(spark, data_dir):
+    from devpulse.plans import ingestion
+
+    path = f"{data_dir}/odd"
+    groups = defaultdict(list)
+    for r in model.records(path):
+        if r["decoded"] and r["deviceId"] is not None and r["messageId"] is not None:
+            groups[(r["deviceId"], r["messageId"])].append(r["arrival_ms"])
+    exp = {k: (len(v), min(v), max(v)) for k, v in groups.items() if len(v) >= 2}
+    got = {(r["device_id"], r["message_id"]): (r["sends"], model.to_ms(r["first_arrival"]),
+                                                model.to_ms(r["last_arrival"]))
+           for r in rows(ingestion.repeated_message_ids(spark, path))}
+    assert got == exp
