@@ -53,6 +53,10 @@ def archived_events(spark: SparkSession, folder: str) -> DataFrame:
     return archive_events(read_table(spark, folder, "message_archive"))
 
 
-def latest_arrival(df: DataFrame, column: str = "arrival_ts"):
-    """The greatest arrival time of a table, as a driver-side scalar."""
-    return df.agg(F.max(column)).first()[0]
+def latest_arrival(df: DataFrame, column: str = "arrival_ts") -> int | None:
+    """The greatest arrival time of a table in epoch milliseconds, as a driver-side scalar.
+
+    Returned as a number so that no local time zone of the Python process
+    is involved.
+    """
+    return df.agg(F.max(F.unix_millis(column))).first()[0]

@@ -147,7 +147,7 @@ def store_dump_reconcile(spark: SparkSession, folder: str, group_id: str = "iot-
     store is rebuilt at the dump instant and compared key by key.
     """
     dump = read_table(spark, folder, "kv_state")
-    instant = dump.agg(F.max("dumped_at")).first()[0]
+    instant = dump.agg(F.max(F.unix_millis("dumped_at"))).first()[0]
     offsets = read_table(spark, folder, "consumer_offsets")
     consumed = broker.consumed_records(replayed_events(spark, folder, until_ms=views.to_epoch_ms(instant)),
                                        offsets, group_id)

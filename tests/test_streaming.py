@@ -1,6 +1,5 @@
 """Streams against batch results, over several micro-batches and restarts."""
 
-import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -78,7 +77,7 @@ def test_app_store_view_equals_batch_jobs(spark, data_dir, scratch):
     log = streams.telemetry_streaming_app(spark, folder, scratch)
     as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
     for shift in (0, -3 * 3600, -30 * 3600):
-        at = as_of + dt.timedelta(seconds=shift)
+        at = as_of + shift * 1000
         view = kv_store.store_view(log, at)
         exp = live.recent_activity_job(spark, folder, at).unionByName(
             live.product_liveness_job(spark, folder, at))
