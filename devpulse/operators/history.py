@@ -98,16 +98,23 @@ def daily_totals(history: DataFrame) -> DataFrame:
 def month_totals(history: DataFrame, first_month=None, last_month=None) -> DataFrame:
     """Messages, distinct devices and rows per month and product.
 
-    The month bounds become a filter on ``date``, which prunes Parquet row
-    groups and, on a month-partitioned table, partitions.
+    The month bounds become filters on ``date`` (row-group pruning) and, on a
+    month-partitioned table, on ``month`` too: Spark prunes partitions only
+    on the partition column itself.
     """
     df = history
     first_month, last_month = _as_date(first_month), _as_date(last_month)
+    partitioned = "month" in history.columns
     if first_month is not None:
-        df = df.filter(F.col("date") >= F.lit(first_month.replace(day=1)))
+        start = first_month.replace(day=1)
+        df = df.filter(F.col("date") >= F.lit(start))
+        if partitioned:
+            df = df.filter(F.col("month") >= F.lit(start))
     if last_month is not None:
         nxt = (last_month.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
         df = df.filter(F.col("date") < F.lit(nxt))
+        if partitioned:
+            df = df.filter(F.col("month") < F.lit(nxt))
     return (distinct_history(df)
             .withColumn("month", F.trunc("date", "month"))
             .groupBy("month", "productkey")
