@@ -107,14 +107,20 @@ def test_golden_snapshots(spark, golden, as_of, latest, running, online):
 
 
 @pytest.fixture(scope="module")
-def sf_stats(data_dir):
-    recs = model.records(f"{data_dir}/sf0.01")
-    return model.device_stats(model.events_from(recs), 600_000)
+def stats_by_folder(data_dir):
+    return {f: model.device_stats(model.events_from(model.records(f"{data_dir}/{f}")), 600_000)
+            for f in ("sf0.01", "odd")}
 
 
-def test_running_counts_legacy_matches_store_model(spark, data_dir, sf_stats):
-    got = keyed(live.running_counts_legacy(spark, f"{data_dir}/sf0.01"), "window_start", "device_id", "data_type")
-    expected = model.legacy_running(sf_stats)
+@pytest.fixture(scope="module")
+def sf_stats(stats_by_folder):
+    return stats_by_folder["sf0.01"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_running_counts_legacy_matches_store_model(spark, data_dir, stats_by_folder, folder):
+    got = keyed(live.running_counts_legacy(spark, f"{data_dir}/{folder}"), "window_start", "device_id", "data_type")
+    expected = model.legacy_running(stats_by_folder[folder])
     assert {k: v["total"] for k, v in got.items()} == expected
 
 
@@ -128,8 +134,10 @@ def test_running_counts_daily(spark, data_dir, sf_stats):
         assert got[(ws, dev, typ)]["total"] == exp
 
 
-def test_recent_activity_job_matches_store_replay(spark, data_dir, sf_stats):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recent_activity_job_matches_store_replay(spark, data_dir, stats_by_folder, folder):
     """Replaying every window write in order into a dict store gives the job's view."""
+    sf_stats = stats_by_folder[folder]
     as_of = max(m["window_end_ms"] for m in sf_stats.values()) - 3_600_000
     totals = model.legacy_running(sf_stats)
     store = {}
@@ -143,7 +151,7 @@ def test_recent_activity_job_matches_store_replay(spark, data_dir, sf_stats):
         store[f"10min:{m['product_key']}:{dev}:{typ}"] = (str(m["msg_count"]), end + 600_000)
         store[f"dayNow:{m['product_key']}:{dev}"] = (str(totals[(ws, dev, typ)]), end + 86_400_000)
     expected = {k: v for k, v in store.items() if v[1] > as_of}
-    got = rows(live.recent_activity_job(spark, f"{data_dir}/sf0.01", as_of))
+    got = rows(live.recent_activity_job(spark, f"{data_dir}/{folder}", as_of))
     assert {r["key"]: (r["fields"]["count"], ms(r["expires_at"])) for r in got} == expected
 
 
