@@ -150,3 +150,37 @@ def test_archive_and_unified_stats(spark, data_dir, truth):
         assert (got_u[k]["product_key"], got_u[k]["first_event_ms"], got_u[k]["msg_count"],
                 got_u[k]["traffic_bytes"]) == \
                (m["product_key"], m["first_event_ms"], m["msg_count"], m["traffic_bytes"])
+
+
+def test_tuple_text_and_json_lines(spark, data_dir, truth, scratch):
+    import json
+
+    _, events = truth["odd"]
+    stats = model.device_stats(events, 600_000)
+    folder = f"{data_dir}/odd"
+    lines = keyed(statistics.tuple_text_records(spark, folder), "window_start", "device_id", "data_type")
+    docs = keyed(statistics.export_json_lines(spark, folder, f"{scratch}/lines"),
+                 "window_start", "device_id", "data_type")
+    assert set(lines) == set(stats) == set(docs)
+    for (ws, dev, typ), m in stats.items():
+        assert lines[(ws, dev, typ)]["line"] == "(" + ",".join(
+            [dev, m["product_key"], typ] + [str(m[c]) for c in
+                                            ("first_event_ms", "last_arrival_ms", "msg_count", "traffic_bytes")]) + ")"
+        doc = json.loads(docs[(ws, dev, typ)]["json"])
+        assert doc["window_start"] == model.from_ms(ws).strftime("%Y-%m-%d %H:%M:%S")
+        assert doc["window_end"] == model.from_ms(m["window_end_ms"]).strftime("%Y-%m-%d %H:%M:%S")
+        assert (doc["device_id"], doc["data_type"], doc["product_key"], doc["msg_count"],
+                doc["traffic_bytes"]) == (dev, typ, m["product_key"], m["msg_count"], m["traffic_bytes"])
+    written = spark.read.text(f"{scratch}/lines").count()
+    assert written == len(stats)
+
+
+def test_late_device_messages(spark, data_dir, truth):
+    from devpulse.plans import analytics
+
+    _, events = truth["odd"]
+    exp = {(e["topic"], e["part_no"], e["msg_offset"]): e["arrival_ms"] - e["event_ms"] for e in events
+           if not e["blank_time"] and e["event_ms"] != 0 and e["arrival_ms"] - e["event_ms"] > 3_600_000}
+    got = {(r["topic"], r["part_no"], r["msg_offset"]): r["lag_ms"]
+           for r in rows(analytics.late_device_messages(spark, f"{data_dir}/odd"))}
+    assert got == exp
