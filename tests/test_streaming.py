@@ -122,3 +122,39 @@ def test_app_history_reaches_jdbc_once(spark, data_dir, scratch):
     stored = spark.read.jdbc(url, "stat_history", properties=props).drop("batch_id")
     expected = history.accepted_history(spark, folder).drop("month")
     assert _same(stored.select(*expected.columns), expected)
+
+
+def test_live_mode_publishes_the_same_store(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    cfg = app.AppConfig(root=f"{scratch}/app")
+    payloads = streams.replay_stream(spark, folder, scratch)
+    queries = app.start_live(spark, payloads, spark.read.parquet(f"{folder}/product_catalog.parquet"),
+                             cfg, every="1 second")
+    try:
+        for name in ("landing", "recent_activity", "device_history", "product_liveness", "running_totals"):
+            queries[name].processAllAvailable()
+        queries["running_totals"].processAllAvailable()
+    finally:
+        for q in queries.values():
+            q.stop()
+    as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
+    view = kv_store.store_view(app.record_log(spark, cfg), as_of)
+    exp = live.recent_activity_job(spark, folder, as_of).unionByName(
+        live.product_liveness_job(spark, folder, as_of))
+    norm = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
+    assert _same(norm(view), norm(exp))
+
+
+def test_clock_heartbeat_rows(spark):
+    import time
+
+    beat = sources.clock_heartbeat(spark, every_seconds=1)
+    q = beat.writeStream.format("memory").queryName("beats").start()
+    try:
+        deadline = time.time() + 30
+        while time.time() < deadline and spark.sql("SELECT count(*) FROM beats").first()[0] == 0:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    got = spark.sql("SELECT * FROM beats").collect()
+    assert got and all(r.topic == sources.HEARTBEAT_TOPIC and r.value is None and r.arrival_ts for r in got)
