@@ -70,6 +70,8 @@ def full_days(events: DataFrame, zone_hours: int = 8) -> tuple[int, int]:
     """First and last local day number wholly inside the arrival span."""
     row = events.agg(F.min(epoch_ms("arrival_ts")), F.max(epoch_ms("arrival_ts"))).first()
     lo, hi = row[0], row[1]
+    if lo is None:
+        return 0, -1
     shift = zone_hours * HOUR_MS
     first = -(-(lo + shift) // DAY_MS)          # first local midnight at or after the start
     last = (hi + shift + 1) // DAY_MS - 1       # last day ending at or before the end
@@ -220,17 +222,22 @@ def silence_scores(events: DataFrame, train_until: int | None = None) -> tuple[D
     known; returns (scores, fitted pipeline).
     """
     first, last = full_days(events)
+    if last <= first:
+        # fewer than two whole local days: no day has a known next day to learn from
+        empty = events.sparkSession.createDataFrame(
+            [], "device_id string, for_date date, silence_probability double")
+        return empty, None
     feats = silence_features(events, first, last)
     train = feats.filter(F.col("label").isNotNull())
     if train_until is not None:
         train = train.filter(F.col("day") <= train_until)
+    latest = feats.filter(F.col("day") == last)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(SILENCE_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.01),
     ])
     model = pipe.fit(train)
-    latest = feats.filter(F.col("day") == last)
     scored = model.transform(latest).select(
         "device_id", F.date_from_unix_date((F.col("day") + 1).cast("int")).alias("for_date"),
         vector_to_array("probability")[1].alias("silence_probability"))
