@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.operators.ingest import EVENT_FIELDS, archive_events, to_events
-from devpulse.sources.payloads import decode_messages, distinct_records, read_payloads
+from devpulse.sources.payloads import decode_messages, distinct_records, one_copy_per_record, read_payloads
 from devpulse.sources.tables import read_table
 from devpulse.sources.wire import WIRE_FIELDS
 
@@ -31,13 +31,25 @@ def payloads_between(spark: SparkSession, folder: str, after_ms: int | None = No
 
 
 def decoded(spark: SparkSession, folder: str, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
-    """Each distinct broker record with the requested wire fields."""
-    return distinct_records(decode_messages(read_payloads(spark, folder), fields))
+    """Each distinct broker record with the requested wire fields.
+
+    Copies are dropped before decoding when their number allows (see
+    :func:`one_copy_per_record`), else by a shuffle of the decoded rows.
+    """
+    payloads = read_payloads(spark, folder)
+    once = one_copy_per_record(payloads)
+    if once is not None:
+        return decode_messages(once, fields)
+    return distinct_records(decode_messages(payloads, fields))
 
 
-def events(spark: SparkSession, folder: str) -> DataFrame:
+def events(spark: SparkSession, folder: str, **arrival_bounds) -> DataFrame:
     """The landed events: one row per valid distinct broker record."""
-    return distinct_records(replayed_events(spark, folder))
+    payloads = payloads_between(spark, folder, **arrival_bounds)
+    once = one_copy_per_record(payloads)
+    if once is not None:
+        return to_events(decode_messages(once, EVENT_FIELDS))
+    return distinct_records(to_events(decode_messages(payloads, EVENT_FIELDS)))
 
 
 def replayed_events(spark: SparkSession, folder: str, **arrival_bounds) -> DataFrame:

@@ -184,3 +184,38 @@ def test_late_device_messages(spark, data_dir, truth):
     got = {(r["topic"], r["part_no"], r["msg_offset"]): r["lag_ms"]
            for r in rows(analytics.late_device_messages(spark, f"{data_dir}/odd"))}
     assert got == exp
+
+
+def test_copy_removal_by_file_position_equals_shuffle(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from devpulse.sources.payloads import distinct_records, one_copy_per_record, read_payloads
+
+    payloads = read_payloads(spark, f"{data_dir}/odd")
+    assert one_copy_per_record(payloads) is None  # a small input keeps the shuffle plan
+    once = one_copy_per_record(payloads, min_bytes=0)
+    assert once is not None
+    by_position = once.select("topic", "part_no", "msg_offset", "arrival_ts", F.sha2("value", 256).alias("v"))
+    by_shuffle = distinct_records(payloads.select("topic", "part_no", "msg_offset", "arrival_ts",
+                                                  F.sha2("value", 256).alias("v")))
+    assert by_position.count() == by_shuffle.count()
+    assert by_position.exceptAll(by_shuffle).count() == 0
+    assert one_copy_per_record(payloads, max_repeated=1, min_bytes=0) is None
+    in_memory = spark.createDataFrame(payloads.limit(5).collect(), payloads.schema)
+    assert one_copy_per_record(in_memory, min_bytes=0) is None
+
+
+def test_jobs_through_the_identity_pass(spark, data_dir, truth, monkeypatch):
+    import devpulse.sources.payloads as payloads_mod
+    from devpulse.plans import analytics
+
+    monkeypatch.setattr(payloads_mod, "MIN_BYTES_FOR_ID_PASS", 0)
+    recs, events = truth["odd"]
+    folder = f"{data_dir}/odd"
+    landed = keyed(ingestion.land_events(spark, folder), "topic", "part_no", "msg_offset")
+    assert set(landed) == {(e["topic"], e["part_no"], e["msg_offset"]) for e in events}
+    decoded = ingestion.decode_payloads(spark, folder)
+    assert decoded.count() == len(recs)
+    seen = keyed(analytics.device_first_last_seen(spark, folder), "device_id")
+    counts = Counter(e["device_id"] for e in events)
+    assert {k[0]: v["msg_count"] for k, v in seen.items()} == dict(counts)
