@@ -54,8 +54,14 @@ MIN_BYTES_FOR_ID_PASS = 1 << 30
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (file sizes for a scan); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size estimate of a DataFrame (file sizes for a scan); no job runs.
+
+    Sessions that do not expose the plan's statistics count as large.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
 
 
 def one_copy_per_record(payloads: DataFrame, max_repeated: int = MAX_REPEATED_IDS,
