@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.operators import history, windows
-from devpulse.plans.common import replayed_events
+from devpulse.operators import history
+from devpulse.plans.statistics import window_stats
 from devpulse.session import work_dir
 from devpulse.sinks import files
-from devpulse.sources.payloads import RECORD_ID
 from devpulse.sources.tables import read_table
 
 
 def _half_day(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.device_stats(replayed_events(spark, folder), "12 hours", "4 hours",
-                                dedupe_on=RECORD_ID)
+    return window_stats(spark, folder, "12 hours", "4 hours")
 
 
 def history_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from devpulse.operators import ingest
 from devpulse.operators.common import dedupe_within
 from devpulse.plans.common import decoded, events
 from devpulse.sources import broker
-from devpulse.sources.payloads import RECORD_ID, decode_messages, distinct_records, read_payloads
+from devpulse.sources.payloads import RECORD_ID, distinct_records, read_payloads
 from devpulse.sources.tables import read_table
 from devpulse.sources.wire import WIRE_FIELDS
 
@@ -29,7 +29,7 @@ def land_events(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected broker record with the first rule it fails."""
     fields = ("deviceId", "productKey", "dataType", "dateTime")
-    return ingest.rejects(distinct_records(decode_messages(read_payloads(spark, folder), fields)))
+    return ingest.rejects(decoded(spark, folder, fields))
 
 
 def blank_timestamp_audit(spark: SparkSession, folder: str) -> DataFrame:

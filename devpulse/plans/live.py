@@ -47,8 +47,7 @@ def _closed_by(as_of) -> dict:
 
 
 def _named_counts(spark: SparkSession, folder: str, seconds: int, **arrival_bounds) -> DataFrame:
-    evs = distinct_records(replayed_events(spark, folder, **arrival_bounds))
-    counts = windows.product_counts(evs, seconds)
+    counts = windows.product_counts(events(spark, folder, **arrival_bounds), seconds)
     return catalog.with_product_names(counts, read_table(spark, folder, "product_catalog"))
 
 

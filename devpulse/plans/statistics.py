@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.functions.columns import parse_duration_ms
 from devpulse.operators import catalog, records, windows
 from devpulse.plans.common import archived_events, events, replayed_events
 from devpulse.session import work_dir
@@ -12,26 +13,36 @@ from devpulse.sources.tables import read_table
 from devpulse.sources.payloads import RECORD_ID
 
 
+def window_stats(spark: SparkSession, folder: str, size, offset=0) -> DataFrame:
+    """Device statistics over tumbling windows, with the cheaper copy removal for the size.
+
+    Short windows drop broker copies inside the aggregation's own
+    partitioning; long windows start from events without copies and
+    pre-aggregate map-side.
+    """
+    if parse_duration_ms(size) <= windows.SINGLE_SHUFFLE_MAX_MS:
+        return windows.device_stats(replayed_events(spark, folder), size, offset, dedupe_on=RECORD_ID)
+    return windows.device_stats(events(spark, folder), size, offset)
+
+
 def ten_minute_device_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and bytes per device and type in each ten-minute window of arrival."""
-    return windows.device_stats(replayed_events(spark, folder), "10 minutes", dedupe_on=RECORD_ID)
+    return window_stats(spark, folder, "10 minutes")
 
 
 def half_day_device_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Device statistics over twelve-hour windows with edges at 04:00 and 16:00 UTC."""
-    return windows.device_stats(replayed_events(spark, folder), "12 hours", "4 hours",
-                                dedupe_on=RECORD_ID)
+    return window_stats(spark, folder, "12 hours", "4 hours")
 
 
 def local_day_device_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Device statistics per UTC+8 calendar day (one-day windows from 16:00 UTC)."""
-    return windows.device_stats(replayed_events(spark, folder), "1 day", "16 hours",
-                                dedupe_on=RECORD_ID)
+    return window_stats(spark, folder, "1 day", "16 hours")
 
 
 def eight_hour_device_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Device statistics per third of a day, windows from 00:00, 08:00 and 16:00 UTC."""
-    return windows.device_stats(replayed_events(spark, folder), "8 hours", dedupe_on=RECORD_ID)
+    return window_stats(spark, folder, "8 hours")
 
 
 def product_window_counts(spark: SparkSession, folder: str, seconds: int = 300) -> DataFrame:
