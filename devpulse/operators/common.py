@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +14,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def dedupe_within(df: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """Drop exact copies of records, hash-partitioned on ``keys``.
-
-    ``keys`` must be functions of the record, so copies share them, and
-    copies must be equal in every column.  A later aggregation on ``keys``
-    then needs no further shuffle.
-    """
-    missing = [c for c in ids if c not in df.columns]
-    if missing:
-        raise ValueError(f"record identity columns missing: {missing}")
-    return df.repartition(*keys).distinct()

@@ -12,9 +12,9 @@
 
 Windows are half-open and aligned to the epoch plus an offset, computed with
 integer arithmetic on epoch milliseconds, so they match Spark's ``window``
-function and do not depend on the session time zone.  The aggregation is a
-single hash-partitioned shuffle on (window, device, type); a hot device is
-spread over its windows.
+function and do not depend on the session time zone.  The aggregation is
+partial (map-side) and final around one hash-partitioned shuffle on
+(window, device, type); a hot device is spread over its windows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import epoch_ms, parse_duration_ms, ts_from_ms, window_start_ms
-from devpulse.operators.common import dedupe_within
 
 BROKER_ORDER = ("arrival_ts", "topic", "part_no", "msg_offset")
 
@@ -54,33 +53,25 @@ def stats_measures(order: Sequence[str] = BROKER_ORDER) -> list:
     ]
 
 
-# Longest window for which copies are dropped inside the aggregation's own
-# partitioning.  A (window, device, type) group of a short window is a small
-# slice of even the busiest device's traffic; longer windows de-duplicate by
-# record identity first and rely on map-side partial aggregation instead.
-SINGLE_SHUFFLE_MAX_MS = 3_600_000
-
-
 def device_stats(events: DataFrame, size="10 minutes", offset=0,
                  order: Sequence[str] = BROKER_ORDER,
                  dedupe_on: Sequence[str] | None = None) -> DataFrame:
     """Per window, device and type: the five measures (see module docstring).
 
-    ``dedupe_on`` names the record identity when ``events`` may hold exact
-    copies of a record.  For short windows, copies (which share window,
-    device and type) are dropped inside a single hash partitioning on the
-    group keys, so de-duplication and aggregation take one shuffle.  For long
-    windows, where one busy device's group could outgrow a task, copies are
-    dropped by record identity (an evenly spread shuffle) and the groups are
-    then pre-aggregated map-side before the final, much smaller shuffle.
+    ``events`` should hold one row per record.  When it may hold exact
+    copies, ``dedupe_on`` names the record identity and copies are dropped
+    with a distinct, whose map-side partial aggregation collapses even a
+    record replayed very many times before anything is shuffled.  The
+    measures then aggregate map-side too, so a busy device's long window
+    reaches the final shuffle as one partial row per task.
     """
     size_ms = parse_duration_ms(size)
     keys = ["_ws", "device_id", "data_type"]
     staged = with_window(events, size_ms, parse_duration_ms(offset))
-    # copies are equal in every column, so a distinct drops them as a hash aggregation
-    if dedupe_on and size_ms <= SINGLE_SHUFFLE_MAX_MS:
-        staged = dedupe_within(staged, keys, dedupe_on)
-    elif dedupe_on:
+    if dedupe_on:
+        missing = [c for c in dedupe_on if c not in staged.columns]
+        if missing:
+            raise ValueError(f"record identity columns missing: {missing}")
         staged = staged.distinct()
     agg = staged.groupBy(*keys).agg(*stats_measures(order))
     return agg.select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import epoch_ms, ts_from_ms, window_start_ms, MINUTE_MS
 from devpulse.operators import ingest
-from devpulse.operators.common import dedupe_within
 from devpulse.plans.common import decoded, events
 from devpulse.sources import broker
 from devpulse.sources.payloads import RECORD_ID, distinct_records, read_payloads
@@ -81,7 +80,8 @@ def partition_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
         window_start_ms(ms, MINUTE_MS).alias("_minute"),
         F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("_bytes"))
     keys = ("topic", "part_no", "_minute")
-    once = dedupe_within(records, keys, RECORD_ID)
+    # copies are equal in every column: a distinct drops them, partially map-side
+    once = records.distinct()
     return (once.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum("_bytes").cast("bigint").alias("bytes"),

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.operators import catalog, kv, views, windows
-from devpulse.plans.common import events, latest_arrival, replayed_events
+from devpulse.plans.common import events, latest_arrival
 from devpulse.sources import broker
-from devpulse.sources.payloads import RECORD_ID, distinct_records, read_payloads
+from devpulse.sources.payloads import read_payloads
 from devpulse.sources.tables import read_table
 
 
@@ -24,8 +24,7 @@ def _as_of(spark: SparkSession, folder: str, as_of):
 
 
 def _ten_minute(spark: SparkSession, folder: str, **arrival_bounds) -> DataFrame:
-    return windows.device_stats(replayed_events(spark, folder, **arrival_bounds), "10 minutes",
-                                dedupe_on=RECORD_ID)
+    return windows.device_stats(events(spark, folder, **arrival_bounds), "10 minutes")
 
 
 def _recent_window_bounds(as_of, ttl: int, size_ms: int) -> dict:
@@ -130,10 +129,10 @@ def store_at(spark: SparkSession, events_df: DataFrame, folder: str, as_of, seco
              ttl: int = 600) -> DataFrame:
     """Every record the store holds at ``as_of`` for the given events: latest
     ten-minute counts, running totals and product liveness."""
-    stats = windows.device_stats(events_df, "10 minutes", dedupe_on=RECORD_ID)
+    stats = windows.device_stats(events_df, "10 minutes")
     latest = kv.latest_records(views.latest_stats(stats, as_of, ttl), ttl)
     running = kv.running_records(views.running_at(views.running_counts_legacy(stats), as_of))
-    counts = catalog.with_product_names(windows.product_counts(distinct_records(events_df), seconds),
+    counts = catalog.with_product_names(windows.product_counts(events_df, seconds),
                                         read_table(spark, folder, "product_catalog"))
     online = kv.online_records(views.online_products(counts, as_of, ttl), ttl)
     return latest.unionByName(running).unionByName(online)
@@ -148,16 +147,16 @@ def store_dump_reconcile(spark: SparkSession, folder: str, group_id: str = "iot-
     dump = read_table(spark, folder, "kv_state")
     instant = dump.agg(F.max(F.unix_millis("dumped_at"))).first()[0]
     offsets = read_table(spark, folder, "consumer_offsets")
-    consumed = broker.consumed_records(replayed_events(spark, folder, until_ms=views.to_epoch_ms(instant)),
+    consumed = broker.consumed_records(events(spark, folder, until_ms=views.to_epoch_ms(instant)),
                                        offsets, group_id)
     return kv.reconcile_dump(dump, store_at(spark, consumed, folder, instant))
 
 
 def restart_running_counts(spark: SparkSession, folder: str, group_id: str = "iot-stat") -> DataFrame:
     """Running totals resumed from the store dump plus windows closed after the stop."""
-    pending = broker.pending_records(replayed_events(spark, folder),
+    pending = broker.pending_records(events(spark, folder),
                                      read_table(spark, folder, "consumer_offsets"), group_id)
-    stats = windows.device_stats(pending, "10 minutes", dedupe_on=RECORD_ID)
+    stats = windows.device_stats(pending, "10 minutes")
     seeds = kv.running_seeds(read_table(spark, folder, "kv_state"))
     return views.resume_running_totals(stats, seeds)
 

@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import parse_duration_ms
 from devpulse.operators import catalog, records, windows
-from devpulse.plans.common import archived_events, events, replayed_events
+from devpulse.plans.common import archived_events, events
 from devpulse.session import work_dir
 from devpulse.sources.tables import read_table
-from devpulse.sources.payloads import RECORD_ID
 
 
 def window_stats(spark: SparkSession, folder: str, size, offset=0) -> DataFrame:
-    """Device statistics over tumbling windows, with the cheaper copy removal for the size.
-
-    Short windows drop broker copies inside the aggregation's own
-    partitioning; long windows start from events without copies and
-    pre-aggregate map-side.
-    """
-    if parse_duration_ms(size) <= windows.SINGLE_SHUFFLE_MAX_MS:
-        return windows.device_stats(replayed_events(spark, folder), size, offset, dedupe_on=RECORD_ID)
+    """Device statistics over tumbling windows of the landed events."""
     return windows.device_stats(events(spark, folder), size, offset)
 
 
@@ -68,7 +59,7 @@ def unified_ten_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
     Archive rows sort before broker rows at equal arrival time; each source
     counts its own rows once, so a message present in both counts twice.
     """
-    live = replayed_events(spark, folder).select(
+    live = events(spark, folder).select(
         "arrival_ts", F.lit(1).alias("src"), F.lit(None).cast("bigint").alias("seq"),
         "topic", "part_no", "msg_offset", "device_id", "product_key", "data_type",
         "event_ms", "payload_bytes")
@@ -78,8 +69,7 @@ def unified_ten_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("msg_offset"), "device_id", "product_key", "data_type",
         "event_ms", "payload_bytes")
     order = ("arrival_ts", "src", "seq", "topic", "part_no", "msg_offset")
-    return windows.device_stats(live.unionByName(archived), "10 minutes", order=order,
-                                dedupe_on=("src", "seq", *RECORD_ID))
+    return windows.device_stats(live.unionByName(archived), "10 minutes", order=order)
 
 
 def product_counts_named(spark: SparkSession, folder: str, seconds: int = 300) -> DataFrame:

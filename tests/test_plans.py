@@ -13,9 +13,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_ten_minute_stats_shuffle_once(spark, data_dir):
+def test_ten_minute_stats_collapse_copies_and_groups_map_side(spark, data_dir):
     text = plan_text(statistics.ten_minute_device_stats(spark, f"{data_dir}/sf0.01"))
-    assert text.count("Exchange hashpartitioning") == 1
+    # one shuffle drops copies (after a map-side distinct), one aggregates the windows
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "partial_min_by" in text
+    assert text.count("HashAggregate(keys=[") >= 2
     assert "ReadSchema: struct<topic:string,part_no:int,msg_offset:bigint,arrival_ts:timestamp,value:binary>" in text
 
 
