@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings the body parsers rely on.
-PARSE_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Session settings the body parsers rely on: a repeated member name keeps
+# its last occurrence, both in VARIANT values and in parsed maps.
+PARSE_CONF = {"spark.sql.variant.allowDuplicateKeys": "true",
+              "spark.sql.mapKeyDedupPolicy": "LAST_WIN"}
 
 # Whitespace-only bodies count as blank.
 BLANK_BODY = r"\A\s*\z"
@@ -102,19 +104,27 @@ def body_readings(messages: DataFrame, body: str = "body", key: str = "seq") ->
 def body_members(messages: DataFrame, body: str = "body", key: str = "seq") -> DataFrame:
     """Top-level members of object bodies as a map of compact JSON texts.
 
-    Blank or null bodies give an empty map; other non-object bodies a null map.
+    Non-string members keep their text as written (member order, number
+    spelling), copied compactly by the JSON reader; string and null members
+    are written from the parsed value, so strings keep their quotes and
+    escapes.  Blank or null bodies give an empty map; other non-object
+    bodies a null map.
     """
     b = F.col(body)
     v = F.try_parse_json(b)
-    as_map = F.try_variant_get(v, "$", "map<string,variant>")
-    texts = F.transform_values(as_map, lambda _k, x: F.to_json(x))
+    parsed = F.try_variant_get(v, "$", "map<string,variant>")
+    raw = F.from_json(b, "map<string,string>")
+
+    def text(k, x):
+        member = F.element_at(parsed, k)
+        return F.when(F.schema_of_variant(member).isin("STRING", "VOID"), F.to_json(member)).otherwise(x)
+
     empty = F.create_map().cast("map<string,string>")
     members = (F.when(b.isNull() | b.rlike(BLANK_BODY), empty)
-               .when(F.schema_of_variant(v).startswith("OBJECT"), texts))
+               .when(F.schema_of_variant(v).startswith("OBJECT"), F.transform_values(raw, text)))
     return messages.select(key, members.alias("members")) \
-        .withColumn("n_members", F.size("members").cast("int")) \
         .withColumn("n_members", F.when(F.col("members").isNull(), F.lit(None).cast("int"))
-                    .otherwise(F.col("n_members")))
+                    .otherwise(F.size("members").cast("int")))
 
 
 def expand_json(df: DataFrame, column: str, schema, alias: str | None = None) -> DataFrame:

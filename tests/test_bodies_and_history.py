@@ -68,8 +68,9 @@ def test_body_record_and_readings(spark, data_dir, folder):
         assert (readings[key][1] is None and v is None) or abs(readings[key][1] - v) <= 1e-9 * max(1, abs(v))
 
 
-def test_body_map(spark, data_dir):
-    path = f"{data_dir}/odd"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_body_map(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
     got = keyed(bodies.body_json_map(spark, path), "seq")
     for a in model.read_rows(path, "message_archive"):
         kind, v = _parse(a["body"])
@@ -79,7 +80,7 @@ def test_body_map(spark, data_dir):
         elif kind == "object":
             assert set(g["members"]) == set(v)
             for k, text in g["members"].items():
-                assert json.loads(text) == v[k]
+                assert text == json.dumps(v[k], separators=(",", ":"), ensure_ascii=False)
             assert g["n_members"] == len(v)
         else:
             assert g["members"] is None and g["n_members"] is None
@@ -220,3 +221,17 @@ def test_repeated_message_ids(spark, data_dir):
                                                 model.to_ms(r["last_arrival"]))
            for r in rows(ingestion.repeated_message_ids(spark, path))}
     assert got == exp
+
+
+def test_body_map_repeated_names_and_escapes(spark):
+    from devpulse.operators import json_body
+
+    json_body.apply_parse_conf(spark)
+    # made-up bodies for the test
+    bodies_df = spark.createDataFrame(
+        [(1, '{"a": 1, "a": {"b": [2, 1.50]}}'), (2, '{"s": "x\\"y\\u00e9", "n": null, "t": true}'),
+         (3, "  "), (4, "[1]"), (5, "{oops")], "seq bigint, body string")
+    got = {r.seq: r.members for r in json_body.body_members(bodies_df).collect()}
+    assert got[1] == {"a": '{"b":[2,1.5]}'}  # numbers in their compact spelling
+    assert got[2] == {"s": '"x\\"yé"', "n": "null", "t": "true"}
+    assert got[3] == {} and got[4] is None and got[5] is None
