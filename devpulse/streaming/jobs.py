@@ -51,11 +51,26 @@ def start_running_totals(spark: SparkSession, stats_path: str, out: str, checkpo
                   trigger or {"processingTime": "60 seconds"})
 
 
+def committed_after(batch: DataFrame, group_id: str, batch_id: int) -> DataFrame:
+    """Offsets a consumer group has processed once a batch is written: next offset per partition."""
+    return (batch.filter(F.col("topic") != HEARTBEAT_TOPIC)
+            .groupBy("topic", "part_no")
+            .agg((F.max("msg_offset") + 1).alias("committed_offset"))
+            .select(F.lit(group_id).alias("group_id"), "topic", "part_no", "committed_offset",
+                    F.current_timestamp().alias("commit_ts"),
+                    F.lit(f"batch {batch_id}").alias("metadata")))
+
+
 def start_landing(payloads: DataFrame, root: str, checkpoint: str, delay: str = "5 minutes",
-                  strict: bool = False, trigger: dict | None = None) -> StreamingQuery:
+                  strict: bool = False, trigger: dict | None = None,
+                  group_id: str = "iot-stat") -> StreamingQuery:
     """Land broker payloads: events, quarantined rejects (with the original value)
     and blank-time audit rows, one folder per micro-batch and table.  Heartbeat
     ticks go to a ``clock`` table so that later stages can close windows.
+    Only after a batch's outputs are written does the job record the next
+    offset per partition for ``group_id`` in ``consumer_offsets``, in the
+    layout that lag and resume reports read; the latest commit per
+    partition is the greatest one recorded.
 
     A replayed micro-batch overwrites its own folders, so restarts neither
     lose nor repeat records.  With ``strict`` a rejected record fails the batch.
@@ -77,6 +92,8 @@ def start_landing(payloads: DataFrame, root: str, checkpoint: str, delay: str =
             rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{part}")
             ingest.blank_time_audit(batch.drop("value")).write.mode("overwrite") \
                 .parquet(f"{root}/blank_time_audit/{part}")
+            committed_after(batch, group_id, batch_id).write.mode("overwrite") \
+                .parquet(f"{root}/consumer_offsets/{part}")
         finally:
             batch.unpersist()
 

@@ -105,6 +105,18 @@ def test_landing_stream_equals_batch_ingestion(spark, data_dir, scratch):
     assert _same(quarantined.drop("value"), rejects.select(*quarantined.drop("value").columns))
     audit = spark.read.parquet(f"{scratch}/landed/blank_time_audit/*")
     assert audit.count() == ingestion.blank_timestamp_audit(spark, folder).count()
+    # the recorded commits reach every landed record, so nothing is left to resume
+    from devpulse.sources import broker
+
+    commits = spark.read.parquet(f"{scratch}/landed/consumer_offsets/*")
+    payloads = spark.read.parquet(f"{folder}/payloads.parquet")
+    ends = {(r.topic, r.part_no): r.m + 1 for r in payloads.groupBy("topic", "part_no")
+            .agg(F.max("msg_offset").alias("m")).collect()}
+    latest = {(r.topic, r.part_no): r.c for r in commits.groupBy("topic", "part_no")
+              .agg(F.max("committed_offset").alias("c")).collect()}
+    assert latest == ends
+    pending = broker.pending_records(payloads.select("topic", "part_no", "msg_offset"), commits, "iot-stat")
+    assert pending.count() == 0
 
 
 def test_app_history_reaches_jdbc_once(spark, data_dir, scratch):
