@@ -26,7 +26,8 @@ def components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int =
     ``label`` and, for the SIMs, a second frame through :func:`sim_labels`.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.select("device", "sim").distinct().persist()
+    # the edge list is read every round: store it once in the checkpoint folder
+    edges = edges.select("device", "sim").distinct().checkpoint(eager=True)
     labels = edges.select("device").distinct().withColumn("label", F.col("device"))
     for round_no in range(1, max_rounds + 1):
         sim_label = (edges.join(labels, "device")
