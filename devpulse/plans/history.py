@@ -48,11 +48,13 @@ def device_history_job(spark: SparkSession, folder: str, table_path: str | None
 def monthly_history_write(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Half-day history for per-month tables ('yyMM'), UTC dates, no write time.
 
-    Writes the rows partitioned by month; a month's folder appears on first use.
+    Appends the rows partitioned by month (a month's folder appears on first
+    use), skipping rows whose (window_start, devid, msgtype) is stored, so a
+    replay adds nothing and later runs never replace earlier rows.
     """
     rows = history.monthly_rows(_half_day(spark, folder))
     target = table_path or work_dir(spark, "monthly-history")
-    files.write_partitioned(rows, target, "month")
+    files.append_new(rows, target, ["window_start", "devid", "msgtype"], partition_by="month")
     return rows
 
 

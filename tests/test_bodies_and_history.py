@@ -205,6 +205,8 @@ def test_monthly_history_write(spark, data_dir, scratch):
                (day, m["msg_count"], day.replace(day=1), day.strftime("%y%m"))
     written = spark.read.parquet(f"{scratch}/monthly")
     assert written.count() == len(stats)
+    history.monthly_history_write(spark, path, f"{scratch}/monthly")  # a replay adds nothing
+    assert spark.read.parquet(f"{scratch}/monthly").count() == len(stats)
     assert {r[0] for r in written.select("month").distinct().collect()} == {r["month"] for r in got.values()}
 
 
