@@ -96,11 +96,17 @@ def online_kv_records(spark: SparkSession, folder: str, as_of=None, seconds: int
 def recent_activity_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Latest ten-minute counts and running totals as the store holds them at as_of.
 
-    The latest records read only the arrivals of the last visible windows;
-    the running totals read every window closed by as_of.
+    Both record families come from one frame: the windows closed by as_of
+    with their running-total segments.  The visibility filters sit above
+    the per-device window, so both branches share its shuffle and the
+    payloads are scanned and decoded once.
     """
     as_of = _as_of(spark, folder, as_of)
-    return latest_kv_records(spark, folder, as_of).unionByName(running_kv_records(spark, folder, as_of))
+    stats = _ten_minute(spark, folder, **_closed_by(as_of))
+    segmented = views.legacy_segments(stats)
+    latest = kv.latest_records(views.latest_stats(segmented, as_of, 600), 600)
+    running = kv.running_records(views.running_at(segmented.drop("_seg", "_reset"), as_of))
+    return latest.unionByName(running)
 
 
 def product_liveness_job(spark: SparkSession, folder: str, as_of=None, seconds: int = 300,
