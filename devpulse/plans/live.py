@@ -122,8 +122,13 @@ def product_offline_periods(spark: SparkSession, folder: str, seconds: int = 300
 
 
 def silent_devices(spark: SparkSession, folder: str, as_of=None, silence: int = 86_400) -> DataFrame:
-    """Devices silent for at least ``silence`` seconds before as_of."""
-    return views.silent_devices(events(spark, folder), _as_of(spark, folder, as_of), silence)
+    """Devices silent for at least ``silence`` seconds before as_of.
+
+    Only arrivals up to as_of matter, and that bound reaches the scan.
+    """
+    as_of = _as_of(spark, folder, as_of)
+    evs = events(spark, folder, until_ms=views.to_epoch_ms(as_of))
+    return views.silent_devices(evs, as_of, silence)
 
 
 def kv_state_restore(spark: SparkSession, folder: str) -> DataFrame:
