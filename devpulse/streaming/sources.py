@@ -71,3 +71,18 @@ def write_heartbeat(spark: SparkSession, folder: str, at: dt.datetime) -> None:
 
 def with_heartbeat(payloads: DataFrame, heartbeat: DataFrame) -> DataFrame:
     return payloads.unionByName(heartbeat)
+
+
+def from_committed(payloads: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
+    """A payload stream resumed at a consumer group's committed offsets.
+
+    A stream-static join against the group's commits keeps records at or
+    above the commit of their partition; partitions without a commit are
+    read from the start.  Heartbeats pass through.  (A Kafka source resumes
+    with ``startingOffsets`` instead.)
+    """
+    from devpulse.sources.broker import pending_records
+
+    beats = payloads.filter(F.col("topic") == HEARTBEAT_TOPIC)
+    records = payloads.filter(F.col("topic") != HEARTBEAT_TOPIC)
+    return pending_records(records, offsets, group_id).unionByName(beats)

@@ -170,3 +170,18 @@ def test_clock_heartbeat_rows(spark):
         q.stop()
     got = spark.sql("SELECT * FROM beats").collect()
     assert got and all(r.topic == sources.HEARTBEAT_TOPIC and r.value is None and r.arrival_ts for r in got)
+
+
+def test_landing_resumes_from_committed_offsets(spark, data_dir, scratch):
+    from devpulse.plans import ingestion
+    from devpulse.sources import broker
+
+    folder = f"{data_dir}/sf0.01"
+    offsets = spark.read.parquet(f"{folder}/consumer_offsets.parquet")
+    stream = sources.from_committed(streams.replay_stream(spark, folder, scratch), offsets, "iot-stat")
+    jobs.start_landing(stream, f"{scratch}/landed", f"{scratch}/ck",
+                       trigger={"availableNow": True}).awaitTermination()
+    landed = spark.read.parquet(f"{scratch}/landed/events/*")
+    expected = broker.pending_records(ingestion.land_events(spark, folder), offsets, "iot-stat")
+    assert _same(landed, expected.select(*landed.columns))
+    assert landed.count() < ingestion.land_events(spark, folder).count()
