@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from devpulse.operators import history
 from devpulse.plans import history as history_jobs
