@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from devpulse.plans.common import latest_arrival
 from devpulse.session import work_dir
+from devpulse.sinks import kv_store
 from devpulse.sources.tables import read_table
 from devpulse.streaming import app, jobs, sources
 
@@ -54,3 +56,17 @@ def telemetry_streaming_app(spark: SparkSession, folder: str, root: str | None =
     app.run_replay(spark, replay_stream(spark, folder, root),
                    read_table(spark, folder, "product_catalog"), cfg)
     return app.record_log(spark, cfg).select("key", "fields", "expires_at", "written_at")
+
+
+def published_store_view(spark: SparkSession, folder: str, as_of=None, root: str | None = None) -> DataFrame:
+    """The key-value store as the streaming application left it at ``as_of``.
+
+    Runs the application over the payloads and rebuilds, from every record
+    it published, what the store holds at ``as_of`` (default: the latest
+    arrival).  It should equal the batch recent-activity and product-liveness
+    jobs at the same instant.
+    """
+    log = telemetry_streaming_app(spark, folder, root)
+    if as_of is None:
+        as_of = latest_arrival(read_table(spark, folder, "payloads"))
+    return kv_store.store_view(log, as_of)

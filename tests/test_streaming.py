@@ -185,3 +185,13 @@ def test_landing_resumes_from_committed_offsets(spark, data_dir, scratch):
     expected = broker.pending_records(ingestion.land_events(spark, folder), offsets, "iot-stat")
     assert _same(landed, expected.select(*landed.columns))
     assert landed.count() < ingestion.land_events(spark, folder).count()
+
+
+def test_published_store_view(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    view = streams.published_store_view(spark, folder, root=scratch)
+    as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
+    exp = live.recent_activity_job(spark, folder, as_of).unionByName(
+        live.product_liveness_job(spark, folder, as_of))
+    norm = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
+    assert _same(norm(view), norm(exp))
