@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import packing, sharding, simhash, url_filter
+from devpulse.llm import decontaminate, packing, passages, sharding, simhash, topk, url_filter
 
 # Hosts and paths that are decided by hand.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -54,3 +54,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack(_table(spark, folder, "documents"), ranks).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the greatest inner product for every fiftieth embedding."""
+    vectors = topk.integer_vectors(_table(spark, folder, "embeddings"), scale=256)
+    return topk.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a test item of the benchmark, with the passage."""
+    return decontaminate.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, exactly or nearly."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
