@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import decontaminate, packing, passages, sharding, simhash, topk, url_filter
+from devpulse.llm import decontaminate, licenses, packing, passages, quality, sharding, simhash, topk, toxicity, url_filter
 
 # Hosts and paths that are decided by hand.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -47,12 +47,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of 2,048 tokens, one row for each piece of a document.
+    """All documents in sequences of 2,048 tokens, one row for each piece of a document."""
+    return packed(_table(spark, folder, "documents"))
 
-    The merge ranks are read from the folder that TOKENIZER_DIR names.
-    """
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` packed with the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(_table(spark, folder, "documents"), ranks).select(
+    return packing.pack(docs, ranks).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -70,3 +72,34 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, exactly or nearly."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document: the counted phrases, and all labels."""
+    return licenses.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _label(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return _table(spark, folder, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """True for the documents whose labels no model learns from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == fold
+
+
+def document_quality(spark: SparkSession, folder: str, sample_rows: int = 2000) -> DataFrame:
+    """Quality of every document, by a model of at most ``sample_rows`` labelled documents of either label."""
+    docs, unseen = _table(spark, folder, "documents"), held_out(3, 1)
+    model = quality.fit(quality.labelled_sample(docs, _label(spark, folder, "quality"), ~unseen, sample_rows))
+    return quality.with_quality(docs.select("doc_id", "text"), model, drop=("text",)).select(
+        "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 2000) -> DataFrame:
+    """Toxicity of every document, by a model of at most ``sample_rows`` labelled documents of either label."""
+    docs, labels, unseen = _table(spark, folder, "documents"), _label(spark, folder, "toxic"), held_out(5, 0)
+    share = labels.filter(~unseen).agg(F.avg("label")).first()[0] or 0.0
+    model = toxicity.fit(quality.labelled_sample(docs, labels, ~unseen, sample_rows), share)
+    return toxicity.with_toxicity(docs.select("doc_id", "text"), model, drop=("text",)).select(
+        "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -117,7 +117,7 @@ def shared_passages(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int
             for m, t in zip(np.split(mine, cuts), np.split(theirs, cuts)):
                 if not len(m) or m[-1] - m[0] + 1 < width:
                     continue
-                shift = int(np.median(t - m))
+                shift = int(np.sort(t - m)[len(m) // 2])
                 near = t[np.abs(t - m - shift) <= 2 * SHINGLE + len(m) // 5]
                 x, y = part[m[0]:m[-1] + 1], b[near.min():near.max() + 1]
                 common = len(np.intersect1d(x, y))
