@@ -25,10 +25,10 @@ from devpulse.llm.text import LOWER, shingles, slices, text_bytes, window_minima
 from devpulse.session import ship_package, work_dir
 
 SHINGLE = 5
-HASHES = 4
+HASHES = 3
 AGREE = 2
-# Ids are dealt into so many buckets to leave out texts that no candidate needs; the bound of a broadcast.
-BUCKETS = 1 << 17
+# A window in one number: hash function, first shingle and last shingle of its text.
+PLACE = 30
 
 
 def compact_windows(at: np.ndarray, value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +61,7 @@ def _prepare(column: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def min_hash_windows(docs: DataFrame, width: int) -> DataFrame:
-    """``key``, ``hash`` (number of the hash function), ``id``, and ``begin`` and ``end`` in shingles."""
+    """The ``key`` (min-hash) of all compact windows, the ``id`` of their text, and ``window``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             *_, h, first = _prepare(part["text"])
@@ -70,29 +70,23 @@ def min_hash_windows(docs: DataFrame, width: int) -> DataFrame:
                 begin, end = compact_windows(at, key, first)
                 text = np.searchsorted(first, at, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(np.full(len(at), f, np.int8)), part["id"].take(pa.array(text)),
-                     pa.array((begin - first[text]).astype(np.int32)), pa.array((end - first[text]).astype(np.int32))],
-                    names=["key", "hash", "id", "begin", "end"])
+                    [pa.array(key.view(np.int64)), part["id"].take(pa.array(text)),
+                     pa.array((f << 2 * PLACE) + (begin - first[text] << PLACE) + end - first[text])],
+                    names=["key", "id", "window"])
 
-    return docs.mapInArrow(run, "key long, hash byte, id long, begin int, end int")
+    return docs.mapInArrow(run, "key long, id long, window long")
 
 
-def overlaps(windows: list[dict], agree: int) -> list[tuple[int, int]]:
-    """Stretches that lie in windows of at least ``agree`` hash functions."""
-    edges = sorted({w["begin"] for w in windows} | {w["end"] + 1 for w in windows})
-    at = {edge: i for i, edge in enumerate(edges)}
+def overlaps(windows: np.ndarray, agree: int) -> list[int]:
+    """Stretches that lie in windows of at least ``agree`` hash functions: first and last shingle of each in turn."""
+    hashes, begin, end = windows >> 2 * PLACE, windows >> PLACE & (1 << PLACE) - 1, windows & (1 << PLACE) - 1
+    edges, at = np.unique(np.concatenate((begin, end + 1)), return_inverse=True)
     covered = np.zeros((HASHES, len(edges)), np.int64)
-    for w in windows:
-        covered[w["hash"], at[w["begin"]]] += 1
-        covered[w["hash"], at[w["end"] + 1]] -= 1
+    np.add.at(covered, (hashes, at[:len(windows)]), 1)
+    np.add.at(covered, (hashes, at[len(windows):]), -1)
     enough = (np.cumsum(covered, axis=1) > 0).sum(0) >= agree
-    found: list[tuple[int, int]] = []
-    for i in np.flatnonzero(enough):
-        if found and found[-1][1] == edges[i] - 1:
-            found[-1] = (found[-1][0], edges[i + 1] - 1)
-        else:
-            found.append((edges[i], edges[i + 1] - 1))
-    return found
+    change = np.flatnonzero(np.diff(enough, prepend=False))  # the last edge is never covered
+    return (edges[change] - np.arange(len(change)) % 2).tolist()
 
 
 def shared_passages(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int]], width: int,
@@ -143,28 +137,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     ship_package(spark)
     width = min_words - SHINGLE + 1
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).dropna()
-    folder = work_dir(spark, "passage-windows")
-    min_hash_windows(texts, width).write.parquet(folder)
-    windows = spark.read.parquet(folder)
+    windows = min_hash_windows(texts, width)  # read twice: cheaper than to keep them
     sources = (windows.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("_last"))
                .filter("source_id < _last").drop("_last"))
+    # as a table of its own, it leaves the join free to split the windows of a very common passage
+    folder = work_dir(spark, "passage-sources")
+    sources.write.parquet(folder)
+    sources = spark.read.parquet(folder)
+    hashes = F.bit_or(F.expr(f"shiftleft(1, cast(shiftright(window, {2 * PLACE}) as int))"))
     pairs = (windows.join(sources, "key").filter("id > source_id").groupBy("id", "source_id")
-             .agg(F.collect_list(F.struct("hash", "begin", "end")).alias("windows")))
+             .agg(F.collect_list("window").alias("windows"), hashes.alias("hashes"))
+             .filter(F.bit_count("hashes") >= AGREE).drop("hashes"))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [overlaps(w, AGREE) for w in batch["windows"].to_pylist()]
-            flat = pa.array([[x for span in s for x in span] for s in spans], pa.list_(pa.int32()))
-            whole = pa.RecordBatch.from_arrays([batch["id"], batch["source_id"], flat], names=["id", "source_id", "spans"])
+            spans = [overlaps(w.values.to_numpy(), AGREE) for w in batch["windows"]]
+            whole = pa.RecordBatch.from_arrays([batch["id"], batch["source_id"], pa.array(spans, pa.list_(pa.int32()))],
+                                               names=["id", "source_id", "spans"])
             yield whole.filter(pa.array([bool(s) for s in spans], pa.bool_()))
 
     pairs = pairs.mapInArrow(likely, "id long, source_id long, spans array<int>").checkpoint()
-    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket")
-    needed = pairs.select("id").union(pairs.select("source_id")).select(bucket).distinct()
-    texts = (texts.withColumn("bucket", bucket).join(F.broadcast(needed), "bucket", "left_semi")
-             .select("id", "text"))
-    both = (pairs.join(texts, "id")
-            .join(texts.select(F.col("id").alias("source_id"), F.col("text").alias("source_text")), "source_id"))
+    # both joins read the same shuffle of the texts
+    both = (pairs.withColumnsRenamed({"id": "_id", "source_id": "id"}).join(texts, "id")
+            .withColumnsRenamed({"id": "source_id", "text": "source_text", "_id": "id"}).join(texts, "id"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(slices(batches), "source_text"):
