@@ -2,18 +2,24 @@
 
 Under one hash function, the least shingle of a stretch of text is its
 min-hash.  A Cartesian tree over the shingles' hashes gives, for each shingle,
-its *compact window*: the widest stretch in which it is the least.  A few such
-windows stand for all long stretches of a text, so they can be joined on their
-min-hash across a whole corpus.  Where windows of enough hash functions overlap,
-two documents share a likely passage, which is then verified on the texts.
+its *compact window*: the widest stretch in which it is the least.  Where the
+windows of two hash functions overlap far enough, their min-hashes together are
+the signature of the overlap.  A few such signatures stand for all long
+stretches of a text, so they can be joined across a whole corpus; a stretch
+that two documents share under any of them is then verified on the texts.
 
-Each min-hash links to the least document id that has it, never to all others,
-so a passage shared by very many documents gives one link for each of them.
+Each signature links to the least document id that has it, never to all others,
+so a passage shared by very many documents gives one link for each of them.  As
+a signature needs two hashes to agree, a text that is only half alike seldom
+stands between two that are alike.  For exact copies it never does: some whole
+runs of words are signatures too, one at least in any passage a little longer
+than the least.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from devpulse.llm.text import LOWER, shingles, slices, text_bytes, window_minima, word_hashes, words
+from devpulse.llm.text import LOWER, mix, shingles, slices, text_bytes, window_minima, word_hashes, words
 from devpulse.session import ship_package, work_dir
 
 SHINGLE = 5
-HASHES = 3
-AGREE = 2
-# A window in one number: hash function, first shingle and last shingle of its text.
-PLACE = 30
+HASHES = 3  # any two of them make a signature
+EVERY = 16
+# A stretch in one number: first and last shingle of its text.
+PLACE = 31
 
 
 def compact_windows(at: np.ndarray, value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,33 +66,49 @@ def _prepare(column: pa.Array) -> tuple[np.ndarray, ...]:
     return offsets, starts, ends, first, *shingles(word_hashes(lowered, starts, ends), first, SHINGLE)
 
 
-def min_hash_windows(docs: DataFrame, width: int) -> DataFrame:
-    """The ``key`` (min-hash) of all compact windows, the ``id`` of their text, and ``window``."""
+def signatures(h: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all stretches of ``width`` shingles, with the first and last shingle each key stands for.
+
+    One of every ``EVERY`` stretches, chosen by its words, is a key as a whole.
+    """
+    trees = []
+    for f in range(HASHES):
+        at, value = window_minima(h, first, width, f)
+        begin, end = compact_windows(at, value, first)
+        trees.append((np.maximum(begin, at - width + 1), value, begin, end))  # from where on it is the least
+    found = []
+    for (a_from, a, a_begin, a_end), (b_from, b, b_begin, b_end) in combinations(trees, 2):
+        change = np.union1d(a_from, b_from)
+        i, j = (np.searchsorted(x, change, side="right") - 1 for x in (a_from, b_from))
+        found.append((mix(a[i]) + b[j], np.maximum(a_begin[i], b_begin[j]), np.minimum(a_end[i], b_end[j])))
+    count = np.maximum(np.diff(first) - width + 1, 0)
+    before = np.append(0, np.cumsum(count))
+    whole = np.arange(before[-1]) + np.repeat(first[:-1] - before[:-1], count)
+    at, key = window_minima(_runs(h, width)[whole], before, EVERY, HASHES)
+    found.append((key, whole[at], whole[at] + width - 1))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def signature_table(docs: DataFrame, width: int) -> DataFrame:
+    """The ``key`` of every signature, the ``id`` of its text, and its ``stretch``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             *_, h, first = _prepare(part["text"])
-            for f in range(HASHES):
-                at, key = window_minima(h, first, width, f)
-                begin, end = compact_windows(at, key, first)
-                text = np.searchsorted(first, at, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), part["id"].take(pa.array(text)),
-                     pa.array((f << 2 * PLACE) + (begin - first[text] << PLACE) + end - first[text])],
-                    names=["key", "id", "window"])
-
-    return docs.mapInArrow(run, "key long, id long, window long")
-
-
-def overlaps(windows: np.ndarray, agree: int) -> list[int]:
-    """Stretches that lie in windows of at least ``agree`` hash functions: first and last shingle of each in turn."""
-    hashes, begin, end = windows >> 2 * PLACE, windows >> PLACE & (1 << PLACE) - 1, windows & (1 << PLACE) - 1
-    edges, at = np.unique(np.concatenate((begin, end + 1)), return_inverse=True)
-    covered = np.zeros((HASHES, len(edges)), np.int64)
-    np.add.at(covered, (hashes, at[:len(windows)]), 1)
-    np.add.at(covered, (hashes, at[len(windows):]), -1)
-    enough = (np.cumsum(covered, axis=1) > 0).sum(0) >= agree
-    change = np.flatnonzero(np.diff(enough, prepend=False))  # the last edge is never covered
-    return (edges[change] - np.arange(len(change)) % 2).tolist()
+            key, begin, end = signatures(h, first, width)
+            text = np.searchsorted(first, begin, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), part["id"].take(pa.array(text)),
+                 pa.array((begin - first[text] << PLACE) + end - first[text])], names=["key", "id", "stretch"])
+
+    return docs.mapInArrow(run, "key long, id long, stretch long")
+
+
+def joined(stretches: np.ndarray) -> list[int]:
+    """First and last shingle, in turn, of the areas that the stretches cover together."""
+    stretches = np.sort(stretches)
+    begin, reach = stretches >> PLACE, np.maximum.accumulate(stretches & (1 << PLACE) - 1)
+    new = np.flatnonzero(begin[1:] > reach[:-1]) + 1
+    return np.column_stack((begin[np.append(0, new)], reach[np.append(new - 1, -1)])).ravel().tolist()
 
 
 def shared_passages(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int]], width: int,
@@ -95,10 +117,12 @@ def shared_passages(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int
 
     Shingles of ``a`` that ``b`` has too are chained across gaps that two
     changed words can make; a chain that is not similar enough as a whole
-    gives its gapless parts.
+    gives its gapless parts.  Texts that repeat themselves have no single chain,
+    so whatever is left is searched for exact copies.
     """
     order = np.argsort(b, kind="stable")
     found = []
+    runs = None
     for begin, end in stretches:
         part = a[begin:end + 1]
         place = np.minimum(np.searchsorted(b, part, sorter=order), len(b) - 1)
@@ -120,9 +144,44 @@ def shared_passages(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int
                     found.append((begin + int(m[0]), begin + int(m[-1]), int(near.min()), int(near.max()), alike))
                 elif gap > 1:
                     pending.append((m, t, 1))
+        rest = np.ones(len(a), bool)
+        for p, q, *_ in found:
+            rest[p:q + 1] = False
+        if rest[begin + hit].sum() >= width // 2:
+            runs = _runs(b, width) if runs is None else runs
+            found += [x for x in _copies(a, b, begin, end, width, runs) if rest[x[0]:x[1] + 1].any()]
     return found
 
 
+def _runs(h: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` consecutive shingles, by doubling."""
+    span = 1
+    while 2 * span <= width:
+        h = mix(h[:-span] * np.uint64(3) + h[span:]) if len(h) > span else h[:0]
+        span *= 2
+    rest = width - span
+    return mix(h[:len(h) - rest] * np.uint64(3) + h[rest:]) if rest < len(h) else h[:0]
+
+
+def _copies(a: np.ndarray, b: np.ndarray, begin: int, end: int, width: int, runs: np.ndarray
+            ) -> Iterator[tuple[int, int, int, int, float]]:
+    """Stretches of ``a`` that stand in ``b`` word for word; each is followed as far as it goes."""
+    own = _runs(a[begin:end + 1], width)
+    known, where = np.unique(runs, return_index=True)
+    if not len(own) or not len(known):
+        return
+    place = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    starts = np.flatnonzero(known[place] == own)
+    i = 0
+    while i < len(starts):
+        p, r = begin + int(starts[i]), int(where[place[starts[i]]])
+        n = min(end + 1 - p, len(b) - r)
+        other = np.flatnonzero(a[p:p + n] != b[r:r + n])
+        n = int(other[0]) if len(other) else n
+        yield p, p + n - 1, r, r + n - 1, 1.0
+        i = int(np.searchsorted(starts, starts[i] + max(n - width, 0), side="right"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of ``min_words`` words or more that a document with a smaller id has too.
@@ -137,24 +196,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     ship_package(spark)
     width = min_words - SHINGLE + 1
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).dropna()
-    windows = min_hash_windows(texts, width)  # read twice: cheaper than to keep them
-    sources = (windows.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("_last"))
+    table = signature_table(texts, width)  # read twice: cheaper than to keep it
+    sources = (table.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("_last"))
                .filter("source_id < _last").drop("_last"))
-    # as a table of its own, it leaves the join free to split the windows of a very common passage
+    # as a table of its own, it leaves the join free to split the signatures of a very common passage
     folder = work_dir(spark, "passage-sources")
     sources.write.parquet(folder)
     sources = spark.read.parquet(folder)
-    hashes = F.bit_or(F.expr(f"shiftleft(1, cast(shiftright(window, {2 * PLACE}) as int))"))
-    pairs = (windows.join(sources, "key").filter("id > source_id").groupBy("id", "source_id")
-             .agg(F.collect_list("window").alias("windows"), hashes.alias("hashes"))
-             .filter(F.bit_count("hashes") >= AGREE).drop("hashes"))
+    pairs = (table.join(sources, "key").filter("id > source_id").groupBy("id", "source_id")
+             .agg(F.collect_list("stretch").alias("stretches")))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [overlaps(w.values.to_numpy(), AGREE) for w in batch["windows"]]
-            whole = pa.RecordBatch.from_arrays([batch["id"], batch["source_id"], pa.array(spans, pa.list_(pa.int32()))],
-                                               names=["id", "source_id", "spans"])
-            yield whole.filter(pa.array([bool(s) for s in spans], pa.bool_()))
+            spans = [joined(s.values.to_numpy()) for s in batch["stretches"]]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["source_id"], pa.array(spans, pa.list_(pa.int32()))],
+                                             names=["id", "source_id", "spans"])
 
     pairs = pairs.mapInArrow(likely, "id long, source_id long, spans array<int>").checkpoint()
     # both joins read the same shuffle of the texts
