@@ -32,7 +32,7 @@ from devpulse.session import ship_package, work_dir
 
 SHINGLE = 5
 HASHES = 3  # any two of them make a signature
-EVERY = 16
+EVERY = 32
 # A stretch in one number: first and last shingle of its text.
 PLACE = 31
 
