@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that an earlier document has too."""
-    cut = passages.cut_passages(docs, passages.repeated_passages(docs))
+    cut = passages.cut_passages(docs, passages.repeated_passages(docs).checkpoint())
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

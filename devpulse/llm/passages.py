@@ -19,10 +19,10 @@ than the least.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +31,7 @@ from devpulse.llm.text import LOWER, mix, shingles, slices, text_bytes, window_m
 from devpulse.session import ship_package, work_dir
 
 SHINGLE = 5
-HASHES = 3  # any two of them make a signature
+HASHES = 4  # two and two make a signature
 EVERY = 32
 # A stretch in one number: first and last shingle of its text.
 PLACE = 31
@@ -77,7 +77,7 @@ def signatures(h: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray
         begin, end = compact_windows(at, value, first)
         trees.append((np.maximum(begin, at - width + 1), value, begin, end))  # from where on it is the least
     found = []
-    for (a_from, a, a_begin, a_end), (b_from, b, b_begin, b_end) in combinations(trees, 2):
+    for (a_from, a, a_begin, a_end), (b_from, b, b_begin, b_end) in zip(trees[::2], trees[1::2]):
         change = np.union1d(a_from, b_from)
         i, j = (np.searchsorted(x, change, side="right") - 1 for x in (a_from, b_from))
         found.append((mix(a[i]) + b[j], np.maximum(a_begin[i], b_begin[j]), np.minimum(a_end[i], b_end[j])))
@@ -245,20 +245,20 @@ def cut_passages(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text
     joined = docs.join(cuts, F.col(doc_id) == F.col("_id"), "left").drop("_id")
     names = docs.columns
 
+    def cut(whole: str, spans: list[dict]) -> str:
+        data, kept, at = whole.encode(), [], 0
+        for span in spans:
+            kept.append(data[at:max(at, span["begin"])])
+            at = max(at, span["end"])
+        return b"".join([*kept, data[at:]]).decode(errors="ignore")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for whole, spans in zip(batch[text].to_pylist(), batch["_cuts"].to_pylist()):
-                if whole is not None:
-                    data, kept, at = whole.encode(), [], 0
-                    for span in spans:
-                        kept.append(data[at:max(at, span["begin"])])
-                        at = max(at, span["end"])
-                    whole = b"".join([*kept, data[at:]]).decode(errors="ignore")
-                texts.append(whole)
-            columns = [pa.array(texts, batch[text].type) if n == text else batch[n] for n in names]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+        for batch in slices(batches, text):
+            at = np.flatnonzero(batch["_cuts"].is_valid())
+            some = batch.take(pa.array(at))
+            changed = [None if t is None else cut(t, c) for t, c in zip(some[text].to_pylist(), some["_cuts"].to_pylist())]
+            texts = pc.replace_with_mask(batch[text], batch["_cuts"].is_valid(), pa.array(changed, batch[text].type))
+            yield pa.RecordBatch.from_arrays([texts if n == text else batch[n] for n in names], names=names)
 
     ship_package(docs.sparkSession)
-    return (joined.filter(F.col("_cuts").isNull()).select(*names)
-            .unionByName(joined.filter(F.col("_cuts").isNotNull()).mapInArrow(run, docs.schema)))
+    return joined.mapInArrow(run, docs.schema)
