@@ -1,14 +1,8 @@
-"""Connected components of the device and SIM-card graph.
+"""Groups of devices that share SIM cards, directly or through others.
 
-Devices and SIM numbers are the two node kinds; every record seen with both
-links them.  Labels spread by minimum: a SIM takes the least label of its
-devices, a device the least label of its SIMs, and then every device also
-takes its label's own label (pointer jumping), which halves the length of
-label chains each round, so long chains of swapped SIMs need a logarithmic
-number of rounds.  Each round is a few joins and aggregations with map-side
-partial minima, so a SIM shared by very many devices does not concentrate
-work on one task.  The lineage is cut every few rounds by checkpointing
-into the session's checkpoint folder.
+Each device is linked to the least device of every SIM it was seen with, so a
+SIM shared by very many devices adds one link for each; the groups are the
+connected components of these links.
 """
 
 from __future__ import annotations
@@ -16,43 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.operators.components import connected_components
 from devpulse.session import checkpoint_root
 
 
-def components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """Label each device with the least device id of its component.
-
-    ``edges`` has columns ``device`` and ``sim``.  Returns ``device``,
-    ``label`` and, for the SIMs, a second frame through :func:`sim_labels`.
-    """
-    checkpoint_root(edges.sparkSession)
-    # the edge list is read every round: store it once in the checkpoint folder
-    edges = edges.select("device", "sim").distinct().checkpoint(eager=True)
-    labels = edges.select("device").distinct().withColumn("label", F.col("device"))
-    for round_no in range(1, max_rounds + 1):
-        sim_label = (edges.join(labels, "device")
-                     .groupBy("sim").agg(F.min("label").alias("label")))
-        spread = (edges.join(sim_label, "sim")
-                  .groupBy("device").agg(F.min("label").alias("label")))
-        # pointer jumping: a label is itself a device with a label of its own
-        hop = spread.select(F.col("device").alias("label"), F.col("label").alias("_hop"))
-        new_labels = (spread.join(hop, "label", "left")
-                      .select("device", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "device")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels, edges
-
-
 def device_groups(edges: DataFrame) -> DataFrame:
     """Per device of a component with two or more devices: group id and sizes."""
-    labels, edges = components(edges)
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("device", "sim").distinct().checkpoint()
+    least = edges.groupBy("sim").agg(F.min("device").alias("least"))
+    labels = connected_components(edges.join(least, "sim").select("device", "least")).toDF("device", "label")
     sims = (edges.join(labels, "device").select("label", "sim").distinct()
             .groupBy("label").agg(F.count(F.lit(1)).alias("sims")))
     devices = labels.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))

@@ -155,15 +155,15 @@ def gaps(history: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge new daily history into stored history, one row per device, type and date.
+    """Merge new daily history into stored daily totals, one row per device, type and date.
 
     A key present in the new rows takes the sum of their counts, replacing
-    anything stored; a key only stored keeps the sum of its distinct rows.
+    anything stored; a key only stored stays as it is.
     Running the merge again with the same new rows gives the same table.
     """
     fresh = (new_rows.groupBy(*HISTORY_KEY)
              .agg(F.sum("count").cast("bigint").alias("count"),
                   F.max("productkey").alias("productkey")))
-    kept = (daily_totals(stored).select(*HISTORY_KEY, "productkey", "count")
+    kept = (stored.select(*HISTORY_KEY, "productkey", "count")
             .join(fresh.select(*HISTORY_KEY), list(HISTORY_KEY), "left_anti"))
     return fresh.select(*HISTORY_KEY, "productkey", "count").unionByName(kept)

@@ -36,8 +36,9 @@ def accepted_history(spark: SparkSession, folder: str) -> DataFrame:
 def device_history_job(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Build half-day history, route it to months and append it to the history table.
 
-    The append skips rows whose (devid, msgtype, date, update) is stored, so
-    a replay adds nothing.  Returns the accepted rows of this run.
+    Rows that are stored already are skipped, so a replay adds nothing; a count
+    that has grown is appended anew, and ``files.read_newest`` returns the last
+    one of each (devid, msgtype, date, update).  Returns the accepted rows of this run.
     """
     rows = accepted_history(spark, folder)
     target = table_path or work_dir(spark, "history")
@@ -82,11 +83,16 @@ def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_upsert_job(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Merge new daily history into stored history and publish it as a new version."""
-    merged = history.upsert(read_table(spark, folder, "stat_history"), history_rows(spark, folder))
+    """Merge new daily history into stored history and publish it as a new version.
+
+    The newest version under ``table_root`` is the stored history; the first
+    run starts from the ``stat_history`` table.
+    """
     root = table_root or work_dir(spark, "history-merged")
-    files.write_version(merged, root)
-    return merged
+    stored = files.read_latest(spark, root)
+    if stored is None:
+        stored = history.daily_totals(read_table(spark, folder, "stat_history"))
+    return spark.read.parquet(files.write_version(history.upsert(stored, history_rows(spark, folder)), root))
 
 
 def history_db_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,6 @@ window closes; the result is read back from the job's output table.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.plans.common import latest_arrival
@@ -16,16 +14,14 @@ from devpulse.session import work_dir
 from devpulse.sinks import kv_store
 from devpulse.sources.tables import read_table
 from devpulse.streaming import app, jobs, sources
-
-# A heartbeat this far ahead closes every window of a finite replay.
-END_OF_INPUT = dt.datetime(3000, 1, 1)
+from devpulse.streaming.sources import END_OF_INPUT
 
 
 def replay_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """The payload table as a stream, followed by an end-of-input heartbeat."""
     beats = f"{root}/heartbeat"
     sources.write_heartbeat(spark, beats, END_OF_INPUT)
-    return sources.with_heartbeat(sources.file_payload_stream(spark, folder, "payloads.parquet"),
+    return sources.with_heartbeat(sources.table_stream(spark, folder, "payloads"),
                                   sources.heartbeat_stream(spark, beats))
 
 

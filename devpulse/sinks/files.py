@@ -1,8 +1,8 @@
 """Parquet table writers that are safe to replay.
 
-``append_new`` appends only rows whose key is not yet stored, reading the
-stored keys of the affected partitions only, so re-running a job over the
-same input adds nothing.  ``write_version`` publishes a whole table as a new
+``append_new`` adds rows that are new or have changed, reading the affected
+partitions only, so re-running a job over the same input adds nothing, and
+``read_newest`` returns the latest row of each key.  ``write_version`` publishes a whole table as a new
 version folder; Spark's commit protocol makes each version appear complete
 or not at all, and readers take the newest committed version.
 """
@@ -12,12 +12,16 @@ from __future__ import annotations
 import os
 import time
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from devpulse.session import checkpoint_root
 
-def _exists(spark: SparkSession, path: str) -> bool:
+
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,37 +37,41 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: str | None = None) -> int:
-    """Append the rows of ``df`` whose key is not stored at ``path`` yet.
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: str) -> None:
+    """Append the rows of ``df`` that the table at ``path`` does not hold yet.
 
-    When the table is partitioned, only the partitions ``df`` touches are
-    read for the comparison.  Returns the number of partitions touched.
+    The table has one folder for each ``partition_by`` and only ever grows.  A
+    row whose key is stored with other values, such as a count that has grown
+    since, is appended with its write time; :func:`read_newest` then returns
+    it in place of the older one.
     """
     spark = df.sparkSession
-    df = df.persist()
-    try:
-        new = df
-        touched = 0
-        if _exists(spark, path):
-            stored = spark.read.schema(df.schema).parquet(path)
-            if partition_by:
-                parts = [r[0] for r in df.select(partition_by).distinct().collect()]
-                touched = len(parts)
-                stored = stored.filter(F.col(partition_by).isin(parts))
-            new = df.join(stored.select(*key).distinct(), list(key), "left_anti")
-        writer = new.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return touched
-    finally:
-        df.unpersist()
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+    checkpoint_root(spark)
+    df = df.checkpoint()
+    new = df
+    if path_exists(spark, path):
+        parts = [r[0] for r in df.select(partition_by).distinct().collect()]  # months
+        newest = read_newest(spark, path, df.schema, key, partition_by, parts)
+        same = reduce(Column.__and__, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in df.columns])
+        new = df.alias("n").join(newest.alias("o"), same, "left_anti")
+    new.withColumn("written_at", F.current_timestamp()).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
+def read_newest(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], partition_by: str,
+                parts: Sequence | None = None) -> DataFrame:
+    """The newest row of each key in a table of :func:`append_new`, from some or all of its partitions."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("written_at", T.TimestampType())])).parquet(path)
+    if parts is not None:
+        stored = stored.filter(F.col(partition_by).isin(parts))
+    written = F.coalesce("written_at", F.timestamp_seconds(F.lit(0)))
+    return (stored.groupBy(*{*key, partition_by}).agg(F.max_by(F.struct(*schema.names), written).alias("row"))
+            .select("row.*"))
 
 
 def write_version(df: DataFrame, root: str) -> str:
@@ -79,7 +87,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
                       key=lambda d: int(d.split("=", 1)[1]), reverse=True)
     for v in versions:
         path = f"{root.rstrip('/')}/{v}"
-        if _exists(spark, os.path.join(path, "_SUCCESS")):
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
             return path
     return None
 

@@ -61,16 +61,10 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
 
     Every group is paired with every partition present in the records; a
     partition without a commit for a group lags by all of its records.
-    The number of consumer groups is small and checked before it is
-    expanded.
+    Both sides are aggregates of a few rows, and the result has a row for each
+    pair.
     """
-    groups = [r[0] for r in offsets.select("group_id").distinct().limit(10_001).collect()]
-    if len(groups) > 10_000:
-        raise ValueError("too many consumer groups to expand per partition")
-    extents = partition_extents(records)
-    per_group = extents.withColumn(
-        "group_id", F.explode(F.array(*[F.lit(g) for g in sorted(groups)]) if groups
-                              else F.array().cast("array<string>")))
+    per_group = partition_extents(records).crossJoin(offsets.select("group_id").distinct())
     commits = (offsets.groupBy("group_id", *PARTITION_KEY)
                .agg(F.max("committed_offset").alias("committed_offset")))
     joined = per_group.join(broadcast_if_small(commits, 1_000_000),

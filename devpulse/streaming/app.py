@@ -34,7 +34,7 @@ from devpulse.sinks import files, jdbc, kv_store
 from devpulse.sources.payloads import RECORD_ID
 from devpulse.streaming.jobs import start_landing
 from devpulse.streaming.running import running_totals_stream
-from devpulse.streaming.sources import HEARTBEAT_TOPIC
+from devpulse.streaming.sources import END_OF_INPUT, HEARTBEAT_TOPIC
 from devpulse.streaming.stats import device_stats_stream, product_counts_stream
 
 EVENT_SCHEMA = T.StructType([
@@ -174,8 +174,9 @@ def start_running(spark: SparkSession, cfg: AppConfig, trigger: dict) -> Streami
 def run_replay(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg: AppConfig) -> None:
     """Process all available input through every stage, one stage after another."""
     once = {"availableNow": True}
-    start_landing(payloads, cfg.path("landed"), cfg.path("checkpoints/landing"), cfg.delay,
-                  trigger=once).awaitTermination()
+    start_landing(payloads, cfg.path("landed"), cfg.path("checkpoints/landing"), trigger=once).awaitTermination()
+    end = spark.createDataFrame([(HEARTBEAT_TOPIC, -1, 0, END_OF_INPUT)], "topic string, part_no int, msg_offset long, arrival_ts timestamp")
+    end.write.mode("overwrite").parquet(cfg.path("landed/clock/end"))  # closes every window
     for q in start_branches(spark, cfg, catalog, once).values():
         q.awaitTermination()
     start_running(spark, cfg, once).awaitTermination()
@@ -186,7 +187,7 @@ def start_live(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg
     """Start every stage continuously, checkpointing every ``every``."""
     trigger = {"processingTime": every}
     queries = {"landing": start_landing(payloads, cfg.path("landed"), cfg.path("checkpoints/landing"),
-                                        cfg.delay, trigger={"processingTime": "10 seconds"})}
+                                        trigger={"processingTime": "10 seconds"})}
     queries.update(start_branches(spark, cfg, catalog, trigger))
     queries["running_totals"] = start_running(spark, cfg, trigger)
     return queries

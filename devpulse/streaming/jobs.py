@@ -8,17 +8,20 @@ appending it twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pyspark.sql import functions as F
 
 from devpulse.operators import ingest
 from devpulse.streaming.sources import HEARTBEAT_TOPIC
-from devpulse.sources.payloads import BROKER_COLUMNS
+from devpulse.sinks.files import path_exists
+from devpulse.sources.payloads import BROKER_COLUMNS, RECORD_ID, decode_messages
 from devpulse.sources.wire import WIRE_FIELDS
 from devpulse.streaming.running import running_totals_stream
-from devpulse.streaming.stats import device_stats_stream, event_stream, watermarked_records
+from devpulse.streaming.stats import device_stats_stream, event_stream
 
 
 # Event columns a clock tick leaves empty.
@@ -61,7 +64,42 @@ def committed_after(batch: DataFrame, group_id: str, batch_id: int) -> DataFrame
                     F.lit(f"batch {batch_id}").alias("metadata")))
 
 
-def start_landing(payloads: DataFrame, root: str, checkpoint: str, delay: str = "5 minutes",
+def not_landed(batch: DataFrame, root: str, part: str) -> DataFrame:
+    """Each record of a batch once, without those that a batch before ``part`` has landed.
+
+    Copies share their arrival time, so only the landed rows of the batch's
+    own time span are read.
+    """
+    identity = [*RECORD_ID, "arrival_ts"]
+    once = batch.dropDuplicates(identity)
+    if not path_exists(batch.sparkSession, f"{root}/events"):
+        return once
+    first, last = batch.filter(F.col("topic") != HEARTBEAT_TOPIC).agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    if first is None:
+        return once
+    for table in ("events", "quarantine"):
+        landed = (batch.sparkSession.read.schema(batch.select(identity).schema).parquet(f"{root}/{table}/*")
+                  .filter(F.col("arrival_ts").between(first, last) | F.col("arrival_ts").isNull())
+                  .filter(F.regexp_extract("_metadata.file_path", r"/(batch-\d+)/[^/]+$", 1) < part))
+        same = reduce(Column.__and__, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in identity])
+        once = once.alias("new").join(landed.select(identity).alias("old"), same, "left_anti")
+    return once
+
+
+def clock_ticks(batch: DataFrame) -> DataFrame:
+    """Heartbeats of a batch, none ahead of the broker partition that lags most.
+
+    While records still come in, the wall clock may be far past their arrival
+    times; it counts only in a batch without records.
+    """
+    beat = F.col("topic") == HEARTBEAT_TOPIC
+    ends = batch.filter(~beat).groupBy("topic", "part_no").agg(F.max("arrival_ts").alias("end"))
+    slowest = ends.agg(F.min("end")).first()[0]
+    ticks = batch.filter(beat)
+    return ticks if slowest is None else ticks.withColumn("arrival_ts", F.least("arrival_ts", F.lit(slowest)))
+
+
+def start_landing(payloads: DataFrame, root: str, checkpoint: str,
                   strict: bool = False, trigger: dict | None = None,
                   group_id: str = "iot-stat") -> StreamingQuery:
     """Land broker payloads: events, quarantined rejects (with the original value)
@@ -73,20 +111,21 @@ def start_landing(payloads: DataFrame, root: str, checkpoint: str, delay: str =
     partition is the greatest one recorded.
 
     A replayed micro-batch overwrites its own folders, so restarts neither
-    lose nor repeat records.  With ``strict`` a rejected record fails the batch.
+    lose nor repeat records, and no record is too old to land.  With ``strict`` a rejected record fails the batch.
     """
-    records = watermarked_records(payloads, delay, WIRE_FIELDS, (*BROKER_COLUMNS, "value"))
+    records = decode_messages(payloads, WIRE_FIELDS, (*BROKER_COLUMNS, "value"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        part = f"batch-{batch_id:012d}"
+        batch = not_landed(batch, root, part).persist()
         try:
-            part = f"batch-{batch_id:012d}"
             rejected = ingest.with_reject_reason(batch).filter("reject_reason IS NOT NULL") \
+                .filter(~F.col("topic").eqNullSafe(HEARTBEAT_TOPIC)) \
                 .select(*BROKER_COLUMNS, "payload_bytes", "reject_reason", "value")
             if strict and rejected.limit(1).count():
                 raise ValueError(f"batch {batch_id} holds rejected records")
             ingest.to_events(batch).write.mode("overwrite").parquet(f"{root}/events/{part}")
-            ticks = batch.filter(F.col("topic") == HEARTBEAT_TOPIC).select(
+            ticks = clock_ticks(batch).select(
                 *BROKER_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in CLOCK_NULLS])
             ticks.write.mode("overwrite").parquet(f"{root}/clock/{part}")
             rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{part}")

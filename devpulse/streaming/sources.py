@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from devpulse.sinks.files import is_folder
+
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("part_no", T.IntegerType()),
@@ -20,6 +22,9 @@ PAYLOAD_SCHEMA = T.StructType([
 
 HEARTBEAT_TOPIC = "__heartbeat__"
 
+# A heartbeat this far ahead closes every window of a finite replay.
+END_OF_INPUT = dt.datetime(3000, 1, 1)
+
 
 def file_payload_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,6 +35,14 @@ def file_payload_stream(spark: SparkSession, folder: str, glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored payload table, one file or a folder of part files, as a stream."""
+    path = f"{folder}/{name}.parquet"
+    if is_folder(spark, path):
+        return file_payload_stream(spark, path)
+    return file_payload_stream(spark, folder, f"{name}.parquet")
+
+
 def kafka_payload_stream(spark: SparkSession, bootstrap: str, topics: str,
                          starting_offsets: str = "earliest", **options) -> DataFrame:
     """Broker records from Kafka, renamed to the payload layout.

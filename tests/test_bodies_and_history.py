@@ -114,6 +114,22 @@ def test_device_history_job_replay_adds_nothing(spark, data_dir, scratch):
     assert months == {r[0] for r in first.select("month").distinct().collect()}
 
 
+def test_a_grown_count_takes_the_place_of_the_stored_one(spark, scratch):
+    schema = "name string, count int, month int"
+    for batch in ([("a", 1, 1), ("b", 2, 1), ("c", 3, 2)], [("a", 5, 1), ("c", 3, 2), ("d", 4, 3)], [("d", 4, 3)]):
+        files.append_new(spark.createDataFrame(batch, schema), f"{scratch}/table", ["name"], "month")
+    assert spark.read.parquet(f"{scratch}/table").count() == 5
+    table = spark.createDataFrame([], schema).schema
+    stored = files.read_newest(spark, f"{scratch}/table", table, ["name"], "month").collect()
+    assert sorted(tuple(r) for r in stored) == [("a", 5, 1), ("b", 2, 1), ("c", 3, 2), ("d", 4, 3)]
+
+
+def test_a_second_upsert_keeps_the_first(spark, data_dir, scratch):
+    first = history.history_upsert_job(spark, f"{data_dir}/odd", scratch).select("devid", "msgtype", "date")
+    second = history.history_upsert_job(spark, f"{data_dir}/sf0.001", scratch)
+    assert first.exceptAll(second.select(*first.columns)).count() == 0 and second.count() > first.count()
+
+
 def test_upsert_is_idempotent_and_replaces(spark, data_dir, scratch):
     path = f"{data_dir}/odd"
     root = f"{scratch}/merged"

@@ -1,5 +1,6 @@
 """Streams against batch results, over several micro-batches and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -143,6 +144,8 @@ def test_live_mode_publishes_the_same_store(spark, data_dir, scratch):
     queries = app.start_live(spark, payloads, spark.read.parquet(f"{folder}/product_catalog.parquet"),
                              cfg, every="1 second")
     try:
+        queries["landing"].processAllAvailable()
+        sources.write_heartbeat(spark, f"{scratch}/heartbeat", streams.END_OF_INPUT)  # the clock goes on after the data
         for name in ("landing", "recent_activity", "device_history", "product_liveness", "running_totals"):
             queries[name].processAllAvailable()
         queries["running_totals"].processAllAvailable()
@@ -195,3 +198,26 @@ def test_published_store_view(spark, data_dir, scratch):
         live.product_liveness_job(spark, folder, as_of))
     norm = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
     assert _same(norm(view), norm(exp))
+
+
+def test_backlog_lands_whole_while_the_clock_runs_ahead(spark, data_dir, scratch):
+    """Old records come in over several batches, each with a heartbeat of today."""
+    feed, beats = f"{scratch}/feed", f"{scratch}/beats"
+    chunks = _split_feed(data_dir, "odd", feed, 4)
+    for path, table in chunks:
+        pq.write_table(table, path)
+        sources.write_heartbeat(spark, beats, dt.datetime(2025, 1, 1))
+        stream = sources.with_heartbeat(sources.file_payload_stream(spark, feed, "*.parquet"), sources.heartbeat_stream(spark, beats))
+        jobs.start_landing(stream, f"{scratch}/landed", f"{scratch}/ck", trigger={"availableNow": True}).awaitTermination()
+    landed = spark.read.parquet(f"{scratch}/landed/events/*").count()
+    rejected = spark.read.parquet(f"{scratch}/landed/quarantine/*").count()
+    payloads = spark.read.parquet(f"{data_dir}/odd/payloads.parquet")
+    assert landed + rejected == payloads.select("topic", "part_no", "msg_offset", "arrival_ts").distinct().count()
+    ticks = spark.read.parquet(f"{scratch}/landed/clock/*").agg(F.max("arrival_ts")).first()[0]
+    assert ticks <= payloads.agg(F.max("arrival_ts")).first()[0]
+
+
+def test_payload_folder_streams_all_its_files(spark, data_dir, scratch):
+    spark.read.parquet(f"{data_dir}/odd/payloads.parquet").repartition(3).write.parquet(f"{scratch}/in/payloads.parquet")
+    assert _same(streams.stream_ten_minute_stats(spark, f"{scratch}/in", f"{scratch}/run"),
+                 statistics.ten_minute_device_stats(spark, f"{data_dir}/odd"))
