@@ -24,14 +24,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def page_verdicts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Allow or block every page, by rule or else by the reputation of its host.
 
-    A page's outcome is the label with its id: bad if toxic or of low quality.
+    ``outcomes`` has ``page_id`` and ``bad`` (0 or 1) for the pages that were judged before.
     """
-    outcomes = _table(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"), F.expr("int(toxic = 1 or quality = 0)").alias("bad"))
-    return url_filter.judge_pages(_table(spark, folder, "pages"), outcomes, URL_RULES)
+    return url_filter.judge_pages(pages, outcomes, URL_RULES)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

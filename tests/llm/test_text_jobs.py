@@ -15,7 +15,14 @@ import corpus_pipeline
 from devpulse.llm import jobs, licenses, sharding, url_filter
 from tests.llm.conftest import SCHEMAS, documents
 
-JOBS = [jobs.near_duplicate_documents, jobs.page_verdicts, jobs.nearest_vectors, jobs.licence_notices, jobs.document_shards,
+
+
+def page_verdicts(spark, folder):
+    outcomes = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("page_id"), F.col("toxic").alias("bad"))
+    return jobs.page_verdicts(spark.read.parquet(f"{folder}/pages.parquet"), outcomes)
+
+
+JOBS = [jobs.near_duplicate_documents, page_verdicts, jobs.nearest_vectors, jobs.licence_notices, jobs.document_shards,
         jobs.packed_documents, jobs.document_toxicity, jobs.benchmark_leaks, jobs.document_quality, jobs.repeated_passages,
         corpus_pipeline.run]
 
@@ -26,11 +33,11 @@ def test_empty_tables_give_empty_results(spark, folders, job):
 
 
 def test_url_rules_and_parts(spark, folders):
-    got = {r.page_id: (r.host, r.path, r.rule) for r in jobs.page_verdicts(spark, folders["odd"]).collect()}
+    got = {r.page_id: (r.host, r.path, r.rule) for r in page_verdicts(spark, folders["odd"]).collect()}
     assert got == {0: ("www.example.com", "/en/a", "www.example.com/en/"), 1: ("a.example.com", "/en/", "example.com/en/"),
                    2: ("", "", None), 3: ("", "", None), 4: ("shop.net", "/es/1", "net/es/"), 5: ("other.org", "", None),
                    None: ("notexample.com", "/en/", "com/")}
-    assert jobs.page_verdicts(spark, folders["odd"]).count() == 8
+    assert page_verdicts(spark, folders["odd"]).count() == 8
 
 
 def test_reputation_blocks_bad_hosts(spark):
