@@ -110,19 +110,19 @@ def body_members(messages: DataFrame, body: str = "body", key: str = "seq") -> D
     escapes.  Blank or null bodies give an empty map; other non-object
     bodies a null map.
     """
-    b = F.col(body)
-    v = F.try_parse_json(b)
-    parsed = F.try_variant_get(v, "$", "map<string,variant>")
-    raw = F.from_json(b, "map<string,string>")
+    b, v = F.col("_body"), F.col("_v")
+    # parsed in a step of its own, so that no member parses the body again; the entries drop repeated names
+    parsed = (messages.select(key, F.col(body).alias("_body"), F.try_parse_json(F.col(body)).alias("_v"))
+              .withColumns({"_typed": F.try_variant_get(v, "$", "map<string,variant>"),
+                            "_raw": F.map_from_entries(F.map_entries(F.from_json(b, "map<string,string>")))}))
 
-    def text(k, x):
-        member = F.element_at(parsed, k)
-        return F.when(F.schema_of_variant(member).isin("STRING", "VOID"), F.to_json(member)).otherwise(x)
+    def text(_, written, member):
+        return F.when(F.schema_of_variant(member).isin("STRING", "VOID"), F.to_json(member)).otherwise(written)
 
     empty = F.create_map().cast("map<string,string>")
     members = (F.when(b.isNull() | b.rlike(BLANK_BODY), empty)
-               .when(F.schema_of_variant(v).startswith("OBJECT"), F.transform_values(raw, text)))
-    return messages.select(key, members.alias("members")) \
+               .when(F.schema_of_variant(v).startswith("OBJECT"), F.map_zip_with("_raw", "_typed", text)))
+    return parsed.select(key, members.alias("members")) \
         .withColumn("n_members", F.when(F.col("members").isNull(), F.lit(None).cast("int"))
                     .otherwise(F.size("members").cast("int")))
 
