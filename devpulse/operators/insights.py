@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import DAY_MS, HOUR_MS, epoch_ms, local_date_of_ms, ts_from_ms
+from devpulse.session import checkpoint_root
 
 
 def hourly_counts(events: DataFrame, zone_hours: int = 8) -> DataFrame:
@@ -104,26 +105,30 @@ def daily_product_series(events: DataFrame, history: DataFrame | None, first_day
 def linear_forecast(series: DataFrame, target_day: int, value: str, last_n: int = 7) -> DataFrame:
     """Least-squares line over each product's last ``last_n`` days, read at ``target_day``.
 
-    Falls back to the mean with fewer than two days; never below zero.
+    A day that has values of other products only counts as zero; a day without
+    any value is unknown and left out.  Falls back to the mean with fewer than
+    two days; never below zero.
     """
     recent = series.filter(F.col(value).isNotNull() & (F.col("day") > target_day - 1 - last_n))
-    x = (F.col("day") - F.lit(target_day)).cast("double")
-    y = F.col(value).cast("double")
-    agg = recent.groupBy("product_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    return agg.select("product_key", F.greatest(intercept, F.lit(0.0)).alias(f"{value}_forecast"),
-                      F.col("n").alias(f"{value}_days"))
+    days = [r[0] - target_day for r in recent.select("day").distinct().collect()]  # last_n at most
+    n, sx, sxx = max(len(days), 1), sum(days), sum(d * d for d in days)
+    x, y = F.col("day") - F.lit(target_day), F.col(value).cast("double")
+    sums = recent.groupBy("product_key").agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+    spread = n * sxx - sx * sx
+    slope = (n * F.col("sxy") - sx * F.col("sy")) / spread if spread else F.lit(0.0)
+    return sums.select("product_key", F.greatest((F.col("sy") - slope * sx) / n, F.lit(0.0)).alias(f"{value}_forecast"),
+                       F.lit(len(days)).cast("long").alias(f"{value}_days"))
 
 
 def traffic_forecast(events: DataFrame, history: DataFrame | None = None, last_n: int = 7,
-                     zone_hours: int = 8) -> DataFrame:
-    """Forecast messages and bytes per product for the local day after the last full day."""
-    first, last = full_days(events, zone_hours)
-    series = daily_product_series(events, history, first, last, zone_hours)
+                     zone_hours: int = 8, arrivals: DataFrame | None = None) -> DataFrame:
+    """Forecast messages and bytes per product for the local day after the last full day.
+
+    ``arrivals`` may give the span of ``arrival_ts`` where that is cheaper than from the events.
+    """
+    checkpoint_root(events.sparkSession)
+    first, last = full_days(events if arrivals is None else arrivals, zone_hours)
+    series = daily_product_series(events, history, first, last, zone_hours).checkpoint()
     target = last + 1
     msgs = linear_forecast(series, target, "messages", last_n)
     byts = linear_forecast(series, target, "bytes", last_n)
@@ -162,7 +167,8 @@ PROFILE_FEATURES = ("log_rate", "types", "top_type_share", "share_q0", "share_q1
 
 def activity_clusters(events: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Assign each device to one of ``k`` activity profiles (k-means on scaled features)."""
-    prof = device_profiles(events)
+    checkpoint_root(events.sparkSession)
+    prof = device_profiles(events).checkpoint()  # every fitting pass reads it
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
@@ -227,7 +233,8 @@ def silence_scores(events: DataFrame, train_until: int | None = None) -> tuple[D
         empty = events.sparkSession.createDataFrame(
             [], "device_id string, for_date date, silence_probability double")
         return empty, None
-    feats = silence_features(events, first, last)
+    checkpoint_root(events.sparkSession)
+    feats = silence_features(events, first, last).checkpoint()  # every fitting pass reads it
     train = feats.filter(F.col("label").isNotNull())
     if train_until is not None:
         train = train.filter(F.col("day") <= train_until)

@@ -22,17 +22,13 @@ def type_rollup(events: DataFrame, zone_hours: int = 8) -> DataFrame:
     level 2 is (product, type), level 1 (product) and level 0 the day; the
     null of a subtotal is distinct from an empty product or type.
     """
-    ev = events.select(local_date_of_ts("arrival_ts", zone_hours).alias("local_date"),
-                       "product_key", "data_type", "payload_bytes")
-    rolled = (ev.rollup("local_date", "product_key", "data_type")
-              .agg(F.count(F.lit(1)).alias("msg_count"),
-                   F.sum("payload_bytes").cast("bigint").alias("traffic_bytes"),
-                   F.grouping("local_date").alias("_gd"), F.grouping("product_key").alias("_gp"),
-                   F.grouping("data_type").alias("_gt")))
-    return (rolled.filter(F.col("_gd") == 0)
-            .select("local_date", "product_key", "data_type",
-                    (F.lit(2) - F.col("_gp") - F.col("_gt")).cast("int").alias("level"),
-                    "msg_count", "traffic_bytes"))
+    by = ["local_date", "product_key", "data_type"]
+    per_type = (events.withColumn("local_date", local_date_of_ts("arrival_ts", zone_hours)).groupBy(*by)
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("payload_bytes").alias("bytes")))
+    # subtotals come from the few totals per type, not from the events
+    return (per_type.groupingSets([by, by[:2], by[:1]], *by)
+            .agg((F.lit(2) - F.grouping("product_key") - F.grouping("data_type")).cast("int").alias("level"),
+                 F.sum("n").alias("msg_count"), F.sum("bytes").cast("bigint").alias("traffic_bytes")))
 
 
 def hourly_profile(events: DataFrame, zone_hours: int = 8) -> DataFrame:

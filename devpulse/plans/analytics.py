@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from devpulse.operators import activity, catalog, graph, insights, rollups, sketches
 from devpulse.plans.common import decoded, events
+from devpulse.sources.payloads import read_payloads
 from devpulse.sources.tables import read_table
 
 
@@ -118,7 +119,8 @@ def message_rate_anomalies(spark: SparkSession, folder: str, threshold: float =
 
 def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day messages and bytes per product from the daily history (linear trend)."""
-    return insights.traffic_forecast(events(spark, folder), read_table(spark, folder, "stat_history"))
+    return insights.traffic_forecast(events(spark, folder), read_table(spark, folder, "stat_history"),
+                                     arrivals=read_payloads(spark, folder))
 
 
 def device_activity_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from devpulse.operators import history
 from devpulse.plans.statistics import window_stats
-from devpulse.session import work_dir
+from devpulse.session import checkpoint_root, work_dir
 from devpulse.sinks import files
 from devpulse.sources.tables import read_table
 
@@ -74,7 +74,9 @@ def history_month_totals(spark: SparkSession, folder: str, first_month=None,
 def history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history against history rebuilt from broker records, on common dates."""
     stored = history.daily_totals(read_table(spark, folder, "stat_history"))
-    return history.reconcile(stored, history_rows(spark, folder))
+    checkpoint_root(spark)
+    rebuilt = history_rows(spark, folder).checkpoint()  # read twice: for the common dates and for the totals
+    return history.reconcile(stored, rebuilt)
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:

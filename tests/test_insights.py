@@ -58,8 +58,11 @@ def test_traffic_forecast_is_the_least_squares_line(spark, data_dir, evs):
         if first <= d <= last:
             series[e["product_key"]][d] += e["payload_bytes"]
     got = {r["product_key"]: r for r in rows(analytics.traffic_forecast(spark, path))}
+    known = sorted({d for days in series.values() for d in days if d > target - 8})
     for p, days in series.items():
-        pts = [(d - target, v) for d, v in days.items() if d > target - 8]
+        if not any(d in days for d in known):
+            continue
+        pts = [(d - target, days[d]) for d in known]  # a day without messages counts as zero
         x = np.array([a for a, _ in pts], float)
         y = np.array([b for _, b in pts], float)
         if len(pts) >= 2 and np.ptp(x) > 0:
@@ -70,6 +73,13 @@ def test_traffic_forecast_is_the_least_squares_line(spark, data_dir, evs):
         assert got[p]["bytes_days"] == len(pts)
 
 
+def test_forecast_of_a_product_silent_for_most_of_the_week(spark):
+    days = [("busy", d, 10 * d) for d in range(1, 8)] + [("silent", 1, 70)]
+    series = spark.createDataFrame(days, "product_key string, day long, messages long")
+    got = {r.product_key: r.messages_forecast for r in insights.linear_forecast(series, 8, "messages").collect()}
+    assert got["busy"] == pytest.approx(80) and got["silent"] == 0
+
+
 def test_clusters_assign_each_device_to_its_nearest_centre(spark, data_dir):
     out = rows(analytics.device_activity_clusters(spark, f"{data_dir}/sf0.01", k=4))
     pts = np.array([r["scaled"] for r in out])
