@@ -1,8 +1,7 @@
 """Product catalog lookups.
 
-The catalog is a dimension table (display name per product key).  It is
-broadcast when its size is checked to be small; otherwise the join falls
-back to a shuffle join.  Keys compare exactly: case and spaces matter.
+The catalog is a dimension table (display name per product key).  Spark
+broadcasts it while its files are small and shuffles both sides otherwise.  Keys compare exactly: case and spaces matter.
 """
 
 from __future__ import annotations
@@ -10,21 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.operators.common import broadcast_if_small
-
-CATALOG_BROADCAST_ROWS = 1_000_000
-
 
 def with_product_names(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``product_name`` by exact product key; null when unknown."""
     names = catalog.select("product_key", "product_name")
-    return counts.join(broadcast_if_small(names, CATALOG_BROADCAST_ROWS), "product_key", "left")
+    return counts.join(names, "product_key", "left")
 
 
 def unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product key missing from the catalog: messages, devices, first and last seen."""
     keys = catalog.select("product_key")
-    unknown = events.join(broadcast_if_small(keys, CATALOG_BROADCAST_ROWS), "product_key", "left_anti")
+    unknown = events.join(keys, "product_key", "left_anti")
     return (unknown.groupBy("product_key")
             .agg(F.count(F.lit(1)).alias("msg_count"),
                  F.countDistinct("device_id").alias("devices"),

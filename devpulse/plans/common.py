@@ -30,26 +30,19 @@ def payloads_between(spark: SparkSession, folder: str, after_ms: int | None = No
     return df
 
 
-def decoded(spark: SparkSession, folder: str, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
-    """Each distinct broker record with the requested wire fields.
+def decoded(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    """Each distinct broker record with the few wire fields a job needs."""
+    return distinct_records(decode_messages(read_payloads(spark, folder), fields))
 
-    Copies are dropped before decoding when their number allows (see
-    :func:`one_copy_per_record`), else by a shuffle of the decoded rows.
-    """
-    payloads = read_payloads(spark, folder)
-    once = one_copy_per_record(payloads)
-    if once is not None:
-        return decode_messages(once, fields)
-    return distinct_records(decode_messages(payloads, fields))
+
+def decoded_whole(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct broker record with all wire fields; copies go before their long bodies are decoded."""
+    return decode_messages(one_copy_per_record(read_payloads(spark, folder)), WIRE_FIELDS)
 
 
 def events(spark: SparkSession, folder: str, **arrival_bounds) -> DataFrame:
     """The landed events: one row per valid distinct broker record."""
-    payloads = payloads_between(spark, folder, **arrival_bounds)
-    once = one_copy_per_record(payloads)
-    if once is not None:
-        return to_events(decode_messages(once, EVENT_FIELDS))
-    return distinct_records(to_events(decode_messages(payloads, EVENT_FIELDS)))
+    return distinct_records(replayed_events(spark, folder, **arrival_bounds))
 
 
 def replayed_events(spark: SparkSession, folder: str, **arrival_bounds) -> DataFrame:

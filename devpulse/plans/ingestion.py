@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import epoch_ms, ts_from_ms, window_start_ms, MINUTE_MS
 from devpulse.operators import ingest
-from devpulse.plans.common import decoded, events
+from devpulse.plans.common import decoded, decoded_whole, events
 from devpulse.sources import broker
 from devpulse.sources.payloads import RECORD_ID, distinct_records, read_payloads
 from devpulse.sources.tables import read_table
@@ -16,7 +16,7 @@ from devpulse.sources.wire import WIRE_FIELDS
 
 def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct broker record with its 19 wire fields and a decoded flag."""
-    return decoded(spark, folder).select(
+    return decoded_whole(spark, folder).select(
         "topic", "part_no", "msg_offset", "arrival_ts", "payload_bytes", "decoded", *WIRE_FIELDS)
 
 
@@ -33,7 +33,7 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def blank_timestamp_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded records whose device time was blank, without apiKey and simNum."""
-    return ingest.blank_time_audit(decoded(spark, folder))
+    return ingest.blank_time_audit(decoded_whole(spark, folder))
 
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Session settings and shared work folders.
 
 Jobs write intermediate tables and streaming checkpoints under the folder
-the cluster names in ``spark.checkpoint.dir``.  The library never picks a
-machine-local folder by itself: a session without that setting is refused.
+the cluster names in ``spark.checkpoint.dir``, or else under the warehouse.
 """
 
 from __future__ import annotations
@@ -25,18 +24,14 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a single-machine session
-    (``local[...]`` master) without that setting gets a fresh local folder;
-    on a cluster the setting is required.
+    Read from ``spark.checkpoint.dir``; without that setting it is a folder of
+    the warehouse, which a cluster shares too.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
-        import tempfile
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="devpulse-"))
-        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

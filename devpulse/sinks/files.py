@@ -43,6 +43,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, so that a stream can wait for its first file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: str) -> None:
     """Append the rows of ``df`` that the table at ``path`` does not hold yet.
 

@@ -1,19 +1,26 @@
-"""Exactly-once appends of micro-batches to a JDBC table.
+"""Exactly-once appends to a JDBC table.
 
-Rows go through Spark's JDBC writer in batches of ``batchsize`` rows, tagged
-with the micro-batch id.  A small ledger table records committed batch ids:
-a batch already in the ledger is skipped, and a batch that failed half-way
-is cleared (only its own rows) before it is written again.  Existing rows
-of other batches are never updated or deleted.
+The rows of a batch go to a staging table first, through Spark's JDBC writer.
+One transaction then moves them to the target and notes the run and the batch
+in a ledger, so a failure at any point leaves either all of a batch or nothing.
+A batch that the ledger has is skipped; the same batch number of another run is
+not.  Stored rows are never compared, changed or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import json
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def _connection(spark, url: str, properties: dict):
+
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps as long as its checkpoint: a name for its run."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _connection(spark: SparkSession, url: str, properties: dict):
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -21,59 +28,82 @@ def _connection(spark, url: str, properties: dict):
     return jvm.java.sql.DriverManager.getConnection(url, props)
 
 
-def _ensure_ledger(conn, ledger: str) -> None:
+def _execute(conn, sql: str, *values) -> int:
+    statement = conn.prepareStatement(sql)
+    for i, value in enumerate(values, 1):
+        statement.setObject(i, value)
+    changed = statement.executeUpdate()
+    statement.close()
+    return changed
+
+
+def _exists(conn, table: str) -> bool:
+    """Whether an unquoted table name, with or without a schema, is known to the database."""
     meta = conn.getMetaData()
-    rs = meta.getTables(None, None, ledger.upper(), None)
-    exists = rs.next()
-    rs.close()
-    if not exists:
-        st = conn.createStatement()
-        st.executeUpdate(f"CREATE TABLE {ledger} (batch_id BIGINT NOT NULL PRIMARY KEY)")
-        st.close()
-
-
-def _committed(conn, ledger: str, batch_id: int) -> bool:
-    st = conn.prepareStatement(f"SELECT COUNT(*) FROM {ledger} WHERE batch_id = ?")
-    st.setLong(1, batch_id)
-    rs = st.executeQuery()
-    rs.next()
-    n = rs.getLong(1)
-    rs.close()
-    st.close()
-    return n > 0
-
-
-def append_batch(batch: DataFrame, batch_id: int, url: str, table: str,
-                 properties: dict | None = None, ledger: str | None = None,
-                 batchsize: int = 1000) -> bool:
-    """Append one micro-batch once.  Returns False when it was already committed.
-
-    Any database error fails the call, so the streaming query stops and the
-    batch is replayed from the checkpoint on restart.
+    if meta.storesUpperCaseIdentifiers():
+        table = table.upper()
+    elif meta.storesLowerCaseIdentifiers():
+        table = table.lower()
+    schema, _, name = table.rpartition(".")
+    found = meta.getTables(None, schema or None, name, None)
+    exists = found.next()
+    found.close()
+    return exists
+
+
+def _columns(conn, table: str) -> dict[str, str]:
+    """The quoted columns of a table by their names in lower case."""
+    quote = conn.getMetaData().getIdentifierQuoteString().strip()
+    statement = conn.createStatement()
+    meta = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+    names = [meta.getColumnName(i + 1) for i in range(meta.getColumnCount())]
+    statement.close()
+    return {n.lower(): f"{quote}{n}{quote}" for n in names}
+
+
+def _committed(conn, ledger: str, run: str, batch_id: int) -> bool:
+    statement = conn.prepareStatement(f"SELECT 1 FROM {ledger} WHERE run_id = ? AND batch_id = ?")
+    statement.setString(1, run)
+    statement.setLong(2, batch_id)
+    found = statement.executeQuery().next()
+    statement.close()
+    return found
+
+
+def append_batch(batch: DataFrame, run: str, batch_id: int, url: str, table: str,
+                 properties: dict | None = None, batchsize: int = 1000) -> bool:
+    """Append one batch of a run once.  Returns False when it was already committed.
+
+    ``run`` names the input, for instance by :func:`query_id`.  A missing table
+    is created; an existing one needs the batch's columns, in any case.  Any
+    database error fails the call, so a streaming query stops and replays the
+    batch on restart.
     """
     properties = dict(properties or {})
-    ledger = ledger or f"{table}_batches"
-    spark = batch.sparkSession
-    conn = _connection(spark, url, properties)
+    ledger, staging = f"{table}_appends", f"{table}_{uuid.uuid4().hex[:12]}"
+    conn = _connection(batch.sparkSession, url, properties)
     try:
-        _ensure_ledger(conn, ledger)
-        if _committed(conn, ledger, batch_id):
+        if not _exists(conn, ledger):
+            _execute(conn, f"CREATE TABLE {ledger} (run_id VARCHAR(200) NOT NULL, batch_id BIGINT NOT NULL, "
+                           "PRIMARY KEY (run_id, batch_id))")
+        if _committed(conn, ledger, run, batch_id):
             return False
-        meta = conn.getMetaData()
-        rs = meta.getTables(None, None, table.upper(), None)
-        table_exists = rs.next()
-        rs.close()
-        if table_exists:
-            st = conn.prepareStatement(f'DELETE FROM {table} WHERE "batch_id" = ?')
-            st.setLong(1, batch_id)
-            st.executeUpdate()
-            st.close()
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.option("batchsize", batchsize).mode("append").jdbc(url, table, properties=properties))
-        st = conn.prepareStatement(f"INSERT INTO {ledger} (batch_id) VALUES (?)")
-        st.setLong(1, batch_id)
-        st.executeUpdate()
-        st.close()
+        if not _exists(conn, table):
+            batch.limit(0).write.mode("append").jdbc(url, table, properties=properties)
+        try:
+            batch.write.option("batchsize", batchsize).jdbc(url, staging, properties=properties)
+            target, source = _columns(conn, table), _columns(conn, staging)
+            conn.setAutoCommit(False)
+            _execute(conn, f"INSERT INTO {table} ({', '.join(target[c] for c in source)}) "
+                           f"SELECT {', '.join(source.values())} FROM {staging}")
+            _execute(conn, f"INSERT INTO {ledger} (run_id, batch_id) VALUES (?, ?)", run, batch_id)
+            conn.commit()
+        finally:
+            if not conn.getAutoCommit():
+                conn.rollback()  # nothing is open after a commit
+                conn.setAutoCommit(True)
+            if _exists(conn, staging):
+                _execute(conn, f"DROP TABLE {staging}")
         return True
     finally:
         conn.close()

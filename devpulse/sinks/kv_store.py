@@ -5,8 +5,8 @@ hash and its absolute expiry, so writing a record twice leaves the store as
 writing it once: replayed micro-batches are harmless.
 
 ``write_to_store`` pushes partitions to a live store through a client made
-on the executor by ``client_factory`` (any object with ``hset(key,
-mapping)``, ``pexpireat(key, ms)`` and, optionally, ``pipeline()``).
+on the executor by ``client_factory`` (any object with ``delete(key)``,
+``hset(key, mapping)``, ``pexpireat(key, ms)`` and, optionally, ``pipeline()``).
 ``write_to_log`` keeps the records of each micro-batch as a Parquet table
 folder instead, from which :func:`store_view` rebuilds what the store holds
 at any instant.
@@ -29,6 +29,7 @@ def _push_partition(rows, client_factory: Callable, batch_size: int):
     pipe = client.pipeline() if hasattr(client, "pipeline") else client
     pending = 0
     for r in rows:
+        pipe.delete(r["key"])  # a field that the record no longer has must go
         pipe.hset(r["key"], mapping=dict(r["fields"]))
         pipe.pexpireat(r["key"], r["expires_ms"])
         pending += 1

@@ -11,7 +11,6 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.operators.common import broadcast_if_small
 
 PARTITION_KEY = ("topic", "part_no")
 
@@ -31,7 +30,7 @@ def pending_records(records: DataFrame, offsets: DataFrame, group_id: str = "iot
 
     Partitions without a commit for the group are read from the start.
     """
-    committed = broadcast_if_small(committed_offsets(offsets, group_id), 1_000_000)
+    committed = committed_offsets(offsets, group_id)
     joined = records.join(committed, list(PARTITION_KEY), "left")
     return (joined.filter(F.col("committed_offset").isNull()
                           | (F.col("msg_offset") >= F.col("committed_offset")))
@@ -43,7 +42,7 @@ def consumed_records(records: DataFrame, offsets: DataFrame, group_id: str = "io
 
     Partitions without a commit for the group count as not consumed.
     """
-    committed = broadcast_if_small(committed_offsets(offsets, group_id), 1_000_000)
+    committed = committed_offsets(offsets, group_id)
     return (records.join(committed, list(PARTITION_KEY), "inner")
             .filter(F.col("msg_offset") < F.col("committed_offset"))
             .drop("committed_offset"))
@@ -67,8 +66,7 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     per_group = partition_extents(records).crossJoin(offsets.select("group_id").distinct())
     commits = (offsets.groupBy("group_id", *PARTITION_KEY)
                .agg(F.max("committed_offset").alias("committed_offset")))
-    joined = per_group.join(broadcast_if_small(commits, 1_000_000),
-                            ["group_id", *PARTITION_KEY], "left")
+    joined = per_group.join(commits, ["group_id", *PARTITION_KEY], "left")
     end = F.col("last_offset") + 1
     return joined.select(
         "group_id", "topic", "part_no",

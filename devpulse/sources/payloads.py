@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from devpulse.session import ship_package
+from devpulse.session import ship_package, work_dir
 from devpulse.sources.tables import read_table
 from devpulse.sources.wire import WIRE_FIELDS, decode_batches
 
@@ -44,60 +44,23 @@ def distinct_records(df: DataFrame, id_columns: Sequence[str] = RECORD_ID) -> Da
     return df.distinct()
 
 
-# Most repeated identities whose copies are removed by broadcast; above it
-# copies are removed by a shuffle of the decoded rows instead.
-MAX_REPEATED_IDS = 2_000_000
-# Smallest payload input (Catalyst's estimate from file sizes) for which the
-# identity pass pays off; below it a shuffle of the decoded rows is cheaper
-# than the extra pass and job.
-MIN_BYTES_FOR_ID_PASS = 1 << 30
+def one_copy_per_record(payloads: DataFrame) -> DataFrame:
+    """Rows of a stored payload table with one copy of each broker record, chosen without reading values.
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (file sizes for a scan); no job runs.
-
-    Sessions that do not expose the plan's statistics count as large.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
-def one_copy_per_record(payloads: DataFrame, max_repeated: int = MAX_REPEATED_IDS,
-                        min_bytes: int | None = None) -> DataFrame | None:
-    """Payload rows with one copy of each broker record, chosen without moving values.
-
-    Repeated identities come from a scan of the three identity columns;
-    for each, the copy at the least (file, row) position is kept, through
-    a broadcast join of at most ``max_repeated`` rows.  Payload values are
-    never shuffled.  Returns None when the input is smaller than
-    ``min_bytes`` (default :data:`MIN_BYTES_FOR_ID_PASS`), has no file
-    positions (an in-memory frame) or more repeated identities than
-    ``max_repeated``; the caller then removes copies with a shuffle.
+    For each repeated identity the copy at the least (file, row) position
+    stays.  Those positions are written as a table of their own, so the join
+    that drops the other copies is planned from its true size: as a rule it is
+    a broadcast, and then no payload value leaves the task that reads it.
     """
-    limit = MIN_BYTES_FOR_ID_PASS if min_bytes is None else min_bytes
-    if limit > 0 and estimated_bytes(payloads) < limit:
-        return None
-    try:
-        located = payloads.select("*", F.col("_metadata.file_path").alias("_file"),
-                                  F.col("_metadata.row_index").alias("_row"))
-    except Exception:
-        return None
-    repeated = (payloads.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(*RECORD_ID))
-    n = repeated.limit(max_repeated + 1).count()
-    if n == 0:
-        return payloads
-    if n > max_repeated:
-        return None
-    keepers = (located.select(*RECORD_ID, "_file", "_row")
-               .join(F.broadcast(repeated), list(RECORD_ID), "left_semi")
-               .groupBy(*RECORD_ID).agg(F.min(F.struct("_file", "_row")).alias("_keep")))
-    marked = located.join(F.broadcast(keepers), list(RECORD_ID), "left")
-    kept = marked.filter(F.col("_keep").isNull()
-                         | ((F.col("_keep._file") == F.col("_file")) & (F.col("_keep._row") == F.col("_row"))))
-    return kept.select(*payloads.columns)
+    spark = payloads.sparkSession
+    rows = payloads.select(*RECORD_ID, F.struct("_metadata.file_path", "_metadata.row_index").alias("_at"))
+    repeated = payloads.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    folder = work_dir(spark, "repeated-records")
+    (rows.join(repeated, list(RECORD_ID), "left_semi").groupBy(*RECORD_ID).agg(F.min("_at").alias("_keep"))
+     .write.parquet(folder))
+    located = payloads.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_at"))
+    return (located.join(spark.read.parquet(folder), list(RECORD_ID), "left")
+            .filter("_keep IS NULL OR _keep = _at").select(*payloads.columns))
 
 
 def decode_messages(payloads: DataFrame, fields: Sequence[str] = WIRE_FIELDS,
@@ -125,12 +88,3 @@ def decode_messages(payloads: DataFrame, fields: Sequence[str] = WIRE_FIELDS,
         + [T.StructField(f, T.StringType(), True) for f in fields]
     )
     return src.mapInArrow(partial(decode_batches, keep=keep, wanted=list(fields)), schema)
-
-
-def decoded_records(spark: SparkSession, folder: str, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
-    """Each distinct broker record of ``folder`` with its decoded fields."""
-    payloads = read_payloads(spark, folder)
-    once = one_copy_per_record(payloads)
-    if once is not None:
-        return decode_messages(once, fields)
-    return distinct_records(decode_messages(payloads, fields))

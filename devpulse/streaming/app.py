@@ -32,7 +32,7 @@ from devpulse.operators import catalog as catalog_ops
 from devpulse.operators import history, kv
 from devpulse.sinks import files, jdbc, kv_store
 from devpulse.sources.payloads import RECORD_ID
-from devpulse.streaming.jobs import start_landing
+from devpulse.streaming.jobs import start_landing, start_table
 from devpulse.streaming.running import running_totals_stream
 from devpulse.streaming.sources import END_OF_INPUT, HEARTBEAT_TOPIC
 from devpulse.streaming.stats import device_stats_stream, product_counts_stream
@@ -98,14 +98,9 @@ def _publish(log_records: DataFrame, cfg: AppConfig, batch_id: int, family: str)
     kv_store.write_to_log(log_records, cfg.path(f"kv_log/{family}"), batch_id)
 
 
-def _stats_writer(cfg: AppConfig):
+def _latest_writer(cfg: AppConfig):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(_batch_dir(cfg.path("stats10"), batch_id))
-            _publish(kv.latest_records(batch, cfg.latest_ttl, as_log=True), cfg, batch_id, "latest")
-        finally:
-            batch.unpersist()
+        _publish(kv.latest_records(batch, cfg.latest_ttl, as_log=True), cfg, batch_id, "latest")
     return write
 
 
@@ -130,7 +125,8 @@ def _history_writer(cfg: AppConfig):
             rows = accepted.select(*history.HISTORY_COLUMNS, "month")
             files.append_new(rows, cfg.path("history"), ["devid", "msgtype", "date", "update"], "month")
             if cfg.jdbc_url:
-                jdbc.append_batch(rows.drop("month"), batch_id, cfg.jdbc_url, cfg.jdbc_table,
+                run = jdbc.query_id(batch.sparkSession, cfg.path("checkpoints/history"))
+                jdbc.append_batch(rows.drop("month"), run, batch_id, cfg.jdbc_url, cfg.jdbc_table,
                                   cfg.jdbc_properties)
         finally:
             routed.unpersist()
@@ -159,16 +155,28 @@ def start_branches(spark: SparkSession, cfg: AppConfig, catalog: DataFrame,
     products = product_counts_stream(landed_events(spark, cfg), cfg.product_seconds)
     ck = cfg.path("checkpoints")
     return {
-        "recent_activity": _start_batches(stats10, _stats_writer(cfg), f"{ck}/stats10", trigger),
+        "ten_minute_stats": start_table(stats10, cfg.path("stats10"), f"{ck}/stats10", trigger),
         "device_history": _start_batches(half_day, _history_writer(cfg), f"{ck}/history", trigger),
         "product_liveness": _start_batches(products, _liveness_writer(cfg, catalog), f"{ck}/liveness", trigger),
     }
 
 
-def start_running(spark: SparkSession, cfg: AppConfig, trigger: dict) -> StreamingQuery:
-    stats = spark.readStream.schema(STATS_SCHEMA).parquet(cfg.path("stats10/*"))
-    return _start_batches(running_totals_stream(stats), _running_writer(cfg),
-                          cfg.path("checkpoints/running"), trigger)
+def start_recent_activity(spark: SparkSession, cfg: AppConfig, trigger: dict) -> dict[str, StreamingQuery]:
+    """Publish the closed ten-minute windows and the running totals over them.
+
+    Both read the table's commit log, which names each window's file once even
+    when the batch that wrote it is replayed.
+    """
+    files.make_folder(spark, cfg.path("stats10"))
+
+    def closed() -> DataFrame:
+        return spark.readStream.schema(STATS_SCHEMA).parquet(cfg.path("stats10"))
+
+    ck = cfg.path("checkpoints")
+    return {
+        "latest_activity": _start_batches(closed(), _latest_writer(cfg), f"{ck}/latest", trigger),
+        "running_totals": _start_batches(running_totals_stream(closed()), _running_writer(cfg), f"{ck}/running", trigger),
+    }
 
 
 def run_replay(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg: AppConfig) -> None:
@@ -179,7 +187,8 @@ def run_replay(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg
     end.write.mode("overwrite").parquet(cfg.path("landed/clock/end"))  # closes every window
     for q in start_branches(spark, cfg, catalog, once).values():
         q.awaitTermination()
-    start_running(spark, cfg, once).awaitTermination()
+    for q in start_recent_activity(spark, cfg, once).values():
+        q.awaitTermination()
 
 
 def start_live(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg: AppConfig,
@@ -189,7 +198,7 @@ def start_live(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg
     queries = {"landing": start_landing(payloads, cfg.path("landed"), cfg.path("checkpoints/landing"),
                                         trigger={"processingTime": "10 seconds"})}
     queries.update(start_branches(spark, cfg, catalog, trigger))
-    queries["running_totals"] = start_running(spark, cfg, trigger)
+    queries.update(start_recent_activity(spark, cfg, trigger))
     return queries
 
 

@@ -29,8 +29,9 @@ CLOCK_NULLS = (("device_id", "string"), ("product_key", "string"), ("data_type",
                ("event_ms", "bigint"), ("payload_bytes", "bigint"), ("blank_time", "boolean"))
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode(mode)
+def start_table(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Append a stream to a Parquet table, whose commit log holds each micro-batch once."""
+    writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     return writer.trigger(**trigger).start()
 
@@ -39,7 +40,7 @@ def start_ten_minute_stats(payloads: DataFrame, out: str, checkpoint: str,
                            delay: str = "5 minutes", trigger: dict | None = None) -> StreamingQuery:
     """Ten-minute device statistics appended to a Parquet table as windows close."""
     stats = device_stats_stream(event_stream(payloads, delay), "10 minutes")
-    return _start(stats, out, checkpoint, trigger or {"processingTime": "60 seconds"})
+    return start_table(stats, out, checkpoint, trigger or {"processingTime": "60 seconds"})
 
 
 def start_running_totals(spark: SparkSession, stats_path: str, out: str, checkpoint: str,
@@ -50,8 +51,8 @@ def start_running_totals(spark: SparkSession, stats_path: str, out: str, checkpo
     are never split across downstream batches.
     """
     stats = spark.readStream.schema(stats_schema).parquet(stats_path)
-    return _start(running_totals_stream(stats), out, checkpoint,
-                  trigger or {"processingTime": "60 seconds"})
+    return start_table(running_totals_stream(stats), out, checkpoint,
+                       trigger or {"processingTime": "60 seconds"})
 
 
 def committed_after(batch: DataFrame, group_id: str, batch_id: int) -> DataFrame:

@@ -192,24 +192,16 @@ def test_copy_removal_by_file_position_equals_shuffle(spark, data_dir):
     from devpulse.sources.payloads import distinct_records, one_copy_per_record, read_payloads
 
     payloads = read_payloads(spark, f"{data_dir}/odd")
-    assert one_copy_per_record(payloads) is None  # a small input keeps the shuffle plan
-    once = one_copy_per_record(payloads, min_bytes=0)
-    assert once is not None
-    by_position = once.select("topic", "part_no", "msg_offset", "arrival_ts", F.sha2("value", 256).alias("v"))
-    by_shuffle = distinct_records(payloads.select("topic", "part_no", "msg_offset", "arrival_ts",
-                                                  F.sha2("value", 256).alias("v")))
+    columns = ["topic", "part_no", "msg_offset", "arrival_ts", F.sha2("value", 256).alias("v")]
+    by_position = one_copy_per_record(payloads).select(*columns)
+    by_shuffle = distinct_records(payloads.select(*columns))
     assert by_position.count() == by_shuffle.count()
     assert by_position.exceptAll(by_shuffle).count() == 0
-    assert one_copy_per_record(payloads, max_repeated=1, min_bytes=0) is None
-    in_memory = spark.createDataFrame(payloads.limit(5).collect(), payloads.schema)
-    assert one_copy_per_record(in_memory, min_bytes=0) is None
 
 
-def test_jobs_through_the_identity_pass(spark, data_dir, truth, monkeypatch):
-    import devpulse.sources.payloads as payloads_mod
+def test_jobs_count_each_record_once(spark, data_dir, truth):
     from devpulse.plans import analytics
 
-    monkeypatch.setattr(payloads_mod, "MIN_BYTES_FOR_ID_PASS", 0)
     recs, events = truth["odd"]
     folder = f"{data_dir}/odd"
     landed = keyed(ingestion.land_events(spark, folder), "topic", "part_no", "msg_offset")

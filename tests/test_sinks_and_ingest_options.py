@@ -1,26 +1,69 @@
 """Sinks and ingestion options: JDBC exactly-once appends, strict mode, fan-out."""
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from devpulse.operators import ingest, json_body
-from devpulse.sinks import jdbc, topic
+from devpulse.sinks import jdbc, kv_store, topic
 from devpulse.sources.payloads import decode_messages
 from tests.wire_fixtures import encode_message, payload_row, PAYLOAD_SCHEMA
 
 
-def test_jdbc_append_is_exactly_once(spark, data_dir):
+DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_jdbc_append_is_exactly_once(spark):
     url = "jdbc:derby:memory:historydb;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     rows = spark.createDataFrame(
         [(f"d{i}", "pA", "gps", i) for i in range(2500)],
         "devid string, productkey string, msgtype string, count bigint")
-    assert jdbc.append_batch(rows, 7, url, "stat_hist", props)
-    assert not jdbc.append_batch(rows, 7, url, "stat_hist", props)  # a replayed batch
-    assert jdbc.append_batch(rows.limit(10), 8, url, "stat_hist", props)
-    stored = spark.read.jdbc(url, "stat_hist", properties=props)
-    assert stored.count() == 2510
-    assert stored.filter(F.col("batch_id") == 7).count() == 2500
+    assert jdbc.append_batch(rows, "first", 7, url, "stat_hist", DERBY)
+    assert not jdbc.append_batch(rows, "first", 7, url, "stat_hist", DERBY)  # a replayed batch
+    assert jdbc.append_batch(rows.limit(10), "first", 8, url, "stat_hist", DERBY)
+    assert jdbc.append_batch(rows.limit(5), "second", 7, url, "stat_hist", DERBY)  # a new checkpoint
+    assert spark.read.jdbc(url, "stat_hist", properties=DERBY).count() == 2515
+
+
+def test_jdbc_append_fails_whole_and_keeps_equal_rows_of_an_existing_table(spark):
+    url = "jdbc:derby:memory:strictdb;create=true"
+    conn = jdbc._connection(spark, url, DERBY)
+    jdbc._execute(conn, "CREATE TABLE hist (devid VARCHAR(20), productkey VARCHAR(20), day DATE, total BIGINT "
+                        "CHECK (total < 100), msgtype VARCHAR(9), written VARCHAR(8))")
+    conn.close()
+    layout = "devid string, productkey string, day date, total bigint, msgtype string, written string"
+    day = dt.date(2019, 11, 1)
+    good = spark.createDataFrame([("d", "p", day, 1, "gps", "12:00:00")] * 2, layout)
+    bad = good.union(spark.createDataFrame([("d", "p", day, 100, "gps", "12:00:00")], layout))
+    with pytest.raises(Exception, match="constraint"):
+        jdbc.append_batch(bad, "run", 0, url, "hist", DERBY)
+    assert spark.read.jdbc(url, "hist", properties=DERBY).count() == 0
+    assert jdbc.append_batch(good, "run", 0, url, "hist", DERBY)  # the replay after the fault is mended
+    assert spark.read.jdbc(url, "hist", properties=DERBY).count() == 2
+    left = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", properties=DERBY)
+    assert {r[0].upper() for r in left.collect()} == {"HIST", "HIST_APPENDS"}  # no staging table stays
+
+
+def test_store_write_replaces_the_whole_record(spark, scratch):
+    class Client:
+        """Notes each call in a file of its own."""
+        def __getattr__(self, name):
+            if name in ("pipeline", "close"):
+                raise AttributeError(name)
+
+            def call(*args, **kwargs):
+                with open(f"{scratch}/calls", "a") as f:
+                    f.write(json.dumps([name, *args, *kwargs.values()]) + "\n")
+            return call
+
+    record = spark.sql("SELECT 'Online:p' AS key, map('event count', '3') AS fields, "
+                       "timestamp_millis(1572566400000) AS expires_at")
+    kv_store.write_to_store(record, Client)
+    with open(f"{scratch}/calls") as f:
+        assert [json.loads(line) for line in f] == [
+            ["delete", "Online:p"], ["hset", "Online:p", {"event count": "3"}], ["pexpireat", "Online:p", 1572566400000]]
 
 
 def test_strict_validation_fails_on_rejects(spark):
@@ -61,7 +104,6 @@ def test_generic_json_expand_and_export(spark):
 
 
 def test_strict_month_routing(spark):
-    import datetime as dt
     from devpulse.operators import history
     rows = spark.createDataFrame([("d", "p", dt.date(2019, 10, 31), 1, "gps", "12:00:00"),
                                   ("d", "p", dt.date(2019, 11, 1), 1, "gps", "12:00:00")],

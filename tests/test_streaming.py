@@ -131,8 +131,15 @@ def test_app_history_reaches_jdbc_once(spark, data_dir, scratch):
     catalog = spark.read.parquet(f"{folder}/product_catalog.parquet")
     payloads = streams.replay_stream(spark, folder, scratch)
     app.run_replay(spark, payloads, catalog, cfg)
-    app.run_replay(spark, payloads, catalog, cfg)  # a restart with nothing new
-    stored = spark.read.jdbc(url, "stat_history", properties=props).drop("batch_id")
+    totals = spark.read.parquet(f"{cfg.root}/running/*").collect()
+    for query in ("stats10", "history"):  # as if the job had stopped before it noted its last batch
+        commits = f"{cfg.root}/checkpoints/{query}/commits"
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            os.remove(f"{commits}/{name}")
+    app.run_replay(spark, payloads, catalog, cfg)
+    assert sorted(map(str, spark.read.parquet(f"{cfg.root}/running/*").collect())) == sorted(map(str, totals))
+    stored = spark.read.jdbc(url, "stat_history", properties=props)
     expected = history.accepted_history(spark, folder).drop("month")
     assert _same(stored.select(*expected.columns), expected)
 
@@ -146,7 +153,7 @@ def test_live_mode_publishes_the_same_store(spark, data_dir, scratch):
     try:
         queries["landing"].processAllAvailable()
         sources.write_heartbeat(spark, f"{scratch}/heartbeat", streams.END_OF_INPUT)  # the clock goes on after the data
-        for name in ("landing", "recent_activity", "device_history", "product_liveness", "running_totals"):
+        for name in ("landing", "ten_minute_stats", "device_history", "product_liveness", "latest_activity", "running_totals"):
             queries[name].processAllAvailable()
         queries["running_totals"].processAllAvailable()
     finally:
