@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.operators import history
+from devpulse.plans.common import latest_arrival
 from devpulse.plans.statistics import window_stats
 from devpulse.session import checkpoint_root, work_dir
-from devpulse.sinks import files
+from devpulse.sinks import files, jdbc
 from devpulse.sources.tables import read_table
 
 
@@ -27,9 +28,10 @@ def route_history_months(spark: SparkSession, folder: str, start=history.DEFAULT
     return history.route_months(history_rows(spark, folder), start, end)
 
 
-def accepted_history(spark: SparkSession, folder: str) -> DataFrame:
-    routed = route_history_months(spark, folder)
-    accepted, _ = history.split_routed(routed)
+def accepted_history(spark: SparkSession, folder: str, start=history.DEFAULT_FIRST_DAY,
+                     end=history.DEFAULT_END_DAY, strict: bool = False) -> DataFrame:
+    """History rows of the accepted months; with ``strict``, any other row is an error."""
+    accepted, _ = history.split_routed(route_history_months(spark, folder, start, end), strict=strict)
     return accepted.select(*history.HISTORY_COLUMNS, "month")
 
 
@@ -97,12 +99,24 @@ def history_upsert_job(spark: SparkSession, folder: str, table_root: str | None
     return spark.read.parquet(files.write_version(history.upsert(stored, history_rows(spark, folder)), root))
 
 
-def history_db_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The history table after appending this run's accepted rows to the stored rows."""
+def history_db_append(spark: SparkSession, folder: str, url: str | None = None, table: str = "stat_history",
+                      properties: dict | None = None, run: str | None = None) -> DataFrame:
+    """The history table after appending this run's accepted rows to the stored rows.
+
+    With a JDBC ``url`` the rows are appended to ``table`` there, once for each
+    ``run``, which names the input (by default its folder and last arrival),
+    and the table is returned as it then stands.  Without one, the stored rows
+    are those of ``stat_history``.
+    """
+    rows = accepted_history(spark, folder).drop("month")
+    if url:
+        run = run or f"{folder} {latest_arrival(read_table(spark, folder, 'payloads'))}"
+        jdbc.append_batch(rows, run, 0, url, table, properties)
+        return spark.read.jdbc(url, table, properties=properties or {})
     stored = read_table(spark, folder, "stat_history").select(
         "devid", "productkey", "date", F.col("count").cast("bigint").alias("count"),
         "msgtype", "update")
-    return stored.unionByName(accepted_history(spark, folder).select(*stored.columns))
+    return stored.unionByName(rows.select(*stored.columns))
 
 
 # SQL (DuckDB dialect, tables as views under their names) stating what the

@@ -9,7 +9,7 @@ from devpulse.functions.columns import epoch_ms, ts_from_ms, window_start_ms, MI
 from devpulse.operators import ingest
 from devpulse.plans.common import decoded, decoded_whole, events
 from devpulse.sources import broker
-from devpulse.sources.payloads import RECORD_ID, distinct_records, read_payloads
+from devpulse.sources.payloads import RECORD_ID, distinct_records, one_copy_per_record, read_payloads
 from devpulse.sources.tables import read_table
 from devpulse.sources.wire import WIRE_FIELDS
 
@@ -25,10 +25,21 @@ def land_events(spark: SparkSession, folder: str) -> DataFrame:
     return events(spark, folder)
 
 
-def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected broker record with the first rule it fails."""
+def quarantine_rejects(spark: SparkSession, folder: str, table_path: str | None = None,
+                       strict: bool = False) -> DataFrame:
+    """Every rejected broker record with the first rule it fails.
+
+    With ``table_path`` the rejects are also written there, as a new table,
+    with their original value.  With ``strict`` any reject is an error.
+    """
     fields = ("deviceId", "productKey", "dataType", "dateTime")
-    return ingest.rejects(decoded(spark, folder, fields))
+    rejected = ingest.rejects(decoded(spark, folder, fields))
+    if strict and not rejected.isEmpty():
+        raise ValueError("the payloads hold rejected records")
+    if table_path:
+        values = one_copy_per_record(read_payloads(spark, folder)).select(*RECORD_ID, "value")
+        rejected.join(values, list(RECORD_ID)).write.parquet(table_path)
+    return rejected
 
 
 def blank_timestamp_audit(spark: SparkSession, folder: str) -> DataFrame:

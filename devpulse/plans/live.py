@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from devpulse.operators import catalog, kv, views, windows
 from devpulse.plans.common import events, latest_arrival
+from devpulse.session import checkpoint_root
+from devpulse.sinks import kv_store
 from devpulse.sources import broker
 from devpulse.sources.payloads import read_payloads
 from devpulse.sources.tables import read_table
@@ -50,6 +52,16 @@ def _named_counts(spark: SparkSession, folder: str, seconds: int, **arrival_boun
     return catalog.with_product_names(counts, read_table(spark, folder, "product_catalog"))
 
 
+def _published(records: DataFrame, client_factory) -> DataFrame:
+    """Write the records to a key-value store when a client for it is given, and return them."""
+    if client_factory is None:
+        return records
+    checkpoint_root(records.sparkSession)
+    records = records.checkpoint()
+    kv_store.write_to_store(records, client_factory)
+    return records
+
+
 def latest_device_snapshot(spark: SparkSession, folder: str, as_of=None, ttl: int = 600) -> DataFrame:
     """Latest closed ten-minute statistics per product, device and type visible at as_of."""
     as_of = _as_of(spark, folder, as_of)
@@ -75,25 +87,26 @@ def online_products(spark: SparkSession, folder: str, as_of=None, seconds: int =
     return views.online_products(counts, as_of, ttl)
 
 
-def latest_kv_records(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def latest_kv_records(spark: SparkSession, folder: str, as_of=None, client_factory=None) -> DataFrame:
     """The latest-activity snapshot as expiring '10min:' hash records."""
-    return kv.latest_records(latest_device_snapshot(spark, folder, _as_of(spark, folder, as_of), 600), 600)
+    latest = latest_device_snapshot(spark, folder, _as_of(spark, folder, as_of), 600)
+    return _published(kv.latest_records(latest, 600), client_factory)
 
 
-def running_kv_records(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def running_kv_records(spark: SparkSession, folder: str, as_of=None, client_factory=None) -> DataFrame:
     """Running totals as expiring 'dayNow:' hash records, as held at as_of."""
     as_of = _as_of(spark, folder, as_of)
     running = views.running_counts_legacy(_ten_minute(spark, folder, **_closed_by(as_of)))
-    return kv.running_records(views.running_at(running, as_of))
+    return _published(kv.running_records(views.running_at(running, as_of)), client_factory)
 
 
 def online_kv_records(spark: SparkSession, folder: str, as_of=None, seconds: int = 300,
-                      ttl: int = 600) -> DataFrame:
+                      ttl: int = 600, client_factory=None) -> DataFrame:
     """Product liveness as expiring 'Online:' hash records, as held at as_of."""
-    return kv.online_records(online_products(spark, folder, as_of, seconds, ttl), ttl)
+    return _published(kv.online_records(online_products(spark, folder, as_of, seconds, ttl), ttl), client_factory)
 
 
-def recent_activity_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def recent_activity_job(spark: SparkSession, folder: str, as_of=None, client_factory=None) -> DataFrame:
     """Latest ten-minute counts and running totals as the store holds them at as_of.
 
     Both record families come from one frame: the windows closed by as_of
@@ -106,13 +119,13 @@ def recent_activity_job(spark: SparkSession, folder: str, as_of=None) -> DataFra
     segmented = views.legacy_segments(stats)
     latest = kv.latest_records(views.latest_stats(segmented, as_of, 600), 600)
     running = kv.running_records(views.running_at(segmented.drop("_seg", "_reset"), as_of))
-    return latest.unionByName(running)
+    return _published(latest.unionByName(running), client_factory)
 
 
 def product_liveness_job(spark: SparkSession, folder: str, as_of=None, seconds: int = 300,
-                         ttl: int = 600) -> DataFrame:
+                         ttl: int = 600, client_factory=None) -> DataFrame:
     """Products that sent messages recently as expiring 'Online:' records."""
-    return online_kv_records(spark, folder, as_of, seconds, ttl)
+    return online_kv_records(spark, folder, as_of, seconds, ttl, client_factory)
 
 
 def product_offline_periods(spark: SparkSession, folder: str, seconds: int = 300,
@@ -146,7 +159,7 @@ def store_at(spark: SparkSession, events_df: DataFrame, folder: str, as_of, seco
     counts = catalog.with_product_names(windows.product_counts(events_df, seconds),
                                         read_table(spark, folder, "product_catalog"))
     online = kv.online_records(views.online_products(counts, as_of, ttl), ttl)
-    return latest.unionByName(running).unionByName(online)
+    return _published(latest.unionByName(running), client_factory).unionByName(online)
 
 
 def store_dump_reconcile(spark: SparkSession, folder: str, group_id: str = "iot-stat") -> DataFrame:

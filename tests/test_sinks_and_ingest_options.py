@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse.operators import ingest, json_body
+from devpulse.plans import history, ingestion, live
 from devpulse.sinks import jdbc, kv_store, topic
 from devpulse.sources.payloads import decode_messages
 from tests.wire_fixtures import encode_message, payload_row, PAYLOAD_SCHEMA
@@ -46,21 +47,45 @@ def test_jdbc_append_fails_whole_and_keeps_equal_rows_of_an_existing_table(spark
     assert {r[0].upper() for r in left.collect()} == {"HIST", "HIST_APPENDS"}  # no staging table stays
 
 
-def test_store_write_replaces_the_whole_record(spark, scratch):
+def recording_client(path):
+    """A store client that notes each call as a line of a file."""
     class Client:
-        """Notes each call in a file of its own."""
         def __getattr__(self, name):
             if name in ("pipeline", "close"):
                 raise AttributeError(name)
 
             def call(*args, **kwargs):
-                with open(f"{scratch}/calls", "a") as f:
+                with open(path, "a") as f:
                     f.write(json.dumps([name, *args, *kwargs.values()]) + "\n")
             return call
+    return Client
+
+
+def test_jobs_write_what_they_return(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    for job in (live.recent_activity_job, live.product_liveness_job):
+        path = f"{scratch}/{job.__name__}"
+        records = job(spark, folder, client_factory=recording_client(path)).collect()
+        with open(path) as f:
+            calls = [json.loads(line) for line in f]
+        assert records and {c[1]: c[2] for c in calls if c[0] == "hset"} == {r.key: r.fields for r in records}
+
+    rejected = ingestion.quarantine_rejects(spark, folder, f"{scratch}/rejects").count()
+    written = spark.read.parquet(f"{scratch}/rejects")
+    assert rejected and written.count() == rejected and "value" in written.columns
+    with pytest.raises(ValueError, match="rejected"):
+        ingestion.quarantine_rejects(spark, folder, strict=True)
 
+    url = "jdbc:derby:memory:appends;create=true"
+    first = history.history_db_append(spark, folder, url, properties=DERBY).count()
+    assert first == history.accepted_history(spark, folder).count()
+    assert history.history_db_append(spark, folder, url, properties=DERBY).count() == first  # the same input again
+
+
+def test_store_write_replaces_the_whole_record(spark, scratch):
     record = spark.sql("SELECT 'Online:p' AS key, map('event count', '3') AS fields, "
                        "timestamp_millis(1572566400000) AS expires_at")
-    kv_store.write_to_store(record, Client)
+    kv_store.write_to_store(record, recording_client(f"{scratch}/calls"))
     with open(f"{scratch}/calls") as f:
         assert [json.loads(line) for line in f] == [
             ["delete", "Online:p"], ["hset", "Online:p", {"event count": "3"}], ["pexpireat", "Online:p", 1572566400000]]
@@ -104,16 +129,16 @@ def test_generic_json_expand_and_export(spark):
 
 
 def test_strict_month_routing(spark):
-    from devpulse.operators import history
+    from devpulse.operators import history as routing
     rows = spark.createDataFrame([("d", "p", dt.date(2019, 10, 31), 1, "gps", "12:00:00"),
                                   ("d", "p", dt.date(2019, 11, 1), 1, "gps", "12:00:00")],
                                  "devid string, productkey string, date date, count bigint, msgtype string, update string")
-    routed = history.route_months(rows)
-    accepted, rejected = history.split_routed(routed)
+    routed = routing.route_months(rows)
+    accepted, rejected = routing.split_routed(routed)
     assert accepted.count() == 1 and rejected.first().date == dt.date(2019, 10, 31)
     with pytest.raises(ValueError):
-        history.split_routed(routed, strict=True)
-    assert history.route_months(rows, None, None).filter("accepted").count() == 2
+        routing.split_routed(routed, strict=True)
+    assert routing.route_months(rows, None, None).filter("accepted").count() == 2
 
 
 DEVICE_TIMES = [
