@@ -117,8 +117,8 @@ def train(texts: list[np.ndarray], label: np.ndarray, language: np.ndarray, shar
     """
     rng = np.random.default_rng(seed)
     seen, counts = np.unique(np.concatenate([np.unique(t) for t in texts] or [np.zeros(0, np.int32)]), return_counts=True)
-    seen = seen[counts >= min_texts][:np.iinfo(np.int16).max - 1]
-    row = np.zeros(BUCKETS, np.int16)
+    seen = seen[counts >= min_texts]
+    row = np.zeros(BUCKETS, np.int32)
     row[seen] = np.arange(1, len(seen) + 1)
     n = FILTERS * len(WIDTHS)
     model = Model(row, rng.normal(0, 0.01, (len(seen) + 1, DIMS)), [rng.normal(0, 0.1, (w, DIMS, FILTERS)) for w in WIDTHS],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from devpulse.llm import jobs, licenses, sharding, url_filter
+from devpulse.llm import jobs, licenses, sharding, toxicity, url_filter
 from tests.llm.conftest import SCHEMAS, documents
 
 
@@ -147,3 +147,9 @@ def test_stages_keep_columns_of_odd_documents(spark, folders, docs):
         assert not kept.filter("doc_id < 7 and not (score <=> 0.5 and key <=> int(doc_id) and id <=> 'x')").count()
     assert corpus_pipeline.run(spark, folders["odd"]).columns[:3] == ["doc_id", "start", "length"]
     assert SCHEMAS["documents"].count(",") + 1 == len(docs.columns)
+
+
+def test_every_frequent_word_is_learned():
+    words = np.arange(40000, dtype=np.int32)
+    model = toxicity.train([words] * 5, np.zeros(5, int), np.zeros(5, int), share=0.1)
+    assert sorted(model.row[words]) == list(range(1, 40001)) and len(model.embedding) == 40001
