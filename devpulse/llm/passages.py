@@ -31,8 +31,8 @@ from devpulse.llm.text import LOWER, mix, shingles, slices, text_bytes, window_m
 from devpulse.session import ship_package, work_dir
 
 SHINGLE = 5
-HASHES = 4  # two and two make a signature
-EVERY = 32
+HASHES = 6  # two and two make a signature
+EVERY = 16
 # A stretch in one number: first and last shingle of its text.
 PLACE = 31
 

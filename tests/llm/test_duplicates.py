@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -109,3 +111,16 @@ def test_passages_of_odd_rows_are_cut(docs):
     given = {r.doc_id: r.text for r in docs.collect()}
     assert texts[20].strip() == texts[21].strip() == "" and texts[24] is None and texts[25] == ""
     assert texts[3] == given[3] and len(texts[22].split()) == 80
+
+
+def test_short_near_copies_share_a_signature():
+    def keys(texts):
+        *_, h, first = passages._prepare(pa.array(texts))
+        key, begin, _ = passages.signatures(h, first, 46)[:3]
+        text = np.searchsorted(first, begin, side="right") - 1
+        return [set(key[text == i].tolist()) for i in range(len(texts))]
+
+    given = [prose(i, 52).split() for i in range(300)]
+    changed = [" ".join([*words[:i % 52], "changed", *words[i % 52 + 1:]]) for i, words in enumerate(given)]
+    lost = sum(not a & b for a, b in zip(keys([" ".join(words) for words in given]), keys(changed)))
+    assert lost <= 15
