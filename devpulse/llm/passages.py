@@ -111,14 +111,37 @@ def joined(stretches: np.ndarray) -> list[int]:
     return np.column_stack((begin[np.append(0, new)], reach[np.append(new - 1, -1)])).ravel().tolist()
 
 
+def dense_parts(at: np.ndarray, share: float, width: int) -> list[tuple[int, int]]:
+    """Parts of the ascending places ``at``, the longest first, that hold ``share`` of all places they span.
+
+    A part spans ``width`` places at least; each is given as a slice of ``at``.
+    """
+    found, pending = [], [(0, len(at))]
+    while pending:
+        low, high = pending.pop()
+        if high - low < share * width:
+            continue
+        part = at[low:high]
+        surplus = np.arange(len(part)) - share * part
+        best = np.maximum.accumulate(surplus[::-1])  # from each place to the end
+        last = len(part) - 1 - np.searchsorted(best, surplus - (1 - share) - 1e-6)
+        i = int(np.argmax(part[last] - part))
+        j = int(last[i])
+        if part[j] - part[i] + 1 >= width:
+            found.append((low + i, low + j + 1))
+            pending += [(low, low + i), (low + j + 1, high)]
+    return found
+
+
 def shared_passages(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int]], width: int,
                     similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Verified passages: first and last shingle in ``a`` and in ``b``, and their Jaccard similarity.
 
     Shingles of ``a`` that ``b`` has too are chained across gaps that two
     changed words can make; a chain that is not similar enough as a whole
-    gives its gapless parts.  Texts that repeat themselves have no single chain,
-    so whatever is left is searched for exact copies.
+    gives its longest parts that are, with fewer and fewer changes, down to
+    gapless ones.  Texts that repeat themselves have no single chain, so
+    whatever is left is searched for exact copies.
     """
     order = np.argsort(b, kind="stable")
     found = []
@@ -128,22 +151,23 @@ def shared_passages(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int
         place = np.minimum(np.searchsorted(b, part, sorter=order), len(b) - 1)
         hit = np.flatnonzero(b[order[place]] == part)
         source = order[place[hit]]
-        pending = [(hit, source, 2 * SHINGLE)]
+        cuts = np.flatnonzero(np.diff(hit) > 2 * SHINGLE) + 1
+        pending = [(m, t, 0.0) for m, t in zip(np.split(hit, cuts), np.split(source, cuts))]
         while pending:
-            mine, theirs, gap = pending.pop()
-            cuts = np.flatnonzero(np.diff(mine) > gap) + 1
-            for m, t in zip(np.split(mine, cuts), np.split(theirs, cuts)):
-                if not len(m) or m[-1] - m[0] + 1 < width:
-                    continue
-                shift = int(np.sort(t - m)[len(m) // 2])
-                near = t[np.abs(t - m - shift) <= 2 * SHINGLE + len(m) // 5]
-                x, y = part[m[0]:m[-1] + 1], b[near.min():near.max() + 1]
-                common = len(np.intersect1d(x, y))
-                alike = common / (len(np.unique(x)) + len(np.unique(y)) - common)
-                if alike >= similarity:
-                    found.append((begin + int(m[0]), begin + int(m[-1]), int(near.min()), int(near.max()), alike))
-                elif gap > 1:
-                    pending.append((m, t, 1))
+            m, t, share = pending.pop()
+            if not len(m) or m[-1] - m[0] + 1 < width:
+                continue
+            shift = int(np.sort(t - m)[len(m) // 2])
+            near = t[np.abs(t - m - shift) <= 2 * SHINGLE + len(m) // 5]
+            x, y = part[m[0]:m[-1] + 1], b[near.min():near.max() + 1]
+            common = len(np.intersect1d(x, y))
+            alike = common / (len(np.unique(x)) + len(np.unique(y)) - common)
+            if alike >= similarity:
+                found.append((begin + int(m[0]), begin + int(m[-1]), int(near.min()), int(near.max()), alike))
+            elif share < 1:
+                share = (1 + share) / 2 if share else 2 * similarity / (1 + similarity)
+                share = share if share < 0.98 else 1.0
+                pending += [(m[i:j], t[i:j], share) for i, j in dense_parts(m, share, width)]
         rest = np.ones(len(a), bool)
         for p, q, *_ in found:
             rest[p:q + 1] = False

@@ -124,3 +124,14 @@ def test_short_near_copies_share_a_signature():
     changed = [" ".join([*words[:i % 52], "changed", *words[i % 52 + 1:]]) for i, words in enumerate(given)]
     lost = sum(not a & b for a, b in zip(keys([" ".join(words) for words in given]), keys(changed)))
     assert lost <= 15
+
+
+def test_near_copy_that_runs_on_into_edited_text_is_found():
+    for seed in range(20):
+        given = prose(seed, 180).split()
+        edited = ["changed" if i == 45 or i >= 90 and i % 10 == 5 else word for i, word in enumerate(given)]
+        *_, h, first = passages._prepare(pa.array([" ".join(edited), " ".join(given)]))
+        a, b = h[:first[1]], h[first[1]:]
+        found = passages.shared_passages(a, b, [(0, len(a) - 1)], 46, 0.8)
+        covered = {i for p, q, *_ in found for i in range(p, q + 1)}
+        assert set(range(86)) <= covered and all(x[-1] >= 0.8 for x in found)
