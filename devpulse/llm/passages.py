@@ -9,16 +9,18 @@ stretches of a text, so they can be joined across a whole corpus; a stretch
 that two documents share under any of them is then verified on the texts.
 
 Each signature links to the least document id that has it, never to all others,
-so a passage shared by very many documents gives one link for each of them.  As
-a signature needs two hashes to agree, a text that is only half alike seldom
-stands between two that are alike.  For exact copies it never does: some whole
-runs of words are signatures too, one at least in any passage a little longer
-than the least.
+so a passage shared by very many documents gives one link for each of them.  If
+that document proves to be only partly alike, what no verified passage covers
+is searched again, in rounds: the signatures of each round are new and need one
+more hash to agree, so that partly alike texts part and alike ones meet.  Exact
+copies meet at once: some whole runs of words are signatures too, one at least
+in any passage a little longer than the least.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from devpulse.llm.text import LOWER, mix, shingles, slices, text_bytes, window_minima, word_hashes, words
 from devpulse.session import ship_package, work_dir
 
 SHINGLE = 5
-HASHES = 6  # two and two make a signature
+SIGNATURES = 3  # of each stretch, by hashes of their own
+ROUNDS = 4
 EVERY = 16
 # A stretch in one number: first and last shingle of its text.
 PLACE = 31
@@ -66,25 +70,32 @@ def _prepare(column: pa.Array) -> tuple[np.ndarray, ...]:
     return offsets, starts, ends, first, *shingles(word_hashes(lowered, starts, ends), first, SHINGLE)
 
 
-def signatures(h: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def signatures(h: np.ndarray, first: np.ndarray, width: int, turn: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all stretches of ``width`` shingles, with the first and last shingle each key stands for.
 
-    One of every ``EVERY`` stretches, chosen by its words, is a key as a whole.
+    Each ``turn`` has its own hash functions and puts ``turn + 2`` of them in a
+    key.  In the first, one of every ``EVERY`` stretches, chosen by its words,
+    is a key as a whole.
     """
-    trees = []
-    for f in range(HASHES):
-        at, value = window_minima(h, first, width, f)
-        begin, end = compact_windows(at, value, first)
-        trees.append((np.maximum(begin, at - width + 1), value, begin, end))  # from where on it is the least
     found = []
-    for (a_from, a, a_begin, a_end), (b_from, b, b_begin, b_end) in zip(trees[::2], trees[1::2]):
-        change = np.union1d(a_from, b_from)
-        i, j = (np.searchsorted(x, change, side="right") - 1 for x in (a_from, b_from))
-        found.append((mix(a[i]) + b[j], np.maximum(a_begin[i], b_begin[j]), np.minimum(a_end[i], b_end[j])))
+    for s in range(SIGNATURES):
+        trees = []
+        for f in range(turn + 2):
+            at, value = window_minima(h, first, width, (turn << 8) + s * (turn + 2) + f)
+            begin, end = compact_windows(at, value, first)
+            trees.append((np.maximum(begin, at - width + 1), value, end))  # from where on it is the least
+        change = np.unique(np.concatenate([start for start, *_ in trees]))
+        key, last = np.zeros(len(change), np.uint64), np.append(change, len(h))[1:] + width - 2
+        for start, value, end in trees:
+            i = np.searchsorted(start, change, side="right") - 1
+            key, last = mix(key) + value[i], np.minimum(last, end[i])
+        found.append((key, change, last))
+    if turn:
+        return tuple(np.concatenate(x) for x in zip(*found))
     count = np.maximum(np.diff(first) - width + 1, 0)
     before = np.append(0, np.cumsum(count))
     whole = np.arange(before[-1]) + np.repeat(first[:-1] - before[:-1], count)
-    at, key = window_minima(_runs(h, width)[whole], before, EVERY, HASHES)
+    at, key = window_minima(_runs(h, width)[whole], before, EVERY, 2 * SIGNATURES)
     found.append((key, whole[at], whole[at] + width - 1))
     return tuple(np.concatenate(x) for x in zip(*found))
 
@@ -103,6 +114,18 @@ def signature_table(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, id long, stretch long")
 
 
+def uncovered(spans: list[tuple[int, int]], passages: list[tuple], width: int) -> list[tuple[int, int]]:
+    """What the passages leave of the spans, in parts of ``width`` shingles or more."""
+    left = []
+    for begin, end in spans:
+        for p, q, *_ in sorted(passages):
+            if q >= begin and p <= end:
+                left.append((begin, p - 1))
+                begin = q + 1
+        left.append((begin, end))
+    return [(p, q) for p, q in left if q - p + 1 >= width]
+
+
 def joined(stretches: np.ndarray) -> list[int]:
     """First and last shingle, in turn, of the areas that the stretches cover together."""
     stretches = np.sort(stretches)
@@ -221,6 +244,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     width = min_words - SHINGLE + 1
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).dropna()
     table = signature_table(texts, width)  # read twice: cheaper than to keep it
+    passages = []
+    for turn in range(1, ROUNDS + 1):
+        folder = work_dir(spark, "passages")
+        _verified(_pairs(table), texts, width, similarity, turn).write.parquet(folder)
+        result = spark.read.parquet(folder)
+        passages.append(result.filter("key is null").drop("key", "stretch"))
+        table = result.filter("key is not null").select("key", "id", "stretch")
+        if table.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, passages).distinct().withColumnRenamed("id", doc_id)
+
+
+def _pairs(table: DataFrame) -> DataFrame:
+    """Documents and the least ``source_id`` that shares a signature, with the ``spans`` of the shared ones."""
+    spark = table.sparkSession
     sources = (table.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("_last"))
                .filter("source_id < _last").drop("_last"))
     # as a table of its own, it leaves the join free to split the signatures of a very common passage
@@ -236,31 +274,49 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             yield pa.RecordBatch.from_arrays([batch["id"], batch["source_id"], pa.array(spans, pa.list_(pa.int32()))],
                                              names=["id", "source_id", "spans"])
 
-    pairs = pairs.mapInArrow(likely, "id long, source_id long, spans array<int>").checkpoint()
+    return pairs.mapInArrow(likely, "id long, source_id long, spans array<int>").checkpoint()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: float, turn: int) -> DataFrame:
+    """The passages that stand in both texts of a pair, and ``key`` and ``stretch`` of new signatures for the rest."""
     # both joins read the same shuffle of the texts
     both = (pairs.withColumnsRenamed({"id": "_id", "source_id": "id"}).join(texts, "id")
             .withColumnsRenamed({"id": "source_id", "text": "source_text", "_id": "id"}).join(texts, "id"))
+    fields = ("id long, begin long, end long, words long, source_id long, source_begin long, source_end long, "
+              "similarity double, key long, stretch long")
+    schema = to_arrow_schema(T._parse_datatype_string(fields))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(slices(batches), "source_text"):
             _, starts, ends, first, h, found = _prepare(part["text"])
             offsets = text_bytes(part["text"])[1]
             s_offsets, s_starts, s_ends, s_first, s_h, s_found = _prepare(part["source_text"])
-            rows = []
+            rows, left = [], []
             for i, (name, source, spans) in enumerate(zip(*(part[c].to_pylist() for c in ("id", "source_id", "spans")))):
                 a, b = h[found[i]:found[i + 1]], s_h[s_found[i]:s_found[i + 1]]
                 if not len(a) or not len(b):  # another text under the same id
                     continue
-                for p, q, r, s, alike in shared_passages(a, b, list(zip(spans[::2], spans[1::2])), width, similarity):
+                spans = np.minimum(np.array(spans).reshape(-1, 2), len(a) - 1)
+                # a passage may go on where no signature is shared
+                wide = joined((np.maximum(spans[:, 0] - width, 0) << PLACE) + np.minimum(spans[:, 1] + width, len(a) - 1))
+                passages = shared_passages(a, b, list(zip(wide[::2], wide[1::2])), width, similarity)
+                for p, q, r, s, alike in passages:
                     rows.append((name, int(starts[first[i] + p] - offsets[i]), int(ends[first[i] + q + SHINGLE - 1] - offsets[i]),
                                  q - p + SHINGLE, source, int(s_starts[s_first[i] + r] - s_offsets[i]),
-                                 int(s_ends[s_first[i] + s + SHINGLE - 1] - s_offsets[i]), alike))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 8, [pa.int64()] * 7 + [pa.float64()])],
-                names=["id", "begin", "end", "words", "source_id", "source_begin", "source_end", "similarity"])
-
-    return both.mapInArrow(verify, "id long, begin long, end long, words long, source_id long, source_begin long, "
-                                   "source_end long, similarity double").distinct().withColumnRenamed("id", doc_id)
+                                 int(s_ends[s_first[i] + s + SHINGLE - 1] - s_offsets[i]), alike, None, None))
+                left += [(name, p, found[i] + p, found[i] + q + 1) for p, q in uncovered(spans.tolist(), passages, width)]
+            if left and turn < ROUNDS:
+                bounds = np.cumsum([0, *(q - p for *_, p, q in left)])
+                key, begin, end = signatures(np.concatenate([h[p:q] for *_, p, q in left]), bounds, width, turn)
+                area = np.searchsorted(bounds, begin, side="right") - 1
+                shift = np.array([p for _, p, *_ in left])[area] - bounds[area]
+                names = np.array([name for name, *_ in left])[area]
+                rows += [(name, *[None] * 7, k, s) for name, k, s in zip(
+                    names.tolist(), key.view(np.int64).tolist(), ((begin + shift << PLACE) + end + shift).tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 10, schema)],
+                                             names=schema.names)
+
+    return both.mapInArrow(verify, fields)
 
 
 def cut_passages(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -135,3 +135,18 @@ def test_near_copy_that_runs_on_into_edited_text_is_found():
         found = passages.shared_passages(a, b, [(0, len(a) - 1)], 46, 0.8)
         covered = {i for p, q, *_ in found for i in range(p, q + 1)}
         assert set(range(86)) <= covered and all(x[-1] >= 0.8 for x in found)
+
+
+def test_near_copies_behind_edited_variants_are_found(spark):
+    """Of each passage ten much edited variants come first, then two near copies."""
+    rng = random.Random(5)
+    texts = []
+    for n in range(40):
+        words = prose(1000 + n, 100).split()
+        edits = [*([i for i in range(100) if (i + k) % 14 == 0] for k in range(10)), [], [rng.randrange(100), rng.randrange(100)]]
+        texts += [" ".join([prose(5000 + 20 * n + k, 30), *(f"{w}{k}" if i in at else w for i, w in enumerate(words)),
+                            prose(9000 + 20 * n + k, 30)]) for k, at in enumerate(edits)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in passages.repeated_passages(frame).collect()}
+    missed = [n for n in range(40) if 12 * n + 11 not in found]
+    assert len(missed) <= 1
