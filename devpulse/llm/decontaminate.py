@@ -96,26 +96,34 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shin
                     texts.append(data[begin:end].tobytes().decode())
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [part[doc_id].take(pa.array(rows)), pa.array(keys, pa.list_(pa.int64())), pa.array(texts)],
-                    names=[doc_id, "keys", "passage"])
+                    [part[doc_id].take(pa.array(rows)), part["_whole"].take(pa.array(rows)),
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(texts)], names=[doc_id, "_whole", "keys", "passage"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            share = []
+            hits, count = [], []
             for item, passage in zip(batch["item_text"].to_pylist(), batch["passage"].to_pylist()):
-                wanted = _shingle_set(item, shingle_words)
-                share.append(len(wanted & _shingle_set(passage, shingle_words)) / len(wanted))
-            columns = [batch[doc_id], batch[item_id], pa.array(share, pa.float64()), batch["passage"]]
-            yield pa.RecordBatch.from_arrays(columns, names=[doc_id, item_id, "containment", "passage"])
+                wanted, there = _shingle_set(item, shingle_words), _shingle_set(passage, shingle_words)
+                hits.append([i for i, shingle in enumerate(sorted(wanted)) if shingle in there])
+                count.append(len(wanted))
+            columns = [batch[doc_id], batch["_whole"], batch[item_id], pa.array(hits, pa.list_(pa.int32())),
+                       pa.array(count, pa.int32()), batch["passage"]]
+            yield pa.RecordBatch.from_arrays(columns, names=[doc_id, "_whole", item_id, "hits", "count", "passage"])
 
     name, item = docs.schema[doc_id], items.schema[item_id]
-    found = docs.select(doc_id, text).mapInArrow(passages, T.StructType(
-        [name] + T._parse_datatype_string("keys array<long>, passage string").fields))
-    pairs = (found.select(doc_id, "passage", F.explode("keys").alias("key")).join(keyed, "key")
-             .select(doc_id, item_id, "passage", "item_text").distinct())
+    # different texts may share an id, of documents as of items
+    found = docs.select(doc_id, text, F.xxhash64(text).alias("_whole")).mapInArrow(passages, T.StructType(
+        [name] + T._parse_datatype_string("_whole long, keys array<long>, passage string").fields))
+    pairs = (found.select(doc_id, "_whole", "passage", F.explode("keys").alias("key")).join(keyed, "key")
+             .select(doc_id, F.xxhash64("_whole", "item_text").alias("_whole"), item_id, "passage", "item_text").distinct())
     checked = pairs.mapInArrow(verify, T.StructType(
-        [name, item] + T._parse_datatype_string("containment double, passage string").fields))
-    return (checked.filter(F.col("containment") >= containment).groupBy(doc_id, item_id)
+        [name, *T._parse_datatype_string("_whole long").fields, item]
+        + T._parse_datatype_string("hits array<int>, count int, passage string").fields))
+    # an item may stand in a document in parts far from one another
+    whole = checked.groupBy(doc_id, "_whole", item_id).agg(
+        (F.size(F.array_distinct(F.flatten(F.collect_list("hits")))) / F.max("count")).alias("containment"),
+        F.max(F.struct(F.size("hits"), "passage"))["passage"].alias("passage"))
+    return (whole.filter(F.col("containment") >= containment).groupBy(doc_id, item_id)
             .agg(F.max(F.struct("containment", "passage")).alias("best")).select(doc_id, item_id, "best.*"))
 
 

@@ -75,6 +75,15 @@ def test_leaks_match_exact_containment(spark, folders):
     assert [(r.doc_id, r.item_id, r.containment) for r in jobs.benchmark_leaks(spark, folders["odd"]).collect()] == [(23, 0, 1.0)]
 
 
+def test_item_in_two_distant_halves_is_found(spark):
+    item = prose(50, 54).split()
+    first, second = " ".join(item[:27]), " ".join(item[27:])
+    docs = [(0, f"{first} {prose(51, 300)} {second}"), (1, f"{first} {prose(52, 300)}"), (1, f"{prose(53, 300)} {second}")]
+    got = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.containment) for r in got] == [(0, 0, 46 / 50)]
+
+
 def test_leaking_documents_go_and_others_stay(spark, folders, docs):
     items = spark.read.parquet(f"{folders['odd']}/benchmark.parquet")
     kept = decontaminate.without_items(docs, items)
