@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import decontaminate, licenses, packing, passages, quality, sharding, simhash, topk, toxicity, url_filter
+from devpulse.llm import (
+    decontaminate, licenses, merkle, mixing, packing, passages, periodic, quality, sharding, simhash, topk, toxicity, url_filter)
 
 # Hosts and paths that are decided by hand.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -101,3 +102,38 @@ def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 2000)
     model = toxicity.fit(quality.labelled_sample(docs, labels, ~unseen, sample_rows), share)
     return toxicity.with_toxicity(docs.select("doc_id", "text"), model, drop=("text",)).select(
         "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """Runs of periodic words in every document: their number, the longest one, and digests of all.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for each run, and
+    ``collapsed_sha256`` the text without the repeats.
+    """
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    found = periodic.with_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    length, start, period = F.col("longest.length"), -F.col("longest.col2"), -F.col("longest.col3")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes.
+
+    Documents that were labelled good are four times as likely to be repeated as
+    those labelled bad; the others are in between.
+    """
+    quality = (_label(spark, folder, "quality").groupBy("doc_id").agg(F.max("label").alias("quality"))
+               .withColumnRenamed("doc_id", "_id"))
+    docs = _table(spark, folder, "documents").select("doc_id", "source", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words"))
+    docs = docs.join(quality, F.col("doc_id") == F.col("_id"), "left")
+    return mixing.mix(docs, F.col("n_words"), F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)).drop("source")
+
+
+def manifest_check(docs: DataFrame, later: DataFrame) -> DataFrame:
+    """Every document of ``later`` checked against the Merkle manifest of ``docs``."""
+    return merkle.verify(later, merkle.manifest(docs)).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
