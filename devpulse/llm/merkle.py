@@ -45,13 +45,24 @@ def parent(*nodes: bytes) -> bytes:
     return sha256("".join(n.hex() for n in nodes).encode()).digest()
 
 
-def _map(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def one_digest_per_id(leaves: DataFrame) -> DataFrame:
+    """The ``digest`` of each language and id; where rows differ, one that none of them has.
+
+    Takes the greatest value of each quarter of the digests, as whole numbers,
+    which need no sorting and are combined before they are shuffled.
+    """
+    quarters = [F.conv(F.substring("leaf", 16 * i + 1, 16), 16, -10).cast("long") for i in range(4)]
+    greatest = leaves.groupBy("lang", "doc_id").agg(*[F.max(q).alias(f"_{i}") for i, q in enumerate(quarters)])
+    return greatest.select("lang", "doc_id", F.unhex(F.concat(*[F.lpad(F.hex(f"_{i}"), 16, "0") for i in range(4)])).alias("digest"))
+
+
+def _map(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, at_once: int = 64) -> DataFrame:
     ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                yield function(batch.slice(at, 64))
+            for at in range(0, len(batch), at_once):
+                yield function(batch.slice(at, at_once))
 
     return rows.mapInArrow(run, schema)
 
@@ -138,7 +149,7 @@ def _downwards(stages: list[DataFrame], above: DataFrame) -> DataFrame:
     for arrays in reversed(stages):
         joined = arrays.join(above.select("tree", F.col("at").alias("block"), "proof"), ["tree", "block"])
         above = _map(joined.select("tree", "size", "block", "slots", "proof"), siblings,
-                     "tree long, at long, doc_id long, digest binary, proof binary")
+                     "tree long, at long, doc_id long, digest binary, proof binary", at_once=1)
     return above
 
 
@@ -151,12 +162,12 @@ def manifest(docs: DataFrame) -> DataFrame:
     leaf up: ``L``, ``R`` or ``-`` for a sibling on the left, on the right or
     none, and the sibling's digest.
 
-    Null is a language and an id of its own, before all others.  Rows with the
-    same language and id share a leaf: the greatest of their digests.  An empty
-    table has an empty manifest.
+    Null is a language and an id of its own, before all others.  Equal rows are
+    one leaf.  Different rows with the same language and id contradict one
+    another: they share a leaf that verifies none of them.  An empty table has an
+    empty manifest.
     """
-    leaves = stored(docs.select("lang", "doc_id", leaf_digest().alias("leaf")).groupBy("lang", "doc_id")
-                    .agg(F.unhex(F.max("leaf")).alias("digest")), "leaves")
+    leaves = stored(one_digest_per_id(docs.select("lang", "doc_id", leaf_digest().alias("leaf"))), "leaves")
     nodes, trees = placed(leaves)
     most, count = trees.agg(F.max("size"), F.count(F.lit(1))).first()
     below = _upwards(nodes, most or 0)

@@ -158,7 +158,8 @@ def test_manifest_of_repeated_and_missing_rows(spark, docs):
     assert len(checked) == docs.count() and len({r.root for r in checked}) == 1
     rows = [r for r in checked if r.doc_id == 7 and r.lang == "en"]
     assert len(rows) == 3 and all(r.verified for r in rows)  # copies share a leaf
-    assert sum(r.verified for r in checked if r.doc_id is None) == 1  # of different rows with one id, one is in the tree
+    assert [r.verified for r in checked if r.doc_id is None] == [False, False]  # different rows with one id
+    assert sum(not r.verified for r in checked) == 2
     unknown = merkle.verify(table(spark, [-1], F.lit("en")), merkle.manifest(docs)).first()
     assert unknown.leaf is None and unknown.proof_sha256 is None and not unknown.verified
 
