@@ -7,7 +7,7 @@ expect.  All hash values are text; numbers are written in base 10.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import epoch_ms, parse_strict_long, ts_from_ms
@@ -119,21 +119,32 @@ def parse_dump(dump: DataFrame) -> DataFrame:
 def running_seeds(dump: DataFrame) -> DataFrame:
     """Stored running totals of a dump: one row per live 'dayNow' key.
 
-    The total is the strict-integer count, else 0; the last write is the
-    dump instant.
+    The total is the strict-integer count, else 0.  It holds until the key
+    expires, or for good where it has no expiry (null).
     """
     parts = F.split("key", ":", 3)
-    seeds = dump.filter((F.get(parts, 0) == RUNNING_PREFIX) & (F.col("ttl_seconds") != 0)
-                        & (F.size(parts) == 3))
+    ttl = F.col("ttl_seconds")
+    seeds = dump.filter((F.get(parts, 0) == RUNNING_PREFIX) & ((ttl == -1) | (ttl > 0)) & (F.size(parts) == 3))
     return seeds.select(
         F.get(parts, 1).alias("product_key"),
         F.get(parts, 2).alias("device_id"),
         F.coalesce(parse_strict_long(F.col("fields")["count"]), F.lit(0).cast("bigint")).alias("seed_total"),
         parse_strict_long(F.col("fields")["processTime"]).alias("seed_process_ms"),
-        epoch_ms("dumped_at").alias("seed_written_ms"),
+        dump_expiry().alias("seed_expires_at"),
     )
 
 
+def dump_expiry() -> Column:
+    """When a dumped key expires: the dump instant plus the seconds it had left, null for never."""
+    return F.when(F.col("ttl_seconds") != -1, F.timestamp_micros(F.unix_micros("dumped_at") + F.col("ttl_seconds") * 1_000_000))
+
+
+def restored_store(dump: DataFrame, written: DataFrame) -> DataFrame:
+    """The store after ``written`` (one record for each key) has replaced records of the dump."""
+    dumped = dump.select("key", "fields", dump_expiry().alias("expires_at"))
+    return dumped.join(written.select("key"), "key", "left_anti").unionByName(written)
+
+
 def reconcile_dump(dump: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Compare a store dump with records rebuilt for the dump instant, key by key.
 

@@ -165,31 +165,27 @@ def silent_devices(events: DataFrame, as_of, silence_seconds: int = 86_400) -> D
                     .alias("silent_seconds")))
 
 
-def resume_running_totals(pending_stats: DataFrame, seeds: DataFrame, zone_hours: int = 0,
-                          expiry_ms: int = DAY_MS) -> DataFrame:
-    """Running totals after a restart: stored seeds plus the windows closed since.
-
-    A seed is the total before a key's first pending row, written at the dump
-    instant.  It is dropped when that row is in a reset slot or arrives
-    ``expiry_ms`` or more after the dump; later segments never see it.  One
-    row per (product, device) with a seed or pending rows: the final total
-    and the last write time.
+def resumed_running_counts(stats: DataFrame, seeds: DataFrame, zone_hours: int = 0) -> DataFrame:
+    """Running totals over ``stats`` that continue the stored totals of ``seeds``.
+
+    As :func:`running_counts_legacy`, but the total before the first row of a
+    (product, device) is the seed's, if that row's window ends before the seed
+    expires (never, where ``seed_expires_at`` is null).
     """
     key = ["product_key", "device_id"]
-    seg = legacy_segments(pending_stats, zone_hours, expiry_ms)
-    order = F.struct(*[F.col(c) for c in LEGACY_ORDER])
-    per_key = seg.groupBy(*key).agg(
-        F.max_by(F.struct("total", "_seg", "last_arrival_ms"), order).alias("_last"),
-        F.min_by(F.struct("last_arrival_ms", "_reset"), order).alias("_first"))
-    joined = per_key.join(seeds, key, "full_outer")
-    seed_applies = (F.col("seed_total").isNotNull() & ~F.col("_first._reset")
-                    & (F.col("_first.last_arrival_ms") - F.col("seed_written_ms") < F.lit(expiry_ms)))
-    pending_total = (F.col("_last.total")
-                     + F.when((F.col("_last._seg") == 1) & seed_applies, F.col("seed_total"))
-                        .otherwise(F.lit(0)))
-    return joined.select(
-        *key,
-        F.when(F.col("_last").isNull(), F.col("seed_total")).otherwise(pending_total).alias("total"),
-        F.when(F.col("_last").isNull(), F.col("seed_process_ms"))
-         .otherwise(F.col("_last.last_arrival_ms")).alias("last_write_ms"),
-    )
+    in_order = Window.partitionBy(*key).orderBy(*LEGACY_ORDER)
+    segments = (legacy_segments(stats, zone_hours)
+                .withColumns({"_first_end": F.first("window_end").over(in_order), "_first_reset": F.first("_reset").over(in_order)}))
+    held = (F.col("_seg") == 1) & ~F.col("_first_reset") & (F.col("seed_expires_at").isNull() | (F.col("_first_end") < F.col("seed_expires_at")))
+    seeded = segments.join(seeds.select(*key, "seed_total", "seed_expires_at"), key, "left")
+    total = F.col("total") + F.when(held, F.coalesce("seed_total", F.lit(0))).otherwise(0)
+    return seeded.select("window_start", "window_end", *key, "data_type", "last_arrival_ms", "msg_count", total.alias("total"))
+
+
+def final_running_totals(running: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One row per (product, device) with a seed or a window: the last total and when it was written."""
+    key = ["product_key", "device_id"]
+    last = latest_per_key(running, key, F.struct(*LEGACY_ORDER)).withColumn("_counted", F.lit(True))
+    pick = lambda new, old: F.when(F.col("_counted"), F.col(new)).otherwise(F.col(old))
+    return last.join(seeds, key, "full_outer").select(
+        *key, pick("total", "seed_total").alias("total"), pick("last_arrival_ms", "seed_process_ms").alias("last_write_ms"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.functions.columns import HOUR_MS, epoch_ms, window_start_ms
 from devpulse.operators import catalog, kv, views, windows
-from devpulse.plans.common import events, latest_arrival
-from devpulse.session import checkpoint_root
+from devpulse.plans.common import events, latest_arrival, payloads_between
+from devpulse.session import checkpoint_root, work_dir
 from devpulse.sinks import kv_store
 from devpulse.sources import broker
 from devpulse.sources.payloads import read_payloads
@@ -176,13 +177,64 @@ def store_dump_reconcile(spark: SparkSession, folder: str, group_id: str = "iot-
     return kv.reconcile_dump(dump, store_at(spark, consumed, folder, instant))
 
 
+def _unpublished(spark: SparkSession, folder: str, group_id: str, dumped_ms: int, size_ms: int, **arrival_bounds) -> DataFrame:
+    """Events that no window published before the dump has counted.
+
+    They are pending for the group, or were read but lie in a window that was still open.
+    """
+    still_open = window_start_ms(epoch_ms("arrival_ts"), size_ms) + F.lit(size_ms) > F.lit(dumped_ms)
+    return broker.pending_records(events(spark, folder, **arrival_bounds), read_table(spark, folder, "consumer_offsets"),
+                                  group_id, also=still_open)
+
+
+def _dump_instant(dump: DataFrame) -> int:
+    return latest_arrival(dump, "dumped_at") or 0
+
+
 def restart_running_counts(spark: SparkSession, folder: str, group_id: str = "iot-stat") -> DataFrame:
-    """Running totals resumed from the store dump plus windows closed after the stop."""
-    pending = broker.pending_records(events(spark, folder),
-                                     read_table(spark, folder, "consumer_offsets"), group_id)
-    stats = windows.device_stats(pending, "10 minutes")
-    seeds = kv.running_seeds(read_table(spark, folder, "kv_state"))
-    return views.resume_running_totals(stats, seeds)
+    """Running totals resumed from the store dump, over all windows that were not published before it."""
+    dump = read_table(spark, folder, "kv_state")
+    stats = windows.device_stats(_unpublished(spark, folder, group_id, _dump_instant(dump), TEN_MINUTES_MS), "10 minutes")
+    seeds = kv.running_seeds(dump)
+    return views.final_running_totals(views.resumed_running_counts(stats, seeds), seeds)
+
+
+def store_restart_job(spark: SparkSession, folder: str, as_of=None, group_id: str = "iot-stat", seconds: int = 300,
+                      ttl: int = 600, client_factory=None, root: str | None = None) -> DataFrame:
+    """The key-value store at ``as_of`` (by default an hour after the dump) when publishing goes on from a dump.
+
+    The windows that were not published before the dump write their records
+    over the dumped ones: latest counts, running totals that continue the stored
+    ones, and product liveness.  A written record replaces the key's whole
+    record, which does not come back when the new one expires.
+
+    The records go to ``root``/store, and to a live store where a client for it
+    is given.  Only then are the offsets up to ``as_of`` committed, in
+    ``root``/consumer_offsets: a run that fails before is repeated from the same dump.
+    """
+    dump = read_table(spark, folder, "kv_state")
+    dumped = _dump_instant(dump)
+    now = dumped + HOUR_MS if as_of is None else views.to_epoch_ms(as_of)
+    closed = epoch_ms("window_end") <= F.lit(now)
+    stats = windows.device_stats(_unpublished(spark, folder, group_id, dumped, TEN_MINUTES_MS, before_ms=now), "10 minutes").filter(closed)
+    counts = windows.product_counts(_unpublished(spark, folder, group_id, dumped, seconds * 1000, before_ms=now), seconds).filter(closed)
+    named = catalog.with_product_names(counts, read_table(spark, folder, "product_catalog"))
+
+    latest = views.latest_per_key(stats, ["product_key", "device_id", "data_type"], F.col("window_end"))
+    running = views.latest_per_key(views.resumed_running_counts(stats, kv.running_seeds(dump)),
+                                   ["product_key", "device_id"], F.struct(*views.LEGACY_ORDER))
+    online = views.latest_per_key(named, ["product_key"], F.col("window_end")).withColumnRenamed("window_end", "last_update")
+    written = kv.latest_records(latest, ttl).unionByName(kv.running_records(running)).unionByName(kv.online_records(online, ttl))
+
+    root = root or work_dir(spark, "store-restart")
+    store = kv.restored_store(dump, written).filter("expires_at IS NULL OR " + f"expires_at > timestamp_millis({now})")
+    store.write.mode("overwrite").parquet(f"{root}/store")
+    store = spark.read.schema(store.schema).parquet(f"{root}/store")
+    if client_factory is not None:
+        kv_store.write_to_store(store, client_factory)
+    read = payloads_between(spark, folder, before_ms=now)
+    broker.commit_rows(read, group_id, f"published at {now}").write.mode("overwrite").parquet(f"{root}/consumer_offsets")
+    return store
 
 
 # SQL (DuckDB dialect) stating the typed rows of a store dump.

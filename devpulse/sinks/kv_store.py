@@ -31,7 +31,8 @@ def _push_partition(rows, client_factory: Callable, batch_size: int):
     for r in rows:
         pipe.delete(r["key"])  # a field that the record no longer has must go
         pipe.hset(r["key"], mapping=dict(r["fields"]))
-        pipe.pexpireat(r["key"], r["expires_ms"])
+        if r["expires_ms"] is not None:  # else the key stays for good
+            pipe.pexpireat(r["key"], r["expires_ms"])
         pending += 1
         if pipe is not client and pending >= batch_size:
             pipe.execute()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,16 +25,17 @@ def committed_offsets(offsets: DataFrame, group_id: str) -> DataFrame:
             .agg(F.max("committed_offset").alias("committed_offset")))
 
 
-def pending_records(records: DataFrame, offsets: DataFrame, group_id: str = "iot-stat") -> DataFrame:
+def pending_records(records: DataFrame, offsets: DataFrame, group_id: str = "iot-stat",
+                    also: Column | None = None) -> DataFrame:
     """Records the group still has to process: offset at or above its commit.
 
     Partitions without a commit for the group are read from the start.
+    ``also`` is a condition for further records, processed or not.
     """
     committed = committed_offsets(offsets, group_id)
+    wanted = F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))
     joined = records.join(committed, list(PARTITION_KEY), "left")
-    return (joined.filter(F.col("committed_offset").isNull()
-                          | (F.col("msg_offset") >= F.col("committed_offset")))
-            .drop("committed_offset"))
+    return joined.filter(wanted if also is None else wanted | also).drop("committed_offset")
 
 
 def consumed_records(records: DataFrame, offsets: DataFrame, group_id: str = "iot-stat") -> DataFrame:
@@ -77,14 +78,25 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-def kafka_starting_offsets(offsets: DataFrame, group_id: str) -> str:
+def commit_rows(read: DataFrame, group_id: str, note: str) -> DataFrame:
+    """Rows of ``consumer_offsets`` for a group that has processed all records of ``read``."""
+    return (read.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("committed_offset"))
+            .select(F.lit(group_id).alias("group_id"), *PARTITION_KEY, "committed_offset",
+                    F.current_timestamp().alias("commit_ts"), F.lit(note).alias("metadata")))
+
+
+def kafka_starting_offsets(offsets: DataFrame, group_id: str, partitions: DataFrame | None = None) -> str:
     """The ``startingOffsets`` JSON of the Kafka source for a group's commits.
 
-    Collects one number per partition of the group, which is bounded by the
-    topic layout, not by the data.
+    The source wants every partition of its topics named: those of
+    ``partitions`` (topic, part_no) without a commit get -2, the earliest offset.
+    Collects one number per partition, which is bounded by the topic layout,
+    not by the data.
     """
-    rows = committed_offsets(offsets, group_id).collect()
     spec: dict[str, dict[str, int]] = {}
-    for r in rows:
-        spec.setdefault(r["topic"], {})[str(r["part_no"])] = int(r["committed_offset"])
+    committed = committed_offsets(offsets, group_id)
+    if partitions is not None:
+        committed = partitions.select(*PARTITION_KEY).distinct().join(committed, list(PARTITION_KEY), "full_outer")
+    for r in committed.collect():
+        spec.setdefault(r["topic"], {})[str(r["part_no"])] = -2 if r["committed_offset"] is None else int(r["committed_offset"])
     return json.dumps(spec, sort_keys=True)

@@ -166,11 +166,11 @@ def decode_values(values: pa.Array, wanted: Sequence[str] = WIRE_FIELDS):
         is_str = ok & (branch == 1)
         ok &= is_null | is_str
         length, after_len, lok = _read_varint(data, after_branch, end, is_str)
-        good = is_str & lok & (length >= 0) & (after_len + np.maximum(length, 0) <= end)
+        good = is_str & lok & (length >= 0) & (length <= end - after_len)  # no sum, which a huge length would overflow
         ok &= ~is_str | good
         fstart[f] = after_len
         flen[f] = np.where(good, length, -1)
-        pos = np.where(is_null, after_branch, np.where(good, after_len + np.maximum(length, 0), pos))
+        pos = np.where(is_null, after_branch, np.where(good, after_len + np.where(good, length, 0), pos))
 
     # Invalid UTF-8 in any field makes the record undecodable.  Validate each
     # whole value in one Arrow cast after zeroing every byte that is not

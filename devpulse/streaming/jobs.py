@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from devpulse.operators import ingest
 from devpulse.streaming.sources import HEARTBEAT_TOPIC
 from devpulse.sinks.files import path_exists
+from devpulse.sources import broker
 from devpulse.sources.payloads import BROKER_COLUMNS, RECORD_ID, decode_messages
 from devpulse.sources.wire import WIRE_FIELDS
 from devpulse.streaming.running import running_totals_stream
@@ -55,16 +56,6 @@ def start_running_totals(spark: SparkSession, stats_path: str, out: str, checkpo
                        trigger or {"processingTime": "60 seconds"})
 
 
-def committed_after(batch: DataFrame, group_id: str, batch_id: int) -> DataFrame:
-    """Offsets a consumer group has processed once a batch is written: next offset per partition."""
-    return (batch.filter(F.col("topic") != HEARTBEAT_TOPIC)
-            .groupBy("topic", "part_no")
-            .agg((F.max("msg_offset") + 1).alias("committed_offset"))
-            .select(F.lit(group_id).alias("group_id"), "topic", "part_no", "committed_offset",
-                    F.current_timestamp().alias("commit_ts"),
-                    F.lit(f"batch {batch_id}").alias("metadata")))
-
-
 def not_landed(batch: DataFrame, root: str, part: str) -> DataFrame:
     """Each record of a batch once, without those that a batch before ``part`` has landed.
 
@@ -132,7 +123,7 @@ def start_landing(payloads: DataFrame, root: str, checkpoint: str,
             rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{part}")
             ingest.blank_time_audit(batch.drop("value")).write.mode("overwrite") \
                 .parquet(f"{root}/blank_time_audit/{part}")
-            committed_after(batch, group_id, batch_id).write.mode("overwrite") \
+            broker.commit_rows(batch.filter(F.col("topic") != HEARTBEAT_TOPIC), group_id, f"batch {batch_id}").write.mode("overwrite") \
                 .parquet(f"{root}/consumer_offsets/{part}")
         finally:
             batch.unpersist()

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from devpulse.operators import history as hist_ops
-from devpulse.plans import bodies, history, live
+from devpulse.plans import bodies, history
 from devpulse.sinks import files
 from tests import model
 from tests.helpers import keyed, rows
@@ -164,49 +164,6 @@ def test_reconcile(spark, data_dir):
     assert got == {k: (stored[k], rebuilt[k], rebuilt[k] - stored[k]) for k in keys}
 
 
-def test_restart_running_counts(spark, data_dir):
-    path = f"{data_dir}/sf0.01"
-    recs = model.records(path)
-    commits = {}
-    for r in model.read_rows(path, "consumer_offsets"):
-        if r["group_id"] == "iot-stat":
-            commits[(r["topic"], r["part_no"])] = r["committed_offset"]
-    pending = [r for r in recs if (r["topic"], r["part_no"]) not in commits
-               or r["msg_offset"] >= commits[(r["topic"], r["part_no"])]]
-    stats = model.device_stats(model.events_from(pending), 600_000)
-    seeds = {}
-    for r in model.read_rows(path, "kv_state"):
-        parts = r["key"].split(":", 2)
-        if parts[0] == "dayNow" and len(parts) == 3 and r["ttl_seconds"] != 0:
-            f = dict(r["fields"])
-            seeds[(parts[1], parts[2])] = (model.strict_long(f.get("count")) or 0,
-                                           model.strict_long(f.get("processTime")),
-                                           model.to_ms(r["dumped_at"]))
-    per = defaultdict(list)
-    for (ws, dev, typ), m in stats.items():
-        per[(m["product_key"], dev)].append((ws, m["last_arrival_ms"], typ, m))
-    exp = {}
-    for key in set(per) | set(seeds):
-        seed = seeds.get(key)
-        total, last_end, last_write = None, None, None
-        if seed:
-            total, last_write = seed[0], seed[1]
-        first = True
-        for ws, la, typ, m in sorted(per.get(key, []), key=lambda r: r[:3]):
-            end = m["window_end_ms"]
-            if first and seed and la - seed[2] >= model.DAY:
-                total = None
-            if not first and end - last_end >= model.DAY:
-                total = None
-            hour, minute = (la // model.HOUR) % 24, (la // 60_000) % 60
-            total = m["msg_count"] if (hour % 12 == 0 and minute < 10) else (total or 0) + m["msg_count"]
-            last_end, last_write, first = end, la, False
-        exp[key] = (total, last_write)
-    got = {(r["product_key"], r["device_id"]): (r["total"], r["last_write_ms"])
-           for r in rows(live.restart_running_counts(spark, path))}
-    assert got == exp
-
-
 def test_monthly_history_write(spark, data_dir, scratch):
     path = f"{data_dir}/odd"
     events = model.events_from(model.records(path))

@@ -50,6 +50,21 @@ def test_invalid_utf8_and_multibyte_lengths():
     _check(values)
 
 
+def varint(value: int) -> bytes:
+    out = bytearray()
+    while value > 0x7F:
+        out.append(value & 0x7F | 0x80)
+        value >>= 7
+    return bytes([*out, value])
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 18), st.integers(2**56, 2**70 - 1), st.binary(max_size=20)), min_size=1, max_size=8))
+def test_huge_lengths_spoil_their_own_record_only(lengths):
+    good = encode_message(deviceId="d", body="after the bad one")
+    _check([v for fields, length, tail in lengths for v in (b"\0" * fields + b"\2" + varint(length) + tail, good)])
+
+
 def test_matches_per_record_decoder_on_stored_payloads(data_dir):
     for folder in ("sf0.01", "odd"):
         values = pq.read_table(f"{data_dir}/{folder}/payloads.parquet").column("value").to_pylist()
