@@ -197,3 +197,26 @@ def alarms(records: DataFrame, zone_hours: int = 8) -> DataFrame:
                            local_date_of_ts("arrival_ts", zone_hours).alias("local_date"))
             .agg(F.count(F.lit(1)).alias("alarms"), F.min("arrival_ts").alias("first_at"),
                  F.max("arrival_ts").alias("last_at")))
+
+
+def cohorts(events: DataFrame, zone_hours: int = 8) -> DataFrame:
+    """Per day of first contact and day of activity: active devices, devices of the cohort, and messages.
+
+    Events are reduced to a row for each device and day first, so a busy device
+    weighs no more than another.
+    """
+    days = (events.groupBy("device_id", local_date_of_ts("arrival_ts", zone_hours).alias("active_date"))
+            .agg(F.count(F.lit(1)).alias("msg_count")))
+    dated = days.withColumn("first_date", F.min("active_date").over(Window.partitionBy("device_id")))
+    per_day = dated.groupBy("first_date", "active_date").agg(F.count(F.lit(1)).alias("devices"), F.sum("msg_count").alias("msg_count"))
+    whole = F.max(F.when(F.col("active_date") == F.col("first_date"), F.col("devices"))).over(Window.partitionBy("first_date"))
+    return per_day.select("first_date", "active_date", "devices", whole.alias("cohort_devices"), "msg_count")
+
+
+def sim_traffic(messages: DataFrame, zone_hours: int = 8) -> DataFrame:
+    """Messages, bytes and distinct devices per SIM card and local calendar month; no SIM, no row."""
+    month = F.trunc(local_date_of_ts("arrival_ts", zone_hours), "month")
+    per_device = (messages.filter(F.col("simNum") != "").groupBy(F.col("simNum").alias("sim_num"), month.alias("month"), "deviceId")
+                  .agg(F.count(F.lit(1)).alias("messages"), F.sum("payload_bytes").alias("traffic_bytes")))
+    return per_device.groupBy("sim_num", "month").agg(
+        F.sum("messages").alias("messages"), F.sum("traffic_bytes").alias("traffic_bytes"), F.count("deviceId").alias("devices"))

@@ -21,6 +21,7 @@ from devpulse.functions.columns import local_date_of_ms, time_of_day_text
 
 HISTORY_COLUMNS = ("devid", "productkey", "date", "count", "msgtype", "update")
 HISTORY_KEY = ("devid", "msgtype", "date")
+HISTORY_ROW_KEY = (*HISTORY_KEY, "update")  # one half-day each
 
 # Months the history table accepts by default: [2019-11-01, 2020-07-01).
 DEFAULT_FIRST_DAY = dt.date(2019, 11, 1)

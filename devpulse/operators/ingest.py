@@ -66,6 +66,18 @@ def to_events(decoded: DataFrame) -> DataFrame:
     )
 
 
+def with_believable_time(decoded: DataFrame) -> DataFrame:
+    """Events of records whose device time validation refused, which must have all other fields.
+
+    White space around an integer is ignored; without an integer, the arrival
+    time counts.
+    """
+    time = parse_strict_long(F.regexp_replace("dateTime", r"\A[\x00-\x20]+|[\x00-\x20]+\z", ""))
+    return decoded.withColumns({
+        "device_id": F.col("deviceId"), "product_key": F.col("productKey"), "data_type": F.col("dataType"),
+        "event_ms": F.coalesce(time, epoch_ms("arrival_ts")), "blank_time": F.lit(False)})
+
+
 def rejects(decoded: DataFrame) -> DataFrame:
     """Records that fail validation, with the first failed rule."""
     return (with_reject_reason(decoded)

@@ -127,3 +127,55 @@ def sliding_device_rates(events: DataFrame, size="1 hour", slide="10 minutes") -
         ts_from_ms(F.col("_start") + F.lit(size_ms)).alias("window_end"),
         "device_id", "msg_count", "traffic_bytes",
     )
+
+
+# Sizes of the maintained statistics in minutes, with the offset of their window edges from the epoch.
+WINDOW_SIZES = {10: 0, 480: 0, 720: 240, 1440: 960}
+
+PARTIAL_SCHEMA = ("start_ms bigint, device_id string, data_type string, "
+                  "first_product struct<arrival_ts:timestamp,topic:string,part_no:int,msg_offset:bigint,product_key:string>, "
+                  "first_event struct<arrival_ts:timestamp,topic:string,part_no:int,msg_offset:bigint,event_ms:bigint>, "
+                  "last_arrival_ms bigint, msg_count bigint, traffic_bytes bigint")
+
+
+def partial_stats(events: DataFrame) -> DataFrame:
+    """Ten-minute statistics that can be added up, whatever order the events come in.
+
+    The first product and the first device time keep the broker position of
+    their event, so the first ones of several parts, or of a longer window, are
+    the least.
+    """
+    first = lambda value, present: F.min(F.when(present, F.struct(*BROKER_ORDER, value)))
+    return (events.groupBy(window_start_ms(epoch_ms("arrival_ts"), 600_000).alias("start_ms"), "device_id", "data_type").agg(
+        first("product_key", F.col("product_key") != "").alias("first_product"),
+        first("event_ms", F.col("event_ms") != 0).alias("first_event"),
+        F.max(epoch_ms("arrival_ts")).alias("last_arrival_ms"),
+        F.count(F.lit(1)).alias("msg_count"),
+        F.sum("payload_bytes").cast("bigint").alias("traffic_bytes")))
+
+
+def _sized(partials: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each partial once for every size, with the start of its window of that size."""
+    sizes = F.array(*[F.struct(F.lit(size).alias("minutes"), F.lit(offset).alias("offset")) for size, offset in sizes.items()])
+    start = F.col("start_ms") - F.pmod(F.col("start_ms") - F.col("_size.offset") * F.lit(60_000), F.col("_size.minutes") * F.lit(60_000))
+    return (partials.withColumn("_size", F.explode(sizes)).withColumn("_start", start)
+            .withColumn("size_minutes", F.col("_size.minutes")).drop("_size"))
+
+
+def rolled_up(partials: DataFrame, sizes: dict[int, int] = WINDOW_SIZES, touched: DataFrame | None = None) -> DataFrame:
+    """The device statistics of all ``sizes`` from ten-minute partials, in one pass.
+
+    With ``touched``, other partials, only the windows that hold one of them.
+    """
+    key = ["size_minutes", "_start", "device_id", "data_type"]
+    sized = _sized(partials, sizes)
+    if touched is not None:
+        sized = sized.join(_sized(touched, sizes).select(*key).distinct(), key, "left_semi")
+    merged = sized.groupBy(*key).agg(*[f(c).alias(c) for c, f in (
+        ("first_product", F.min), ("first_event", F.min), ("last_arrival_ms", F.max), ("msg_count", F.sum), ("traffic_bytes", F.sum))])
+    return merged.select(
+        "size_minutes", ts_from_ms("_start").alias("window_start"),
+        ts_from_ms(F.col("_start") + F.col("size_minutes") * F.lit(60_000)).alias("window_end"), "device_id", "data_type",
+        F.coalesce("first_product.product_key", F.lit("")).alias("product_key"),
+        F.coalesce("first_event.event_ms", F.lit(0).cast("bigint")).alias("first_event_ms"),
+        "last_arrival_ms", "msg_count", "traffic_bytes")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.operators import activity, catalog, graph, insights, rollups, sketches
+from devpulse.operators import activity, assignments, catalog, graph, insights, rollups, sketches
 from devpulse.plans.common import decoded, events
+from devpulse.session import work_dir
+from devpulse.sinks import files
+from devpulse.sources import broker
 from devpulse.sources.payloads import read_payloads
 from devpulse.sources.tables import read_table
 
@@ -36,6 +39,32 @@ def product_switch_devices(spark: SparkSession, folder: str) -> DataFrame:
     return activity.product_switches(events(spark, folder))
 
 
+def device_assignment_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Which product and SIM card each device had, and from when to when, as a dimension table.
+
+    Each run writes the table under ``root`` anew as a whole, with periods closed
+    that were still open; readers see the last complete one.
+    """
+    records = decoded(spark, folder, ("deviceId", "productKey", "simNum")).filter(F.col("decoded") & (F.col("deviceId") != ""))
+    periods = assignments.assignment_periods(records.withColumnsRenamed({"deviceId": "device_id", "productKey": "product_key", "simNum": "sim_num"}))
+    return spark.read.schema(periods.schema).parquet(files.write_version(periods, root or work_dir(spark, "device-assignments")))
+
+
+def device_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the devices first heard on a day still send on later days."""
+    return activity.cohorts(events(spark, folder))
+
+
+def sim_monthly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and bytes sent over each SIM card per calendar month at UTC+8, rejected messages included."""
+    return activity.sim_traffic(decoded(spark, folder, ("deviceId", "simNum")).filter("decoded"))
+
+
+def window_close_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten-minute windows each consumer group has read completely, and how many partitions hold up the others."""
+    return broker.window_progress(events(spark, folder), read_table(spark, folder, "consumer_offsets"))
+
+
 def device_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each message type in each device's events."""
     return activity.type_mix(events(spark, folder))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.operators import history
-from devpulse.plans.common import latest_arrival
+from devpulse.operators import history, windows
+from devpulse.plans.common import archived_events
 from devpulse.plans.statistics import window_stats
 from devpulse.session import checkpoint_root, work_dir
 from devpulse.sinks import files, jdbc
@@ -99,19 +99,38 @@ def history_upsert_job(spark: SparkSession, folder: str, table_root: str | None
     return spark.read.parquet(files.write_version(history.upsert(stored, history_rows(spark, folder)), root))
 
 
+def history_backfill_job(spark: SparkSession, folder: str, start=history.DEFAULT_FIRST_DAY, end=history.DEFAULT_END_DAY,
+                         root: str | None = None) -> DataFrame:
+    """History rows counted from the message archive for device days that stored history lacks altogether.
+
+    A (devid, msgtype, date) with any stored row, even of one half-day, is left as
+    it is.  The rows are appended in one piece to ``root``/history, which extends
+    ``stat_history``: a later run with the same root finds their days stored.
+    Rows outside the accepted dates go to ``root``/rejects.
+    """
+    root = root or work_dir(spark, "history-backfill")
+    stats = windows.device_stats(archived_events(spark, folder), "12 hours", "4 hours", order=("arrival_ts", "seq"))
+    accepted, rejected = history.split_routed(history.route_months(history.history_rows(stats), start, end))
+    rejected.select(*history.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{root}/rejects")
+    rows = accepted.select(*history.HISTORY_COLUMNS)
+    key = list(history.HISTORY_KEY)
+    stored = read_table(spark, folder, "stat_history").select(*key).unionByName(files.read_appended(spark, f"{root}/history", rows.schema).select(*key))
+    missing = rows.join(stored, key, "left_anti").select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(files.write_version(missing, f"{root}/history"))
+
+
 def history_db_append(spark: SparkSession, folder: str, url: str | None = None, table: str = "stat_history",
-                      properties: dict | None = None, run: str | None = None) -> DataFrame:
+                      properties: dict | None = None) -> DataFrame:
     """The history table after appending this run's accepted rows to the stored rows.
 
-    With a JDBC ``url`` the rows are appended to ``table`` there, once for each
-    ``run``, which names the input (by default its folder and last arrival),
-    and the table is returned as it then stands.  Without one, the stored rows
-    are those of ``stat_history``.
+    With a JDBC ``url`` the rows are appended to ``table`` there, each half-day
+    once however often the job runs, and the table is returned as it then
+    stands.  A half-day that has grown since gets a further row with the
+    increase.  Without a url, the stored rows are those of ``stat_history``.
     """
     rows = accepted_history(spark, folder).drop("month")
     if url:
-        run = run or f"{folder} {latest_arrival(read_table(spark, folder, 'payloads'))}"
-        jdbc.append_batch(rows, run, 0, url, table, properties)
+        jdbc.append_growth(rows, history.HISTORY_ROW_KEY, "count", url, table, properties)
         return spark.read.jdbc(url, table, properties=properties or {})
     stored = read_table(spark, folder, "stat_history").select(
         "devid", "productkey", "date", F.col("count").cast("bigint").alias("count"),

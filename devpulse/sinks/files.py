@@ -87,6 +87,13 @@ def write_version(df: DataFrame, root: str) -> str:
     return path
 
 
+def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows of the complete versions at ``root``, each of which was appended to the ones before."""
+    folders = [f"{root.rstrip('/')}/{d}" for d in _list_dirs(spark, root) if d.startswith("version=")]
+    whole = [f for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+    return spark.read.schema(schema).parquet(*whole) if whole else spark.createDataFrame([], schema)
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version of the table at ``root``."""
     versions = sorted((d for d in _list_dirs(spark, root) if d.startswith("version=")),

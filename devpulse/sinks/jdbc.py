@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def query_id(spark: SparkSession, checkpoint: str) -> str:
@@ -71,13 +73,13 @@ def _committed(conn, ledger: str, run: str, batch_id: int) -> bool:
 
 
 def append_batch(batch: DataFrame, run: str, batch_id: int, url: str, table: str,
-                 properties: dict | None = None, batchsize: int = 1000) -> bool:
+                 properties: dict | None = None, batchsize: int = 1000, also: str | None = None) -> bool:
     """Append one batch of a run once.  Returns False when it was already committed.
 
     ``run`` names the input, for instance by :func:`query_id`.  A missing table
     is created; an existing one needs the batch's columns, in any case.  Any
     database error fails the call, so a streaming query stops and replays the
-    batch on restart.
+    batch on restart.  ``also`` names a second table that takes the same rows.
     """
     properties = dict(properties or {})
     ledger, staging = f"{table}_appends", f"{table}_{uuid.uuid4().hex[:12]}"
@@ -88,14 +90,17 @@ def append_batch(batch: DataFrame, run: str, batch_id: int, url: str, table: str
                            "PRIMARY KEY (run_id, batch_id))")
         if _committed(conn, ledger, run, batch_id):
             return False
-        if not _exists(conn, table):
-            batch.limit(0).write.mode("append").jdbc(url, table, properties=properties)
+        targets = [t for t in (table, also) if t]
+        for name in targets:
+            if not _exists(conn, name):
+                batch.limit(0).write.mode("append").jdbc(url, name, properties=properties)
         try:
             batch.write.option("batchsize", batchsize).jdbc(url, staging, properties=properties)
-            target, source = _columns(conn, table), _columns(conn, staging)
+            source, columns = _columns(conn, staging), {t: _columns(conn, t) for t in targets}
             conn.setAutoCommit(False)
-            _execute(conn, f"INSERT INTO {table} ({', '.join(target[c] for c in source)}) "
-                           f"SELECT {', '.join(source.values())} FROM {staging}")
+            for name, target in columns.items():
+                _execute(conn, f"INSERT INTO {name} ({', '.join(target[c] for c in source)}) "
+                               f"SELECT {', '.join(source.values())} FROM {staging}")
             _execute(conn, f"INSERT INTO {ledger} (run_id, batch_id) VALUES (?, ?)", run, batch_id)
             conn.commit()
         finally:
@@ -107,3 +112,24 @@ def append_batch(batch: DataFrame, run: str, batch_id: int, url: str, table: str
         return True
     finally:
         conn.close()
+
+
+def append_growth(rows: DataFrame, key: Sequence[str], count: str, url: str, table: str, properties: dict | None = None) -> None:
+    """Append what ``rows`` has beyond the calls before: new rows, and what a row's ``count`` has grown by.
+
+    Stored rows are never changed, so a row whose count has grown gets a further
+    one with the increase, and sums over the table are right.  What was appended
+    is also kept in ``{table}_counted``, in the same transaction; other rows of the table,
+    equal or not, have no part in it.
+    """
+    spark, counted, properties = rows.sparkSession, f"{table}_counted", dict(properties or {})
+    conn = _connection(spark, url, properties)
+    known = _exists(conn, counted)
+    conn.close()
+    if known:
+        before = spark.read.jdbc(url, counted, properties=properties)
+        before = before.toDF(*[c.lower() for c in before.columns]).groupBy(*key).agg(F.sum(count).alias("_before"))
+        grown = rows.join(before, list(key), "left")
+        rows = (grown.filter(F.col("_before").isNull() | (F.col(count) > F.col("_before")))
+                .withColumn(count, (F.col(count) - F.coalesce("_before", F.lit(0))).cast(rows.schema[count].dataType)).select(*rows.columns))
+    append_batch(rows, uuid.uuid4().hex, 0, url, table, properties, also=counted)

@@ -56,13 +56,18 @@ def write_to_log(records: DataFrame, path: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}"))
 
 
+def last_writes(log: DataFrame) -> DataFrame:
+    """The last record of each key in a log: of the latest instant, and as the latest batch wrote it."""
+    order = F.struct("written_at", "batch_id")
+    return latest_per_key(log.select("key", "fields", "expires_at", "written_at", "batch_id"), ["key"], order).select("key", "fields", "expires_at")
+
+
 def store_view(log: DataFrame, as_of) -> DataFrame:
     """What the store holds at ``as_of``: per key the last write, if not expired.
 
-    The log must carry ``written_at`` (the write instant).
+    ``log`` is one of :func:`write_to_log`, whose records carry ``written_at``
+    (the write instant).
     """
     now = to_epoch_ms(as_of)
     written = log.filter(epoch_ms("written_at") <= F.lit(now))
-    last = latest_per_key(written.select("key", "fields", "expires_at", "written_at"),
-                          ["key"], F.struct("written_at", "expires_at"))
-    return last.filter(epoch_ms("expires_at") > F.lit(now)).select("key", "fields", "expires_at")
+    return last_writes(written).filter(epoch_ms("expires_at") > F.lit(now))

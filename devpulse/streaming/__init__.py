@@ -1,10 +1,5 @@
-"""Structured Streaming versions of the jobs.
+"""The telemetry application as a stream: landing, window tables and publishing.
 
-Windows follow the broker's arrival time.  A watermark on ``arrival_ts``
-closes windows; repeated broker records are dropped by a stateful
-de-duplication bounded by the same watermark.  Because a watermark moves
-only when data arrives, a heartbeat stream (a clock in live runs, an
-end-of-input marker in replays) is unioned into the payloads so that the
-last windows close when the input goes idle.  Heartbeat rows carry no value
-and are rejected by validation, so they never count.
+Each stage keeps its state in tables and takes later data on the same root, in
+any batches and over any number of stops and restarts.
 """

@@ -1,22 +1,24 @@
 """The telemetry application: one broker source, three branches.
 
-Stage 1 lands the payloads once (events, quarantine, audit, clock ticks).
-Stage 2 runs the branches over the landed events:
-
-* recent activity – ten-minute statistics; each closed window publishes a
-  '10min' record, and a stateful stream keeps the running totals and
-  publishes 'dayNow' records;
-* device history  – half-day statistics dated at UTC+8, routed to months and
-  appended to the month-partitioned history table (and to a JDBC table when
-  one is configured), rejected months kept aside;
-* product liveness – product window counts with catalog names, published as
-  'Online' records.
-
-Key-value records go to a store client when one is given, else to a record
-log from which :func:`devpulse.sinks.kv_store.store_view` rebuilds the store.
-Every query has its own checkpoint, and every writer is idempotent per
-micro-batch.  ``run_replay`` runs the stages one after another to the end of
-the available input; ``start_live`` starts them all continuously.
+1. Landing puts each broker record into the event or the quarantine table.
+2. The window tables follow the landed events.
+3. Publishing sends every window that has closed to its sinks:
+
+   * recent activity – the '10min' record of each ten-minute window and the
+     'dayNow' record of the running totals over them;
+   * device history – half-day statistics dated at UTC+8, appended to the table
+     of their month (and to a JDBC table when one is configured), rejected
+     months kept aside;
+   * product liveness – product window counts with catalog names, as 'Online'
+     records.
+
+A window closes when every broker partition has passed it, or when the input is
+idle.  Records that come in later still count: the windows they fall in are
+published again, and the running totals after them.  One root thus takes data
+day after day, with the same result as a single run over all of it.
+
+Key-value records go to a store client when one is given, and to a record log
+from which :func:`devpulse.sinks.kv_store.store_view` rebuilds the store.
 """
 
 from __future__ import annotations
@@ -25,39 +27,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from devpulse.functions.columns import DAY_MS, epoch_ms
 from devpulse.operators import catalog as catalog_ops
-from devpulse.operators import history, kv
+from devpulse.operators import history, kv, views
 from devpulse.sinks import files, jdbc, kv_store
-from devpulse.sources.payloads import RECORD_ID
-from devpulse.streaming.jobs import start_landing, start_table
-from devpulse.streaming.running import running_totals_stream
-from devpulse.streaming.sources import END_OF_INPUT, HEARTBEAT_TOPIC
-from devpulse.streaming.stats import device_stats_stream, product_counts_stream
-
-EVENT_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("part_no", T.IntegerType()),
-    T.StructField("msg_offset", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
-    T.StructField("device_id", T.StringType()), T.StructField("product_key", T.StringType()),
-    T.StructField("data_type", T.StringType()), T.StructField("event_ms", T.LongType()),
-    T.StructField("payload_bytes", T.LongType()), T.StructField("blank_time", T.BooleanType()),
-])
-
-STATS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("device_id", T.StringType()), T.StructField("data_type", T.StringType()),
-    T.StructField("product_key", T.StringType()), T.StructField("first_event_ms", T.LongType()),
-    T.StructField("last_arrival_ms", T.LongType()), T.StructField("msg_count", T.LongType()),
-    T.StructField("traffic_bytes", T.LongType()),
-])
+from devpulse.streaming import tables
+from devpulse.streaming.landing import batch_folder, start_landing
+
+RUNNING_SCHEMA = ("window_start timestamp, window_end timestamp, product_key string, device_id string, data_type string, "
+                  "last_arrival_ms bigint, msg_count bigint, total bigint, revision bigint")
+RUNNING_KEY = ("window_start", "device_id", "data_type")
 
 
 @dataclass
 class AppConfig:
     root: str
-    delay: str = "5 minutes"
     product_seconds: int = 300
     online_ttl: int = 600
     latest_ttl: int = 600
@@ -73,133 +59,115 @@ class AppConfig:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _batch_dir(base: str, batch_id: int) -> str:
-    return f"{base}/batch-{batch_id:012d}"
+def running_counts(spark: SparkSession, cfg: AppConfig) -> DataFrame:
+    """The newest running total of each published ten-minute window, with its ``revision``."""
+    files.make_folder(spark, cfg.path("running"))
+    stored = spark.read.schema(RUNNING_SCHEMA).option("recursiveFileLookup", "true").parquet(cfg.path("running"))
+    return tables.newest(stored, RUNNING_KEY)
 
 
-def landed_events(spark: SparkSession, cfg: AppConfig) -> DataFrame:
-    """Landed events plus clock ticks as one stream, under a watermark.
+def _totals(spark: SparkSession, cfg: AppConfig, closed: DataFrame, changed: DataFrame, number: int) -> DataFrame:
+    """Running totals of the changed windows' devices, from each device's first changed window on.
 
-    The de-duplication after the watermark keeps the tick filter above it.
+    They continue the totals stored before that window.
     """
-    events = spark.readStream.schema(EVENT_SCHEMA).parquet(cfg.path("landed/events/*"))
-    ticks = spark.readStream.schema(EVENT_SCHEMA).parquet(cfg.path("landed/clock/*"))
-    return (events.unionByName(ticks)
-            .withWatermark("arrival_ts", cfg.delay)
-            .dropDuplicates([*RECORD_ID, "arrival_ts"])
-            .filter(F.col("topic") != HEARTBEAT_TOPIC))
+    since = changed.groupBy("device_id").agg(F.min("window_start").alias("_since"))
+    again = closed.join(since, "device_id").filter(F.col("window_start") >= F.col("_since"))
+    earlier = running_counts(spark, cfg).filter(F.col("revision") < number).join(since, "device_id").filter(F.col("window_start") < F.col("_since"))
+    seeds = views.latest_per_key(earlier, ["product_key", "device_id"], F.struct(*views.LEGACY_ORDER)).select(
+        "product_key", "device_id", F.col("total").alias("seed_total"),
+        F.timestamp_millis(epoch_ms("window_end") + DAY_MS).alias("seed_expires_at"))
+    return views.resumed_running_counts(again, seeds)
+
+
+def _send(log_records: DataFrame, cfg: AppConfig, number: int, family: str) -> None:
+    """Keep records with their write instant in the log, and write the last one of each key to the store."""
+    path = f"kv_log/{family}"
+    kv_store.write_to_log(log_records, cfg.path(path), number)
+    if cfg.kv_client_factory is not None:
+        log = log_records.sparkSession.read.parquet(cfg.path(f"{path}/*"))
+        touched = log.join(log_records.select("key").distinct(), "key", "left_semi")
+        kv_store.write_to_store(kv_store.last_writes(touched), cfg.kv_client_factory)
 
 
-def _publish(log_records: DataFrame, cfg: AppConfig, batch_id: int, family: str) -> None:
-    """Write one micro-batch of records, in write order, to the store and the log."""
-    if cfg.kv_client_factory is not None:
-        latest = kv.latest_per_key(log_records, ["key"], F.struct("written_at", "expires_at"))
-        kv_store.write_to_store(latest.select("key", "fields", "expires_at"), cfg.kv_client_factory)
-    kv_store.write_to_log(log_records, cfg.path(f"kv_log/{family}"), batch_id)
-
-
-def _latest_writer(cfg: AppConfig):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _publish(kv.latest_records(batch, cfg.latest_ttl, as_log=True), cfg, batch_id, "latest")
-    return write
-
-
-def _running_writer(cfg: AppConfig):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(_batch_dir(cfg.path("running"), batch_id))
-            _publish(kv.running_records(batch, cfg.running_expiry, as_log=True), cfg, batch_id, "running")
-        finally:
-            batch.unpersist()
-    return write
-
-
-def _history_writer(cfg: AppConfig):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        routed = history.route_months(history.history_rows(batch), cfg.history_start, cfg.history_end)
-        routed = routed.persist()
-        try:
-            accepted, rejected = history.split_routed(routed)
-            rejected.write.mode("overwrite").parquet(_batch_dir(cfg.path("history_rejects"), batch_id))
-            rows = accepted.select(*history.HISTORY_COLUMNS, "month")
-            files.append_new(rows, cfg.path("history"), ["devid", "msgtype", "date", "update"], "month")
-            if cfg.jdbc_url:
-                run = jdbc.query_id(batch.sparkSession, cfg.path("checkpoints/history"))
-                jdbc.append_batch(rows.drop("month"), run, batch_id, cfg.jdbc_url, cfg.jdbc_table,
-                                  cfg.jdbc_properties)
-        finally:
-            routed.unpersist()
-    return write
-
-
-def _liveness_writer(cfg: AppConfig, catalog: DataFrame):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        named = catalog_ops.with_product_names(batch, catalog)
-        online = named.select("product_key", "product_name", "event_count",
-                              F.col("window_end").alias("last_update"))
-        _publish(kv.online_records(online, cfg.online_ttl, as_log=True), cfg, batch_id, "online")
-    return write
-
-
-def _start_batches(df: DataFrame, writer, checkpoint: str, trigger: dict, mode: str = "append"):
-    return (df.writeStream.outputMode(mode).foreachBatch(writer)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-
-
-def start_branches(spark: SparkSession, cfg: AppConfig, catalog: DataFrame,
-                   trigger: dict) -> dict[str, StreamingQuery]:
-    ev = landed_events(spark, cfg)
-    stats10 = device_stats_stream(ev, "10 minutes")
-    half_day = device_stats_stream(landed_events(spark, cfg), "12 hours", "4 hours")
-    products = product_counts_stream(landed_events(spark, cfg), cfg.product_seconds)
-    ck = cfg.path("checkpoints")
-    return {
-        "ten_minute_stats": start_table(stats10, cfg.path("stats10"), f"{ck}/stats10", trigger),
-        "device_history": _start_batches(half_day, _history_writer(cfg), f"{ck}/history", trigger),
-        "product_liveness": _start_batches(products, _liveness_writer(cfg, catalog), f"{ck}/liveness", trigger),
-    }
+def _append_history(half_days: DataFrame, cfg: AppConfig, number: int) -> None:
+    routed = history.route_months(history.history_rows(half_days), cfg.history_start, cfg.history_end)
+    accepted, rejected = history.split_routed(routed)
+    rejected.write.mode("overwrite").parquet(batch_folder(cfg.path("history_rejects"), number))
+    rows = accepted.select(*history.HISTORY_COLUMNS, "month")
+    files.append_new(rows, cfg.path("history"), ["devid", "msgtype", "date", "update"], "month")
+    if cfg.jdbc_url:
+        jdbc.append_growth(rows.drop("month"), history.HISTORY_ROW_KEY, "count", cfg.jdbc_url, cfg.jdbc_table, cfg.jdbc_properties)
 
 
-def start_recent_activity(spark: SparkSession, cfg: AppConfig, trigger: dict) -> dict[str, StreamingQuery]:
-    """Publish the closed ten-minute windows and the running totals over them.
+def slowest_partition(spark: SparkSession, cfg: AppConfig) -> int:
+    """The instant, in epoch milliseconds, up to which every broker partition seen so far was read."""
+    reached = tables.progress(spark, cfg.root).groupBy("topic", "part_no").agg(F.max("reached").alias("reached"))
+    return reached.agg(F.min(epoch_ms("reached"))).first()[0] or 0
 
-    Both read the table's commit log, which names each window's file once even
-    when the batch that wrote it is replayed.
-    """
-    files.make_folder(spark, cfg.path("stats10"))
 
-    def closed() -> DataFrame:
-        return spark.readStream.schema(STATS_SCHEMA).parquet(cfg.path("stats10"))
+def publish(spark: SparkSession, cfg: AppConfig, catalog: DataFrame, until_ms: int | None = None) -> int:
+    """Publish what has closed by ``until_ms`` (without it, every window) and was not published as it now is.
 
-    ck = cfg.path("checkpoints")
-    return {
-        "latest_activity": _start_batches(closed(), _latest_writer(cfg), f"{ck}/latest", trigger),
-        "running_totals": _start_batches(running_totals_stream(closed()), _running_writer(cfg), f"{ck}/running", trigger),
-    }
+    Returns the number of this publication.  It is noted after all writes, so one
+    that was cut short is done again from the same state.
+    """
+    last = files.read_latest(spark, cfg.path("published"))
+    number, before, revision = last.first() if last is not None else (-1, 0, -1)
+    newest, reached = tables.progress(spark, cfg.root).agg(F.max("revision"), F.max(epoch_ms("reached"))).first()
+    if newest is None or (until_ms is None and newest == revision):
+        return number
+    number, end = number + 1, epoch_ms("window_end")
+    bound = max(before, (reached or 0) if until_ms is None else until_ms)
+    closed = lambda table: table.filter((F.col("revision") <= newest) & (F.lit(until_ms is None) | (end <= bound)))
+    new = lambda table: table.filter((F.col("revision") > revision) | (end > before))
+
+    stats = closed(tables.statistics(spark, cfg.root))
+    ten_minutes = stats.filter("size_minutes = 10")
+    changed = new(ten_minutes)
+    _send(kv.latest_records(changed, cfg.latest_ttl, as_log=True), cfg, number, "latest")
+    running = batch_folder(cfg.path("running"), number)
+    _totals(spark, cfg, ten_minutes, changed, number).withColumn("revision", F.lit(number).cast("long")).write.mode("overwrite").parquet(running)
+    totals = spark.read.schema(RUNNING_SCHEMA).parquet(running)
+    totals = views.latest_per_key(totals, ["product_key", "device_id", "window_end"], F.struct("last_arrival_ms", "data_type"))
+    _send(kv.running_records(totals, cfg.running_expiry, as_log=True), cfg, number, "running")
+    _append_history(new(stats.filter("size_minutes = 720")), cfg, number)
+    products = catalog_ops.with_product_names(new(closed(tables.product_counts(spark, cfg.root))), catalog)
+    _send(kv.online_records(products.withColumnRenamed("window_end", "last_update"), cfg.online_ttl, as_log=True), cfg, number, "online")
+    files.write_version(spark.createDataFrame([(number, bound, newest)], "number long, until_ms long, revision long"), cfg.path("published"))
+    return number
 
 
 def run_replay(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg: AppConfig) -> None:
-    """Process all available input through every stage, one stage after another."""
+    """Process all input that has come since the last run, then publish every window: the input is idle."""
     once = {"availableNow": True}
     start_landing(payloads, cfg.path("landed"), cfg.path("checkpoints/landing"), trigger=once).awaitTermination()
-    end = spark.createDataFrame([(HEARTBEAT_TOPIC, -1, 0, END_OF_INPUT)], "topic string, part_no int, msg_offset long, arrival_ts timestamp")
-    end.write.mode("overwrite").parquet(cfg.path("landed/clock/end"))  # closes every window
-    for q in start_branches(spark, cfg, catalog, once).values():
-        q.awaitTermination()
-    for q in start_recent_activity(spark, cfg, once).values():
-        q.awaitTermination()
+    tables.start_tables(spark, cfg.path("landed"), cfg.root, cfg.path("checkpoints/tables"), once, cfg.product_seconds).awaitTermination()
+    publish(spark, cfg, catalog)
+
 
+def start_live(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg: AppConfig, every: str = "60 seconds") -> dict[str, StreamingQuery]:
+    """Start all stages continuously, publishing ``every`` so often.
+
+    While records come in, windows close as the slowest partition passes them;
+    after a turn without new records the clock closes them.
+    """
+    seen = {"revision": None}
 
-def start_live(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg: AppConfig,
-               every: str = "60 seconds") -> dict[str, StreamingQuery]:
-    """Start every stage continuously, checkpointing every ``every``."""
+    def publish_closed(tick: DataFrame, _: int) -> None:
+        revision = tables.progress(spark, cfg.root).agg(F.max("revision")).first()[0]
+        now = tick.agg(F.max(epoch_ms("timestamp"))).first()[0] or 0
+        publish(spark, cfg, catalog, now if revision == seen["revision"] else slowest_partition(spark, cfg))
+        seen["revision"] = revision
+
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     trigger = {"processingTime": every}
-    queries = {"landing": start_landing(payloads, cfg.path("landed"), cfg.path("checkpoints/landing"),
-                                        trigger={"processingTime": "10 seconds"})}
-    queries.update(start_branches(spark, cfg, catalog, trigger))
-    queries.update(start_recent_activity(spark, cfg, trigger))
-    return queries
+    return {
+        "landing": start_landing(payloads, cfg.path("landed"), cfg.path("checkpoints/landing"), trigger=trigger),
+        "tables": tables.start_tables(spark, cfg.path("landed"), cfg.root, cfg.path("checkpoints/tables"), trigger, cfg.product_seconds),
+        "publishing": clock.writeStream.foreachBatch(publish_closed).option("checkpointLocation", cfg.path("checkpoints/publishing"))
+        .trigger(**trigger).start(),
+    }
 
 
 def record_log(spark: SparkSession, cfg: AppConfig) -> DataFrame:

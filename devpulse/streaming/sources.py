@@ -1,15 +1,13 @@
-"""Streaming payload sources and heartbeats."""
+"""Streaming payload sources."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devpulse.sinks.files import is_folder
+from devpulse.sources.broker import pending_records
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -20,11 +18,6 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-HEARTBEAT_TOPIC = "__heartbeat__"
-
-# A heartbeat this far ahead closes every window of a finite replay.
-END_OF_INPUT = dt.datetime(3000, 1, 1)
-
 
 def file_payload_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,40 +55,12 @@ def kafka_payload_stream(spark: SparkSession, bootstrap: str, topics: str,
                       F.col("timestamp").alias("arrival_ts"), F.col("key").alias("msg_key"), "value")
 
 
-def clock_heartbeat(spark: SparkSession, every_seconds: int = 60) -> DataFrame:
-    """Heartbeat rows stamped with the wall clock, for live runs."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return (rate.filter(F.col("value") % every_seconds == 0)
-            .select(F.lit(HEARTBEAT_TOPIC).alias("topic"), F.lit(-1).alias("part_no"),
-                    F.col("value").alias("msg_offset"), F.col("timestamp").alias("arrival_ts"),
-                    F.lit(None).cast("binary").alias("msg_key"), F.lit(None).cast("binary").alias("value")))
-
-
-def heartbeat_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Heartbeat rows dropped as files into ``folder`` (see :func:`write_heartbeat`)."""
-    return file_payload_stream(spark, folder, "*.parquet")
-
-
-def write_heartbeat(spark: SparkSession, folder: str, at: dt.datetime) -> None:
-    """Drop one heartbeat at instant ``at`` into a heartbeat folder."""
-    row = [(HEARTBEAT_TOPIC, -1, uuid.uuid4().int >> 66, at, None, None)]
-    spark.createDataFrame(row, PAYLOAD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-
-
-def with_heartbeat(payloads: DataFrame, heartbeat: DataFrame) -> DataFrame:
-    return payloads.unionByName(heartbeat)
-
-
 def from_committed(payloads: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """A payload stream resumed at a consumer group's committed offsets.
 
     A stream-static join against the group's commits keeps records at or
     above the commit of their partition; partitions without a commit are
-    read from the start.  Heartbeats pass through.  (A Kafka source resumes
-    with ``startingOffsets`` instead.)
+    read from the start.  (A Kafka source resumes with ``startingOffsets``
+    instead.)
     """
-    from devpulse.sources.broker import pending_records
-
-    beats = payloads.filter(F.col("topic") == HEARTBEAT_TOPIC)
-    records = payloads.filter(F.col("topic") != HEARTBEAT_TOPIC)
-    return pending_records(records, offsets, group_id).unionByName(beats)
+    return pending_records(payloads, offsets, group_id)

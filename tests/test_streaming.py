@@ -1,230 +1,175 @@
-"""Streams against batch results, over several micro-batches and restarts."""
+"""Streams on one root over growing input, against batch results over all of it."""
 
-import datetime as dt
 import os
+import shutil
 
-import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-
-from devpulse.plans import live, statistics, streams
+from devpulse.operators.windows import STATS_COLUMNS
+from devpulse.plans import history, ingestion, live, statistics, streams
 from devpulse.sinks import kv_store
-from devpulse.streaming import app, jobs, sources
-
-
-def _split_feed(data_dir, folder, out, parts):
-    """The payload table as ``parts`` files shaped like a broker feed.
-
-    Records come in arrival order and replayed copies come last, as a broker
-    delivers them; the stored table itself may be in any order.
-    """
-    import pyarrow as pa
-
-    table = pq.read_table(f"{data_dir}/{folder}/payloads.parquet")
-    rows = table.to_pylist()
-    seen, first, copies = set(), [], []
-    for i, r in enumerate(rows):
-        k = (r["topic"], r["part_no"], r["msg_offset"])
-        (copies if k in seen else first).append(i)
-        seen.add(k)
-    first.sort(key=lambda i: (rows[i]["arrival_ts"], i))
-    table = table.take(pa.array(first + copies))
-    os.makedirs(out, exist_ok=True)
-    step = -(-table.num_rows // parts)
-    paths = []
-    for i in range(parts):
-        path = f"{out}/part-{i:03d}.parquet"
-        paths.append((path, table.slice(i * step, step)))
-    return paths
-
-
-def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+from devpulse.sources import broker
+from devpulse.streaming import app, landing, sources, tables
 
+ONCE = {"availableNow": True}
 
-def test_stream_stats_and_totals_survive_restarts(spark, data_dir, scratch):
-    feed, beats = f"{scratch}/feed", f"{scratch}/beats"
-    os.makedirs(beats)
-    chunks = _split_feed(data_dir, "odd", feed, 4)
-    stats_out, running_out = f"{scratch}/stats", f"{scratch}/running"
-
-    def run_once():
-        stream = sources.with_heartbeat(sources.file_payload_stream(spark, feed, "*.parquet", 1),
-                                        sources.heartbeat_stream(spark, beats))
-        jobs.start_ten_minute_stats(stream, stats_out, f"{scratch}/ck-stats",
-                                    trigger={"availableNow": True}).awaitTermination()
-        jobs.start_running_totals(spark, stats_out, running_out, f"{scratch}/ck-running",
-                                  app.STATS_SCHEMA, trigger={"availableNow": True}).awaitTermination()
-
-    # three stops and restarts, the input arriving in pieces
-    for i, (path, table) in enumerate(chunks):
-        pq.write_table(table, path)
-        if i % 2 == 1:
-            run_once()
-    sources.write_heartbeat(spark, beats, streams.END_OF_INPUT)
-    run_once()
-    run_once()  # a restart with nothing new changes nothing
-    folder = f"{data_dir}/odd"
-    got = spark.read.schema(app.STATS_SCHEMA).parquet(stats_out)
-    assert got.count() == got.select("window_start", "device_id", "data_type").distinct().count()
-    assert _same(got, statistics.ten_minute_device_stats(spark, folder))
-    running = spark.read.parquet(running_out)
-    assert _same(running.select(*sorted(running.columns)),
-                 live.running_counts_legacy(spark, folder).select(*sorted(running.columns)))
-
-
-def test_app_store_view_equals_batch_jobs(spark, data_dir, scratch):
-    folder = f"{data_dir}/sf0.01"
-    log = streams.telemetry_streaming_app(spark, folder, scratch)
-    as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
-    for shift in (0, -3 * 3600, -30 * 3600):
-        at = as_of + shift * 1000
-        view = kv_store.store_view(log, at)
-        exp = live.recent_activity_job(spark, folder, at).unionByName(
-            live.product_liveness_job(spark, folder, at))
-        norm = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
-        assert _same(norm(view), norm(exp)), shift
-
-
-def test_landing_stream_equals_batch_ingestion(spark, data_dir, scratch):
-    from devpulse.plans import ingestion
-
-    feed, beats = f"{scratch}/feed", f"{scratch}/beats"
-    os.makedirs(beats)
-    chunks = _split_feed(data_dir, "odd", feed, 3)
-    for i, (path, table) in enumerate(chunks):
-        pq.write_table(table, path)
-        stream = sources.with_heartbeat(sources.file_payload_stream(spark, feed, "*.parquet", 1),
-                                        sources.heartbeat_stream(spark, beats))
-        jobs.start_landing(stream, f"{scratch}/landed", f"{scratch}/ck",
-                           trigger={"availableNow": True}).awaitTermination()
-    folder = f"{data_dir}/odd"
-    landed = spark.read.parquet(f"{scratch}/landed/events/*")
-    assert _same(landed, ingestion.land_events(spark, folder).select(*landed.columns))
-    quarantined = spark.read.parquet(f"{scratch}/landed/quarantine/*")
-    rejects = ingestion.quarantine_rejects(spark, folder)
-    assert _same(quarantined.drop("value"), rejects.select(*quarantined.drop("value").columns))
-    audit = spark.read.parquet(f"{scratch}/landed/blank_time_audit/*")
-    assert audit.count() == ingestion.blank_timestamp_audit(spark, folder).count()
-    # the recorded commits reach every landed record, so nothing is left to resume
-    from devpulse.sources import broker
-
-    commits = spark.read.parquet(f"{scratch}/landed/consumer_offsets/*")
-    payloads = spark.read.parquet(f"{folder}/payloads.parquet")
-    ends = {(r.topic, r.part_no): r.m + 1 for r in payloads.groupBy("topic", "part_no")
-            .agg(F.max("msg_offset").alias("m")).collect()}
-    latest = {(r.topic, r.part_no): r.c for r in commits.groupBy("topic", "part_no")
-              .agg(F.max("committed_offset").alias("c")).collect()}
-    assert latest == ends
-    pending = broker.pending_records(payloads.select("topic", "part_no", "msg_offset"), commits, "iot-stat")
-    assert pending.count() == 0
 
+def same(a, b):
+    b = b.select(*a.columns)
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-def test_app_history_reaches_jdbc_once(spark, data_dir, scratch):
-    from devpulse.plans import history
 
+def grow(source, folder, part, condition):
+    """Add the stored payloads that meet ``condition`` to the payload table of ``folder``."""
+    spark = source.sparkSession
+    staged = f"{folder}/staged-{part}"
+    source.filter(condition).coalesce(1).write.parquet(staged)
+    os.makedirs(f"{folder}/payloads.parquet", exist_ok=True)
+    for name in os.listdir(staged):
+        if name.endswith(".parquet"):
+            shutil.copy(f"{staged}/{name}", f"{folder}/payloads.parquet/part-{part}.parquet")
+    return spark.read.parquet(f"{folder}/payloads.parquet")
+
+
+@pytest.fixture()
+def growing(spark, data_dir, scratch):
+    """The odd payloads in three parts: each cuts through windows, and one partition lags by days."""
+    source = spark.read.parquet(f"{data_dir}/odd/payloads.parquet")
+    lagging = (F.col("topic") == "telemetry.v2") & (F.col("part_no") == 1)
+    early = F.col("arrival_ts") < "2019-11-03 10:04:00"
+    parts = [~lagging & early, ~lagging & ~early & (F.col("msg_offset") % 2 == 0), lagging | (~early & (F.col("msg_offset") % 2 == 1))]
+    for name in ("product_catalog", "consumer_offsets"):
+        shutil.copy(f"{data_dir}/odd/{name}.parquet", f"{scratch}/{name}.parquet")
+    return scratch, lambda i: grow(source, scratch, i, parts[i])
+
+
+def test_landing_and_statistics_take_later_data(spark, growing):
+    folder, add = growing
+    root = f"{folder}/root"
+    for i in range(3):
+        add(i)
+        stats = streams.statistics_rollup_job(spark, folder, root)
+    for minutes, batch in ((10, statistics.ten_minute_device_stats), (480, statistics.eight_hour_device_stats),
+                           (720, statistics.half_day_device_stats), (1440, statistics.local_day_device_stats)):
+        assert same(stats.filter(f"size_minutes = {minutes}").select(*STATS_COLUMNS), batch(spark, folder))
+    written = spark.read.parquet(f"{root}/statistics/*").count()
+    assert same(streams.stream_ten_minute_stats(spark, folder, root), statistics.ten_minute_device_stats(spark, folder))
+    assert spark.read.parquet(f"{root}/statistics/*").count() == written  # nothing new, nothing written
+
+    landed = streams.land_events_stream(spark, folder, root)
+    assert same(landed.filter("target = 'event'").drop("target", "reject_reason"), ingestion.land_events(spark, folder))
+    rejects = landed.filter("target = 'quarantine'").select("topic", "part_no", "msg_offset", "arrival_ts", "payload_bytes", "reject_reason")
+    assert same(rejects, ingestion.quarantine_rejects(spark, folder))
+    audit = landed.filter("target = 'audit'").select("topic", "part_no", "msg_offset", "arrival_ts", "device_id")
+    assert same(audit, ingestion.blank_timestamp_audit(spark, folder).withColumnRenamed("deviceId", "device_id"))
+    intervals = spark.read.parquet(landing.batch_folder(f"{root}/landed/landed_offsets", 2))
+    assert intervals.count() == 4  # one for each partition, as no offset is missing
+
+
+def test_application_takes_later_data(spark, growing):
+    folder, add = growing
+    root = f"{folder}/root"
+    for i in range(3):
+        payloads = add(i)
+        log = streams.telemetry_streaming_app(spark, folder, root)
+    assert same(app.running_counts(spark, app.AppConfig(root)).drop("revision"), live.running_counts_legacy(spark, folder))
+    as_of = live.latest_arrival(payloads)
+    entries = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
+    for at in (as_of, as_of - 30 * 3_600_000):
+        expected = live.recent_activity_job(spark, folder, at).unionByName(live.product_liveness_job(spark, folder, at))
+        assert same(entries(streams.published_store_view(spark, folder, at, root)), entries(expected))
+    assert log.count() == spark.read.parquet(f"{root}/kv_log/*/*").count()  # runs without new records publish nothing
+    days = streams.application_days_job(spark, folder, root).collect()
+    assert sum(d.events for d in days) == ingestion.land_events(spark, folder).count()
+    assert all(d.events == d.recent_messages == d.history_messages == d.product_messages for d in days)
+
+
+def test_repeated_batches_change_nothing(spark, data_dir, scratch):
+    """As if each query had stopped before it noted its last batch."""
+    url, props = "jdbc:derby:memory:apphistory;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     folder = f"{data_dir}/odd"
-    url = "jdbc:derby:memory:apphistory;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    cfg = app.AppConfig(root=f"{scratch}/app", jdbc_url=url, jdbc_table="stat_history",
-                        jdbc_properties=props)
+    cfg = app.AppConfig(root=f"{scratch}/app", jdbc_url=url, jdbc_table="stat_history", jdbc_properties=props)
     catalog = spark.read.parquet(f"{folder}/product_catalog.parquet")
-    payloads = streams.replay_stream(spark, folder, scratch)
-    app.run_replay(spark, payloads, catalog, cfg)
-    totals = spark.read.parquet(f"{cfg.root}/running/*").collect()
-    for query in ("stats10", "history"):  # as if the job had stopped before it noted its last batch
+    run = lambda: app.run_replay(spark, sources.table_stream(spark, folder, "payloads"), catalog, cfg)
+    run()
+    totals = app.running_counts(spark, cfg).drop("revision").collect()
+    for query in ("landing", "tables"):
         commits = f"{cfg.root}/checkpoints/{query}/commits"
         last = max(int(n) for n in os.listdir(commits) if n.isdigit())
         for name in (f"{last}", f".{last}.crc"):
             os.remove(f"{commits}/{name}")
-    app.run_replay(spark, payloads, catalog, cfg)
-    assert sorted(map(str, spark.read.parquet(f"{cfg.root}/running/*").collect())) == sorted(map(str, totals))
+    run()
+    assert sorted(map(str, app.running_counts(spark, cfg).drop("revision").collect())) == sorted(map(str, totals))
+    assert same(tables.statistics(spark, cfg.root).filter("size_minutes = 10").select(*STATS_COLUMNS), statistics.ten_minute_device_stats(spark, folder))
     stored = spark.read.jdbc(url, "stat_history", properties=props)
     expected = history.accepted_history(spark, folder).drop("month")
-    assert _same(stored.select(*expected.columns), expected)
+    assert same(stored.select(*expected.columns), expected)
 
 
 def test_live_mode_publishes_the_same_store(spark, data_dir, scratch):
-    folder = f"{data_dir}/sf0.01"
+    folder = f"{data_dir}/odd"
     cfg = app.AppConfig(root=f"{scratch}/app")
-    payloads = streams.replay_stream(spark, folder, scratch)
-    queries = app.start_live(spark, payloads, spark.read.parquet(f"{folder}/product_catalog.parquet"),
-                             cfg, every="1 second")
+    catalog = spark.read.parquet(f"{folder}/product_catalog.parquet")
+    queries = app.start_live(spark, sources.table_stream(spark, folder, "payloads"), catalog, cfg, every="1 second")
     try:
-        queries["landing"].processAllAvailable()
-        sources.write_heartbeat(spark, f"{scratch}/heartbeat", streams.END_OF_INPUT)  # the clock goes on after the data
-        for name in ("landing", "ten_minute_stats", "device_history", "product_liveness", "latest_activity", "running_totals"):
+        for name in ("landing", "tables"):
             queries[name].processAllAvailable()
-        queries["running_totals"].processAllAvailable()
+        as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
+        for _ in range(90):  # the clock closes the last windows once a turn has brought nothing new
+            published = spark.read.parquet(f"{cfg.root}/published/*") if os.path.exists(f"{cfg.root}/published") else None
+            if published is not None and published.agg(F.max("until_ms")).first()[0] > as_of + 86_400_000:
+                break
+            assert queries["publishing"].exception() is None
+            queries["publishing"].awaitTermination(1)
     finally:
         for q in queries.values():
             q.stop()
-    as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
     view = kv_store.store_view(app.record_log(spark, cfg), as_of)
-    exp = live.recent_activity_job(spark, folder, as_of).unionByName(
-        live.product_liveness_job(spark, folder, as_of))
-    norm = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
-    assert _same(norm(view), norm(exp))
-
-
-def test_clock_heartbeat_rows(spark):
-    import time
-
-    beat = sources.clock_heartbeat(spark, every_seconds=1)
-    q = beat.writeStream.format("memory").queryName("beats").start()
-    try:
-        deadline = time.time() + 30
-        while time.time() < deadline and spark.sql("SELECT count(*) FROM beats").first()[0] == 0:
-            time.sleep(0.5)
-    finally:
-        q.stop()
-    got = spark.sql("SELECT * FROM beats").collect()
-    assert got and all(r.topic == sources.HEARTBEAT_TOPIC and r.value is None and r.arrival_ts for r in got)
+    expected = live.recent_activity_job(spark, folder, as_of).unionByName(live.product_liveness_job(spark, folder, as_of))
+    entries = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
+    assert same(entries(view), entries(expected))
 
 
 def test_landing_resumes_from_committed_offsets(spark, data_dir, scratch):
-    from devpulse.plans import ingestion
-    from devpulse.sources import broker
-
     folder = f"{data_dir}/sf0.01"
     offsets = spark.read.parquet(f"{folder}/consumer_offsets.parquet")
-    stream = sources.from_committed(streams.replay_stream(spark, folder, scratch), offsets, "iot-stat")
-    jobs.start_landing(stream, f"{scratch}/landed", f"{scratch}/ck",
-                       trigger={"availableNow": True}).awaitTermination()
-    landed = spark.read.parquet(f"{scratch}/landed/events/*")
+    stream = sources.from_committed(sources.table_stream(spark, folder, "payloads"), offsets, "iot-stat")
+    landing.start_landing(stream, f"{scratch}/landed", f"{scratch}/ck", trigger=ONCE).awaitTermination()
+    landed = landing.landed_events(spark, f"{scratch}/landed")
     expected = broker.pending_records(ingestion.land_events(spark, folder), offsets, "iot-stat")
-    assert _same(landed, expected.select(*landed.columns))
+    assert same(landed, expected)
     assert landed.count() < ingestion.land_events(spark, folder).count()
+    commits = spark.read.parquet(f"{scratch}/landed/consumer_offsets/*")
+    assert broker.pending_records(spark.read.parquet(f"{folder}/payloads.parquet"), commits).count() == 0
 
 
-def test_published_store_view(spark, data_dir, scratch):
-    folder = f"{data_dir}/odd"
-    view = streams.published_store_view(spark, folder, root=scratch)
-    as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
-    exp = live.recent_activity_job(spark, folder, as_of).unionByName(
-        live.product_liveness_job(spark, folder, as_of))
-    norm = lambda d: d.select("key", F.array_sort(F.map_entries("fields")).alias("f"), "expires_at")
-    assert _same(norm(view), norm(exp))
-
-
-def test_backlog_lands_whole_while_the_clock_runs_ahead(spark, data_dir, scratch):
-    """Old records come in over several batches, each with a heartbeat of today."""
-    feed, beats = f"{scratch}/feed", f"{scratch}/beats"
-    chunks = _split_feed(data_dir, "odd", feed, 4)
-    for path, table in chunks:
-        pq.write_table(table, path)
-        sources.write_heartbeat(spark, beats, dt.datetime(2025, 1, 1))
-        stream = sources.with_heartbeat(sources.file_payload_stream(spark, feed, "*.parquet"), sources.heartbeat_stream(spark, beats))
-        jobs.start_landing(stream, f"{scratch}/landed", f"{scratch}/ck", trigger={"availableNow": True}).awaitTermination()
-    landed = spark.read.parquet(f"{scratch}/landed/events/*").count()
-    rejected = spark.read.parquet(f"{scratch}/landed/quarantine/*").count()
+def test_audit_finds_lost_and_repeated_records(spark, data_dir, scratch):
+    assert [r.unlanded for r in streams.landing_audit(spark, f"{data_dir}/odd", scratch).collect()] == [0] * 4
+    events, rejects = landing.landed_events(spark, f"{scratch}/landed"), landing.quarantined(spark, f"{scratch}/landed")
     payloads = spark.read.parquet(f"{data_dir}/odd/payloads.parquet")
-    assert landed + rejected == payloads.select("topic", "part_no", "msg_offset", "arrival_ts").distinct().count()
-    ticks = spark.read.parquet(f"{scratch}/landed/clock/*").agg(F.max("arrival_ts")).first()[0]
-    assert ticks <= payloads.agg(F.max("arrival_ts")).first()[0]
+    first = events.groupBy("topic", "part_no").agg(F.min("msg_offset").alias("msg_offset"))
+    lost = events.join(first, ["topic", "part_no", "msg_offset"], "left_anti")
+    twice = events.unionByName(events.join(first, ["topic", "part_no", "msg_offset"], "left_semi"))
+    for landed, unlanded in ((lost, 1), (twice, -1)):
+        assert {r.unlanded for r in broker.landing_audit(payloads, landed, rejects).collect()} == {unlanded}
+
+
+def test_strict_landing_fails(spark, data_dir, scratch):
+    with pytest.raises(Exception, match="rejected records"):
+        streams.land_events_stream(spark, f"{data_dir}/odd", scratch, strict=True)
+
+
+def test_offset_intervals(spark):
+    offsets = lambda *spans: spark.createDataFrame([("t", p, i) for p, a, b in spans for i in range(a, b)], "topic string, part_no int, msg_offset long")
+    first = broker.offset_intervals(offsets((0, 5, 9000), (0, 9001, 9003), (1, 0, 1)))
+    assert sorted(map(tuple, first.collect())) == [("t", 0, 5, 8999), ("t", 0, 9001, 9002), ("t", 1, 0, 0)]
+    later = offsets((0, 0, 10), (0, 8998, 9010), (2, 7, 8))
+    assert sorted(r.msg_offset for r in broker.outside_intervals(later, first).collect()) == [0, 1, 2, 3, 4, 7, 9000, *range(9003, 9010)]
+    assert sorted(map(tuple, broker.offset_intervals(later, first).collect())) == [("t", 0, 0, 9009), ("t", 1, 0, 0), ("t", 2, 7, 7)]
 
 
-def test_payload_folder_streams_all_its_files(spark, data_dir, scratch):
-    spark.read.parquet(f"{data_dir}/odd/payloads.parquet").repartition(3).write.parquet(f"{scratch}/in/payloads.parquet")
-    assert _same(streams.stream_ten_minute_stats(spark, f"{scratch}/in", f"{scratch}/run"),
-                 statistics.ten_minute_device_stats(spark, f"{data_dir}/odd"))
+def test_kafka_offsets_name_every_partition(spark):
+    offsets = spark.createDataFrame([("g", "t", 0, 12), ("other", "t", 1, 3)], "group_id string, topic string, part_no int, committed_offset long")
+    partitions = spark.createDataFrame([("t", 0), ("t", 1), ("u", 0)], "topic string, part_no int")
+    assert broker.kafka_starting_offsets(offsets, "g", partitions) == '{"t": {"0": 12, "1": -2}, "u": {"0": -2}}'
