@@ -22,16 +22,30 @@ def history_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_rows(_half_day(spark, folder))
 
 
-def route_history_months(spark: SparkSession, folder: str, start=history.DEFAULT_FIRST_DAY,
-                         end=history.DEFAULT_END_DAY) -> DataFrame:
-    """History rows with their month and whether the month is accepted."""
+def _routed(spark: SparkSession, folder: str, start, end) -> DataFrame:
     return history.route_months(history_rows(spark, folder), start, end)
 
 
+def route_history_months(spark: SparkSession, folder: str, start=history.DEFAULT_FIRST_DAY, end=history.DEFAULT_END_DAY,
+                         strict: bool = False, root: str | None = None) -> DataFrame:
+    """History rows with their month and whether the month is accepted.
+
+    All rows go to ``root``/routed and those of other months to ``root``/rejects
+    too.  With ``strict``, any such row is an error.
+    """
+    root = root or work_dir(spark, "history-months")
+    routed = _routed(spark, folder, start, end)
+    routed.write.mode("overwrite").parquet(f"{root}/routed")
+    routed = spark.read.schema(routed.schema).parquet(f"{root}/routed")
+    _, rejected = history.split_routed(routed, strict=strict)
+    rejected.write.mode("overwrite").parquet(f"{root}/rejects")
+    return routed
+
+
 def accepted_history(spark: SparkSession, folder: str, start=history.DEFAULT_FIRST_DAY,
                      end=history.DEFAULT_END_DAY, strict: bool = False) -> DataFrame:
     """History rows of the accepted months; with ``strict``, any other row is an error."""
-    accepted, _ = history.split_routed(route_history_months(spark, folder, start, end), strict=strict)
+    accepted, _ = history.split_routed(_routed(spark, folder, start, end), strict=strict)
     return accepted.select(*history.HISTORY_COLUMNS, "month")
 
 

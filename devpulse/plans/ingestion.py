@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from devpulse.functions.columns import epoch_ms, ts_from_ms, window_start_ms, MINUTE_MS
 from devpulse.operators import ingest
 from devpulse.plans.common import decoded, decoded_whole, events
+from devpulse.session import work_dir
 from devpulse.sources import broker
-from devpulse.sources.payloads import RECORD_ID, distinct_records, one_copy_per_record, read_payloads
+from devpulse.sources.payloads import BROKER_COLUMNS, RECORD_ID, decode_messages, distinct_records, read_payloads
 from devpulse.sources.tables import read_table
 from devpulse.sources.wire import WIRE_FIELDS
 
@@ -29,17 +30,18 @@ def quarantine_rejects(spark: SparkSession, folder: str, table_path: str | None
                        strict: bool = False) -> DataFrame:
     """Every rejected broker record with the first rule it fails.
 
-    With ``table_path`` the rejects are also written there, as a new table,
-    with their original value.  With ``strict`` any reject is an error.
+    The records are written as a new table with their original value, to
+    ``table_path`` or a fresh folder under the checkpoint root, and read from
+    there.  With ``strict`` any reject is an error.
     """
-    fields = ("deviceId", "productKey", "dataType", "dateTime")
-    rejected = ingest.rejects(decoded(spark, folder, fields))
+    records = decode_messages(read_payloads(spark, folder), ingest.EVENT_FIELDS, (*BROKER_COLUMNS, "value"))
+    rejected = (ingest.with_reject_reason(records).filter("reject_reason IS NOT NULL").dropDuplicates(list(RECORD_ID))
+                .select(*BROKER_COLUMNS, "payload_bytes", "reject_reason", "value"))
     if strict and not rejected.isEmpty():
         raise ValueError("the payloads hold rejected records")
-    if table_path:
-        values = one_copy_per_record(read_payloads(spark, folder)).select(*RECORD_ID, "value")
-        rejected.join(values, list(RECORD_ID)).write.parquet(table_path)
-    return rejected
+    path = table_path or work_dir(spark, "quarantine")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path).drop("value")
 
 
 def blank_timestamp_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from devpulse.operators import catalog, records, windows
 from devpulse.plans.common import archived_events, events
 from devpulse.session import work_dir
+from devpulse.sinks.topic import write_topic
 from devpulse.sources.tables import read_table
 
 
@@ -79,9 +80,19 @@ def product_counts_named(spark: SparkSession, folder: str, seconds: int = 300) -
     return named.select("window_start", "window_end", "product_key", "event_count", "product_name")
 
 
-def tuple_text_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ten-minute statistic as the tuple text line published to a topic."""
-    return records.tuple_text(ten_minute_device_stats(spark, folder))
+def tuple_text_records(spark: SparkSession, folder: str, bootstrap: str | None = None, topic: str = "device-statistics",
+                       path: str | None = None) -> DataFrame:
+    """Each ten-minute statistic as a tuple text line, published to a topic.
+
+    Without a broker (``bootstrap``) the lines are appended to a log of text
+    files at ``path``, or in a fresh folder under the checkpoint root.
+    """
+    lines = records.tuple_text(ten_minute_device_stats(spark, folder))
+    if bootstrap:
+        write_topic(lines, bootstrap, topic)
+    else:
+        lines.select("line").write.mode("append").text(path or work_dir(spark, "topic-lines"))
+    return lines
 
 
 def export_json_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

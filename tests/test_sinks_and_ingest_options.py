@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse.operators import ingest, json_body
-from devpulse.plans import history, ingestion, live
+from devpulse.plans import history, ingestion, live, statistics
 from devpulse.sinks import jdbc, kv_store, topic
 from devpulse.sources.payloads import decode_messages
 from tests.wire_fixtures import encode_message, payload_row, PAYLOAD_SCHEMA
@@ -82,6 +82,33 @@ def test_jobs_write_what_they_return(spark, data_dir, scratch):
     assert history.history_db_append(spark, folder, url, properties=DERBY).count() == first  # the same input again
 
 
+def test_default_runs_keep_rejects_and_lines(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    routed = history.route_history_months(spark, folder, root=scratch)
+    rejected = spark.read.parquet(f"{scratch}/rejects")
+    assert 0 < rejected.count() == routed.filter("NOT accepted").count()
+    with pytest.raises(ValueError, match="outside accepted months"):
+        history.route_history_months(spark, folder, strict=True)
+    lines = statistics.tuple_text_records(spark, folder, path=f"{scratch}/lines")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect()) == sorted(r.line for r in lines.collect())
+
+
+def test_database_history_grows_with_its_input(spark, data_dir, scratch):
+    """The second run sees more records, also of half-days that the first has appended."""
+    url = "jdbc:derby:memory:growth;create=true"
+    payloads = spark.read.parquet(f"{data_dir}/odd/payloads.parquet")
+    payloads.filter("arrival_ts < '2019-11-04 07:00:00'").write.parquet(f"{scratch}/payloads.parquet")
+    history.history_db_append(spark, scratch, url, properties=DERBY)
+    payloads.filter("arrival_ts >= '2019-11-04 07:00:00'").write.mode("append").parquet(f"{scratch}/payloads.parquet")
+    for _ in range(2):
+        stored = history.history_db_append(spark, scratch, url, properties=DERBY)
+    key = ["devid", "msgtype", "date", "update"]
+    total = lambda rows: {tuple(r)[:4]: r[4] for r in rows.groupBy(*key).agg(F.sum("count")).collect()}
+    accepted = history.accepted_history(spark, scratch)
+    assert total(stored.toDF(*[c.lower() for c in stored.columns])) == total(accepted)
+    assert accepted.count() < stored.count() < 1.2 * accepted.count()  # only half-days that were cut through have two rows
+
+
 def test_store_write_replaces_the_whole_record(spark, scratch):
     record = spark.sql("SELECT 'Online:p' AS key, map('event count', '3') AS fields, "
                        "timestamp_millis(1572566400000) AS expires_at")
