@@ -32,7 +32,7 @@ FUNCTION_WORDS = {
     "fr": "le la les et est un une des que qui dans pour sur pas avec au",
 }
 LANGUAGES = ("", *sorted(FUNCTION_WORDS))
-GAP = max(WIDTHS) - 1
+GAP = max(WIDTHS)  # so that an empty text has room for the widest filter too
 
 
 def buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +71,12 @@ class Model:
     offset: float
     threshold: np.ndarray  # for each language
 
-    def responses(self, rows: np.ndarray) -> np.ndarray:
-        """Response of every filter at every word; one row for each word."""
+    def responses(self, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Response of every filter at every place of :func:`spread` texts.
+
+        None counts in the gaps between texts, where filters reach the next
+        text's words; an empty text has one place without a word.
+        """
         found = []
         for filters in self.filters:
             total = 0
@@ -80,11 +84,14 @@ class Model:
                 known = self.embedding @ weights
                 total = total + known[rows[j:len(rows) - GAP + j]]
             found.append(total)
-        return np.hstack(found)
+        response, size = np.hstack(found), np.diff(first)
+        place = np.arange(len(response)) - np.repeat(first[:-1], size)
+        response[place >= np.repeat(np.maximum(size - GAP, 1), size)] = -np.inf
+        return response
 
     def pooled(self, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The strongest response of each filter in each text, at least 0."""
-        return np.maximum(np.maximum.reduceat(self.responses(rows), first[:-1], axis=0) + self.bias, 0)
+        return np.maximum(np.maximum.reduceat(self.responses(rows, first), first[:-1], axis=0) + self.bias, 0)
 
 
 def spread(rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +165,7 @@ def train(texts: list[np.ndarray], label: np.ndarray, language: np.ndarray, shar
 def _slopes(model: Model, offset: float, texts: list[np.ndarray], label: np.ndarray) -> list[np.ndarray]:
     """Gradients of the log loss; a filter learns from the place of its strongest response."""
     rows, first = spread(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
-    response = model.responses(rows)
+    response = model.responses(rows, first)
     best = np.maximum.reduceat(response, first[:-1], axis=0)
     hit, filt = np.nonzero(response == np.repeat(best, np.diff(first), axis=0))
     text = np.searchsorted(first, hit, side="right") - 1

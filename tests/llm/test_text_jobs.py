@@ -153,3 +153,28 @@ def test_every_frequent_word_is_learned():
     words = np.arange(40000, dtype=np.int32)
     model = toxicity.train([words] * 5, np.zeros(5, int), np.zeros(5, int), share=0.1)
     assert sorted(model.row[words]) == list(range(1, 40001)) and len(model.embedding) == 40001
+
+
+def test_a_score_does_not_depend_on_neighbouring_texts():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, 3000, n, dtype=np.int32) for n in (0, 1, 2, 3, 40, 200, 0, 5)]
+    row = np.zeros(toxicity.BUCKETS, np.int32)
+    row[:3000] = np.arange(3000)
+    n = toxicity.FILTERS * len(toxicity.WIDTHS)
+    model = toxicity.Model(row, rng.normal(size=(3000, toxicity.DIMS)), [rng.normal(size=(w, toxicity.DIMS, toxicity.FILTERS)) for w in toxicity.WIDTHS],
+                           rng.normal(size=n), rng.normal(size=n), 0.0, np.zeros(5))
+    model.embedding[0] = 0
+
+    def plain(words):
+        """The strongest response of each filter, word by word."""
+        vectors = [model.embedding[row[w]] for w in words] or [np.zeros(toxicity.DIMS)]
+        vectors += [np.zeros(toxicity.DIMS)] * toxicity.GAP
+        places = range(len(vectors) - toxicity.GAP)
+        best = [max(sum(vectors[p + j] @ filters[j][:, f] for j in range(len(filters))) for p in places)
+                for filters in model.filters for f in range(toxicity.FILTERS)]
+        return np.maximum(np.array(best) + model.bias, 0)
+
+    for order in (range(8), [5, 0, 7, 3, 2, 6, 4, 1]):
+        some = [texts[i] for i in order]
+        pooled = model.pooled(*toxicity.spread(row[np.concatenate(some)], np.cumsum([0, *map(len, some)])))
+        assert np.allclose(pooled, [plain(t) for t in some])
