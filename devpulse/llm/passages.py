@@ -25,6 +25,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,9 @@ ROUNDS = 4
 EVERY = 16
 # A stretch in one number: first and last shingle of its text.
 PLACE = 31
+# The table of shared signatures: bits of its greatest size, and of each page.
+MOST_BITS = 30
+PAGE = 15
 
 
 def compact_windows(at: np.ndarray, value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,12 +104,20 @@ def signatures(h: np.ndarray, first: np.ndarray, width: int, turn: int = 0) -> t
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def signature_table(docs: DataFrame, width: int) -> DataFrame:
-    """The ``key`` of every signature, the ``id`` of its text, and its ``stretch``."""
+def signature_table(docs: DataFrame, width: int, known: Broadcast | None = None) -> DataFrame:
+    """The ``key`` of every signature, the ``id`` of its text, and its ``stretch``.
+
+    With ``known``, a table of :func:`key_bits`, only signatures that may be in it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             *_, h, first = _prepare(part["text"])
             key, begin, end = signatures(h, first, width)
+            if known is not None:
+                table = known.value
+                at = key & np.uint64(8 * len(table) - 1)
+                hit = (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                key, begin, end = key[hit], begin[hit], end[hit]
             text = np.searchsorted(first, begin, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), part["id"].take(pa.array(text)),
@@ -114,6 +126,18 @@ def signature_table(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, id long, stretch long")
 
 
+def key_bits(keys: DataFrame) -> Broadcast:
+    """A bit for each ``key``, by its lowest bits: at least 16 for each key, and 128 MB in all at most."""
+    size = min(MOST_BITS, max(PAGE, (16 * keys.count()).bit_length()))
+    at = F.col("key").bitwiseAND((1 << size) - 1)
+    pages = (keys.select(F.shiftright(at, PAGE).alias("page"), at.bitwiseAND((1 << PAGE) - 1).alias("bit")).repartition("page")
+             .groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    table = np.zeros((1 << size - PAGE, 1 << PAGE - 3), np.uint8)
+    for page in pages:
+        table[page["page"]] = np.frombuffer(page["bits"], np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(table.ravel())
+
+
 def uncovered(spans: list[tuple[int, int]], passages: list[tuple], width: int) -> list[tuple[int, int]]:
     """What the passages leave of the spans, in parts of ``width`` shingles or more."""
     left = []
@@ -247,7 +271,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     passages = []
     for turn in range(1, ROUNDS + 1):
         folder = work_dir(spark, "passages")
-        _verified(_pairs(table), texts, width, similarity, turn).write.parquet(folder)
+        sources = _sources(table)
+        if turn == 1:  # most signatures have no partner: they need not be shuffled again
+            table = signature_table(texts, width, key_bits(sources))
+        _verified(_pairs(table, sources), texts, width, similarity, turn).write.parquet(folder)
         result = spark.read.parquet(folder)
         passages.append(result.filter("key is null").drop("key", "stretch"))
         table = result.filter("key is not null").select("key", "id", "stretch")
@@ -256,15 +283,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     return reduce(DataFrame.unionByName, passages).distinct().withColumnRenamed("id", doc_id)
 
 
-def _pairs(table: DataFrame) -> DataFrame:
-    """Documents and the least ``source_id`` that shares a signature, with the ``spans`` of the shared ones."""
-    spark = table.sparkSession
+def _sources(table: DataFrame) -> DataFrame:
+    """The signatures of several documents, with the least id of these as ``source_id``."""
     sources = (table.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("_last"))
                .filter("source_id < _last").drop("_last"))
     # as a table of its own, it leaves the join free to split the signatures of a very common passage
-    folder = work_dir(spark, "passage-sources")
+    folder = work_dir(table.sparkSession, "passage-sources")
     sources.write.parquet(folder)
-    sources = spark.read.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
+def _pairs(table: DataFrame, sources: DataFrame) -> DataFrame:
+    """Documents and the least ``source_id`` that shares a signature, with the ``spans`` of the shared ones."""
     pairs = (table.join(sources, "key").filter("id > source_id").groupBy("id", "source_id")
              .agg(F.collect_list("stretch").alias("stretches")))
 
