@@ -9,7 +9,9 @@ stretches of a text, so they can be joined across a whole corpus; a stretch
 that two documents share under any of them is then verified on the texts.
 
 Each signature links to the least document id that has it, never to all others,
-so a passage shared by very many documents gives one link for each of them.  If
+so a passage shared by very many documents gives one link for each of them.  The
+sources of the most common signatures are few enough to be looked up where the
+texts are read, and only the rest is joined.  If
 that document proves to be only partly alike, what no verified passage covers
 is searched again, in rounds: the signatures of each round are new and need one
 more hash to agree, so that partly alike texts part and alike ones meet.  Exact
@@ -43,6 +45,8 @@ PLACE = 31
 # The table of shared signatures: bits of its greatest size, and of each page.
 MOST_BITS = 30
 PAGE = 15
+# Signatures whose sources are looked up without a join: at most this many, of 16 bytes each.
+COMMON = 1 << 19
 
 
 def compact_windows(at: np.ndarray, value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,28 +108,78 @@ def signatures(h: np.ndarray, first: np.ndarray, width: int, turn: int = 0) -> t
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def signature_table(docs: DataFrame, width: int, known: Broadcast | None = None) -> DataFrame:
-    """The ``key`` of every signature, the ``id`` of its text, and its ``stretch``.
-
-    With ``known``, a table of :func:`key_bits`, only signatures that may be in it.
-    """
+def signature_table(docs: DataFrame, width: int) -> DataFrame:
+    """The ``key`` of every signature, the ``id`` of its text, and its ``stretch``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            *_, h, first = _prepare(part["text"])
-            key, begin, end = signatures(h, first, width)
-            if known is not None:
-                table = known.value
-                at = key & np.uint64(8 * len(table) - 1)
-                hit = (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                key, begin, end = key[hit], begin[hit], end[hit]
-            text = np.searchsorted(first, begin, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), part["id"].take(pa.array(text)),
-                 pa.array((begin - first[text] << PLACE) + end - first[text])], names=["key", "id", "stretch"])
+            key, text, stretch = _placed(part["text"], width)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), part["id"].take(pa.array(text)), pa.array(stretch)],
+                                             names=["key", "id", "stretch"])
 
     return docs.mapInArrow(run, "key long, id long, stretch long")
 
 
+def shared_signatures(docs: DataFrame, width: int, known: Broadcast, common: Broadcast) -> DataFrame:
+    """The signatures that may be in ``known``, a table of :func:`key_bits`.
+
+    Those in ``common``, the result of :func:`common_sources`, come without a
+    ``key`` but with their ``source_id``, one row for each area of a text that
+    they cover together.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, (keys, sources) = known.value, common.value
+        for part in slices(batches):
+            key, text, stretch = _placed(part["text"], width)
+            at = key & np.uint64(8 * len(table) - 1)
+            hit = (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            key, text, stretch = key[hit].view(np.int64), text[hit], stretch[hit]
+            place = np.searchsorted(keys[:-1], key)
+            looked_up = (keys[place] == key) & (place < len(keys) - 1)
+            yield _signature_rows(part["id"], text[~looked_up], stretch[~looked_up], key=key[~looked_up])
+            text, stretch, source = text[looked_up], stretch[looked_up], sources[place[looked_up]]
+            later = part["id"].to_numpy()[text] > source
+            yield _signature_rows(part["id"], *_areas(text[later], stretch[later], source[later]))
+
+    return docs.mapInArrow(run, "key long, id long, stretch long, source_id long")
+
+
+def _placed(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all signatures, the number of the text each is in, and its stretch there."""
+    *_, h, first = _prepare(texts)
+    key, begin, end = signatures(h, first, width)
+    text = np.searchsorted(first, begin, side="right") - 1
+    return key, text, (begin - first[text] << PLACE) + end - first[text]
+
+
+def _areas(text: np.ndarray, stretch: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The areas that the stretches with the same text and source cover together."""
+    order = np.lexsort((stretch, source, text))
+    text, stretch, source = text[order], stretch[order], source[order]
+    other = (np.diff(text) != 0) | (np.diff(source) != 0)
+    before = np.append(0, np.cumsum(other)) << PLACE  # moves each pair of text and source behind the one before
+    begin, reach = (stretch >> PLACE) + before, np.maximum.accumulate((stretch & (1 << PLACE) - 1) + before)
+    new = np.flatnonzero(other | (begin[1:] > reach[:-1])) + 1
+    if not len(text):
+        return text, stretch, source
+    head, tail = np.append(0, new), np.append(new - 1, -1)
+    return text[head], (begin[head] - before[head] << PLACE) + reach[tail] - before[tail], source[head]
+
+
+def _signature_rows(ids: pa.Array, text: np.ndarray, stretch: np.ndarray, source: np.ndarray | None = None,
+                    key: np.ndarray | None = None) -> pa.RecordBatch:
+    column = lambda values: pa.nulls(len(text), pa.int64()) if values is None else pa.array(values)
+    return pa.RecordBatch.from_arrays([column(key), ids.take(pa.array(text)), column(stretch), column(source)],
+                                      names=["key", "id", "stretch", "source_id"])
+
+
+def common_sources(sources: DataFrame) -> Broadcast:
+    """Keys in ascending order and their sources, for the keys that most texts have: fewer than ``COMMON``."""
+    total = sources.agg(F.sum("texts")).first()[0] or 0
+    rows = sources.filter(F.col("texts") > 8 + total // COMMON).select("key", "source_id").toArrow().sort_by("key")
+    # a last key that stands for none keeps every search within the table
+    return sources.sparkSession.sparkContext.broadcast(tuple(np.append(rows[c].to_numpy(), 0) for c in ("key", "source_id")))
+
+
 def key_bits(keys: DataFrame) -> Broadcast:
     """A bit for each ``key``, by its lowest bits: at least 16 for each key, and 128 MB in all at most."""
     size = min(MOST_BITS, max(PAGE, (16 * keys.count()).bit_length()))
@@ -272,9 +326,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     for turn in range(1, ROUNDS + 1):
         folder = work_dir(spark, "passages")
         sources = _sources(table)
+        links = None
         if turn == 1:  # most signatures have no partner: they need not be shuffled again
-            table = signature_table(texts, width, key_bits(sources))
-        _verified(_pairs(table, sources), texts, width, similarity, turn).write.parquet(folder)
+            shared = work_dir(spark, "passage-signatures")
+            shared_signatures(texts, width, key_bits(sources), common_sources(sources)).write.parquet(shared)
+            table = spark.read.parquet(shared)
+            links = table.filter("key is null").select("id", "source_id", "stretch")
+            table = table.filter("key is not null").drop("source_id")
+        _verified(_pairs(table, sources, links), texts, width, similarity, turn).write.parquet(folder)
         result = spark.read.parquet(folder)
         passages.append(result.filter("key is null").drop("key", "stretch"))
         table = result.filter("key is not null").select("key", "id", "stretch")
@@ -284,8 +343,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
 
 def _sources(table: DataFrame) -> DataFrame:
-    """The signatures of several documents, with the least id of these as ``source_id``."""
-    sources = (table.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("_last"))
+    """The signatures of several documents, with the least id of these as ``source_id``, and how many ``texts`` have them."""
+    sources = (table.groupBy("key").agg(F.min("id").alias("source_id"), F.max("id").alias("_last"), F.count("id").alias("texts"))
                .filter("source_id < _last").drop("_last"))
     # as a table of its own, it leaves the join free to split the signatures of a very common passage
     folder = work_dir(table.sparkSession, "passage-sources")
@@ -293,10 +352,14 @@ def _sources(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.parquet(folder)
 
 
-def _pairs(table: DataFrame, sources: DataFrame) -> DataFrame:
-    """Documents and the least ``source_id`` that shares a signature, with the ``spans`` of the shared ones."""
-    pairs = (table.join(sources, "key").filter("id > source_id").groupBy("id", "source_id")
-             .agg(F.collect_list("stretch").alias("stretches")))
+def _pairs(table: DataFrame, sources: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Documents and the least ``source_id`` that shares a signature, with the ``spans`` of the shared ones.
+
+    ``links`` has the signatures whose sources are known already.
+    """
+    found = table.join(sources, "key").filter("id > source_id").select("id", "source_id", "stretch")
+    found = found.unionByName(links) if links else found
+    pairs = found.groupBy("id", "source_id").agg(F.collect_list("stretch").alias("stretches"))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
