@@ -154,6 +154,23 @@ def offline_periods(counts: DataFrame, ttl_seconds: int = 600) -> DataFrame:
     )
 
 
+def state_changes(counts: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+    """When each product went ``online`` and ``offline``, if no row follows the last one.
+
+    As :func:`offline_periods`, each window row keeps its product online for
+    ``ttl_seconds`` after its window_end.
+    """
+    ttl_ms = int(ttl_seconds) * 1000
+    ends = counts.select("product_key", epoch_ms("window_end").alias("_end")).distinct()
+    w = Window.partitionBy("product_key").orderBy("_end")
+    around = ends.withColumns({"_prev": F.lag("_end").over(w), "_next": F.lead("_end").over(w)})
+    change = lambda holds, at, state: F.when(holds, F.struct(ts_from_ms(at).alias("notice_at"), F.lit(state).alias("state")))
+    online = F.col("_prev").isNull() | (F.col("_end") > F.col("_prev") + ttl_ms)
+    offline = F.col("_next").isNull() | (F.col("_next") > F.col("_end") + ttl_ms)
+    changes = F.array_compact(F.array(change(online, F.col("_end"), "online"), change(offline, F.col("_end") + ttl_ms, "offline")))
+    return around.select("product_key", F.inline(changes))
+
+
 def silent_devices(events: DataFrame, as_of, silence_seconds: int = 86_400) -> DataFrame:
     """Devices last heard at least ``silence_seconds`` before ``as_of``."""
     now = to_epoch_ms(as_of)

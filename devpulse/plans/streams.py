@@ -18,7 +18,7 @@ from devpulse.sinks import kv_store
 from devpulse.sources import broker
 from devpulse.sources.payloads import read_payloads
 from devpulse.sources.tables import read_table
-from devpulse.streaming import app, landing, tables
+from devpulse.streaming import app, landing, notices, tables
 from devpulse.streaming.sources import table_stream
 
 ONCE = {"availableNow": True}
@@ -49,8 +49,8 @@ def quarantine_replay_job(spark: SparkSession, folder: str, root: str | None = N
     return landing.replay_quarantine(spark, _land(spark, folder, root or work_dir(spark, "landing")))
 
 
-def _follow(spark: SparkSession, folder: str, root: str) -> None:
-    tables.start_tables(spark, _land(spark, folder, root), root, f"{root}/checkpoints/tables", ONCE).awaitTermination()
+def _follow(spark: SparkSession, folder: str, root: str, seconds: int = 300) -> None:
+    tables.start_tables(spark, _land(spark, folder, root), root, f"{root}/checkpoints/tables", ONCE, seconds).awaitTermination()
 
 
 def statistics_rollup_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -68,6 +68,18 @@ def stream_ten_minute_stats(spark: SparkSession, folder: str, root: str | None =
     return statistics_rollup_job(spark, folder, root).filter("size_minutes = 10").select(*STATS_COLUMNS)
 
 
+def product_notices_job(spark: SparkSession, folder: str, root: str | None = None, seconds: int = 300, ttl: int = 600) -> DataFrame:
+    """When each product went online and, as its liveness record expired, offline.
+
+    Notices up to the slowest broker partition are sent and kept.  Those after it
+    are returned as if no record followed, and sent by a later run if they hold.
+    """
+    root, catalog = root or work_dir(spark, "notices"), read_table(spark, folder, "product_catalog")
+    _follow(spark, folder, root, seconds)
+    notices.send(spark, root, catalog, app.slowest_partition(spark, app.AppConfig(root)), ttl)
+    return notices.sent(spark, root).unionByName(notices.upcoming(spark, root, catalog, ttl))
+
+
 def _run_app(spark: SparkSession, folder: str, root: str | None) -> app.AppConfig:
     cfg = app.AppConfig(root=root or work_dir(spark, "telemetry-app"))
     app.run_replay(spark, table_stream(spark, folder, "payloads"), read_table(spark, folder, "product_catalog"), cfg)

@@ -33,7 +33,7 @@ from devpulse.functions.columns import DAY_MS, epoch_ms
 from devpulse.operators import catalog as catalog_ops
 from devpulse.operators import history, kv, views
 from devpulse.sinks import files, jdbc, kv_store
-from devpulse.streaming import tables
+from devpulse.streaming import notices, tables
 from devpulse.streaming.landing import batch_folder, start_landing
 
 RUNNING_SCHEMA = ("window_start timestamp, window_end timestamp, product_key string, device_id string, data_type string, "
@@ -150,14 +150,17 @@ def start_live(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, cfg
     """Start all stages continuously, publishing ``every`` so often.
 
     While records come in, windows close as the slowest partition passes them;
-    after a turn without new records the clock closes them.
+    after a turn without new records the clock closes them.  Notices of products
+    that went online or offline are sent by the same clock.
     """
     seen = {"revision": None}
 
     def publish_closed(tick: DataFrame, _: int) -> None:
         revision = tables.progress(spark, cfg.root).agg(F.max("revision")).first()[0]
         now = tick.agg(F.max(epoch_ms("timestamp"))).first()[0] or 0
-        publish(spark, cfg, catalog, now if revision == seen["revision"] else slowest_partition(spark, cfg))
+        until_ms = now if revision == seen["revision"] else slowest_partition(spark, cfg)
+        publish(spark, cfg, catalog, until_ms)
+        notices.send(spark, cfg.root, catalog, until_ms, cfg.online_ttl)
         seen["revision"] = revision
 
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()

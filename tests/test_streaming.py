@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from devpulse.operators.windows import STATS_COLUMNS
 from devpulse.plans import history, ingestion, live, statistics, streams
-from devpulse.sinks import kv_store
+from devpulse.sinks import files, kv_store
 from devpulse.sources import broker
-from devpulse.streaming import app, landing, sources, tables
+from devpulse.streaming import app, landing, notices, sources, tables
 
 ONCE = {"availableNow": True}
 
@@ -117,7 +117,7 @@ def test_live_mode_publishes_the_same_store(spark, data_dir, scratch):
             queries[name].processAllAvailable()
         as_of = live.latest_arrival(spark.read.parquet(f"{folder}/payloads.parquet"))
         for _ in range(90):  # the clock closes the last windows once a turn has brought nothing new
-            published = spark.read.parquet(f"{cfg.root}/published/*") if os.path.exists(f"{cfg.root}/published") else None
+            published = files.read_latest(spark, f"{cfg.root}/published")  # one that is being written has no schema yet
             if published is not None and published.agg(F.max("until_ms")).first()[0] > as_of + 86_400_000:
                 break
             assert queries["publishing"].exception() is None
@@ -173,3 +173,52 @@ def test_kafka_offsets_name_every_partition(spark):
     offsets = spark.createDataFrame([("g", "t", 0, 12), ("other", "t", 1, 3)], "group_id string, topic string, part_no int, committed_offset long")
     partitions = spark.createDataFrame([("t", 0), ("t", 1), ("u", 0)], "topic string, part_no int")
     assert broker.kafka_starting_offsets(offsets, "g", partitions) == '{"t": {"0": 12, "1": -2}, "u": {"0": -2}}'
+
+
+def expected_notices(folder, spark, ttl_ms=600_000):
+    """Changes of state found by walking through each product's window rows."""
+    names = {r.product_key: r.product_name for r in spark.read.parquet(f"{folder}/product_catalog.parquet").collect()}
+    ends, found = {}, set()
+    for key, end in statistics.product_window_counts(spark, folder).select("product_key", F.unix_millis("window_end")).collect():
+        ends.setdefault(key, set()).add(end)
+    for key, rows in ends.items():
+        until = None
+        for end in sorted(rows):
+            if until is None or end > until:
+                found |= {(key, until, "offline", names.get(key))} if until else set()
+                found.add((key, end, "online", names.get(key)))
+            until = end + ttl_ms
+        found.add((key, until, "offline", names.get(key)))
+    return found
+
+
+def test_notices_follow_later_data_and_are_sent_once(spark, growing):
+    folder, add = growing
+    root = f"{folder}/root"
+    for i in range(3):
+        add(i)
+        found = streams.product_notices_job(spark, folder, root).withColumn("notice_at", F.unix_millis("notice_at")).collect()
+        assert len(found) == len(set(found)) and set(map(tuple, found)) == expected_notices(folder, spark)
+    log = notices.notice_log(spark, root)
+    sent = log.count()
+    assert 0 < sent and log.groupBy("product_key", "notice_at", "number").count().filter("count > 1").isEmpty()
+    streams.product_notices_job(spark, folder, root)
+    assert notices.notice_log(spark, root).count() == sent
+
+    periods = live.product_offline_periods(spark, folder).select("product_key", F.col("offline_from").alias("notice_at"))
+    offline = spark.createDataFrame([(r.product_key, r.notice_at) for r in found if r.state == "offline"], "product_key string, at long")
+    last = offline.groupBy("product_key").agg(F.max("at").alias("at"))
+    assert same(offline.exceptAll(last).select("product_key", F.timestamp_millis("at").alias("notice_at")), periods)
+
+
+def test_a_silent_product_gets_its_offline_notice_when_time_passes(spark, growing):
+    folder, add = growing
+    root, catalog = f"{folder}/root", spark.read.parquet(f"{folder}/product_catalog.parquet")
+    add(0)
+    streams.product_notices_job(spark, folder, root)
+    pending = notices.upcoming(spark, root, catalog)
+    last = pending.filter("state = 'offline'").agg(F.max(F.unix_millis("notice_at"))).first()[0]
+    notices.send(spark, root, catalog, last - 1)
+    assert notices.upcoming(spark, root, catalog).count() >= 1
+    notices.send(spark, root, catalog, last)
+    assert notices.upcoming(spark, root, catalog).isEmpty()
