@@ -60,7 +60,8 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     index = (prints.select("fingerprint").distinct()
              .select("fingerprint", F.explode(F.array(*variants)).alias("v"))
              .select("fingerprint", "v.bit", "v.rest"))
-    a, b = index.alias("a"), index.alias("b")
+    # without the hint, Spark takes the index to be as small as the fingerprints and may send all of it through the driver
+    a, b = index.alias("a"), index.alias("b").hint("merge")
     differ = F.expr("a.fingerprint ^ b.fingerprint")
     bit = F.col("a.bit")
     # a pair meets under several variants; it counts in the first segment that differs by at most

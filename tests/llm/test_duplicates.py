@@ -56,6 +56,13 @@ def test_links_are_complete(spark, max_bits):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_the_index_of_variants_stays_off_the_driver(spark):
+    found = simhash.links(spark.range(100).toDF("fingerprint"))
+    assert found.count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = simhash.one_of_each(docs, shingle_words=3, max_bits=3)
     ids = [r.doc_id for r in kept.collect()]
