@@ -95,11 +95,11 @@ def document_quality(spark: SparkSession, folder: str, sample_rows: int = 2000)
         "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def document_toxicity(spark: SparkSession, folder: str, sample_rows: int = 2000) -> DataFrame:
-    """Toxicity of every document, by a model of at most ``sample_rows`` labelled documents of either label."""
-    docs, labels, unseen = _table(spark, folder, "documents"), _label(spark, folder, "toxic"), held_out(5, 0)
-    share = labels.filter(~unseen).agg(F.avg("label")).first()[0] or 0.0
-    model = toxicity.fit(quality.labelled_sample(docs, labels, ~unseen, sample_rows), share)
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model of all labelled documents that are not held out."""
+    docs, unseen = _table(spark, folder, "documents"), held_out(5, 0)
+    labels = _label(spark, folder, "toxic").filter(F.col("label").isin(0, 1) & ~unseen)
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.with_toxicity(docs.select("doc_id", "text"), model, drop=("text",)).select(
         "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

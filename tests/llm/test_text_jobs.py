@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from devpulse.llm import jobs, licenses, sharding, toxicity, url_filter
-from tests.llm.conftest import SCHEMAS, documents
+from tests.llm.conftest import SCHEMAS, documents, prose
 
 
 
@@ -149,6 +149,17 @@ def test_stages_keep_columns_of_odd_documents(spark, folders, docs):
     assert SCHEMAS["documents"].count(",") + 1 == len(docs.columns)
 
 
+def test_all_labelled_texts_train_the_model(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_TASK", 2000)
+    # made-up words: one for each label, and one for every six texts
+    texts = [(i, f"{'grolb' if i % 2 else 'lamiv'} rare{i // 6} {prose(i, 5)}", i % 2) for i in range(6000)]
+    labelled = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    model = toxicity.fit(labelled)
+    words = np.frombuffer(" ".join(f"rare{i}" for i in range(1000)).encode(), np.uint8)
+    assert (model.row[toxicity.buckets(words, np.array([0, len(words)]))[0]] > 0).all()
+    assert not toxicity.with_toxicity(labelled, model).filter("int(score >= 0.5) != label").count()
+
+
 def test_every_frequent_word_is_learned():
     words = np.arange(40000, dtype=np.int32)
     model = toxicity.train([words] * 5, np.zeros(5, int), np.zeros(5, int), share=0.1)
