@@ -372,7 +372,9 @@ def _pairs(table: DataFrame, sources: DataFrame, links: DataFrame | None) -> Dat
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: float, turn: int) -> DataFrame:
     """The passages that stand in both texts of a pair, and ``key`` and ``stretch`` of new signatures for the rest."""
-    # both joins read the same shuffle of the texts
+    # both joins read the same shuffle of the texts; without the hint, Spark takes well compressed texts
+    # to be as small as their files and may send all of them through the driver
+    texts = texts.hint("merge")
     both = (pairs.withColumnsRenamed({"id": "_id", "source_id": "id"}).join(texts, "id")
             .withColumnsRenamed({"id": "source_id", "text": "source_text", "_id": "id"}).join(texts, "id"))
     fields = ("id long, begin long, end long, words long, source_id long, source_begin long, source_end long, "
@@ -415,7 +417,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: float,
 def cut_passages(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the stretches ``begin`` to ``end`` of ``found`` taken out of the texts; no row goes."""
     cuts = found.groupBy(F.col(doc_id).alias("_id")).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("_cuts"))
-    joined = docs.join(cuts, F.col(doc_id) == F.col("_id"), "left").drop("_id")
+    joined = docs.join(cuts.hint("merge"), F.col(doc_id) == F.col("_id"), "left").drop("_id")
     names = docs.columns
 
     def cut(whole: str, spans: list[dict]) -> str:

@@ -129,6 +129,18 @@ def test_passages_of_odd_rows_are_cut(docs):
     assert texts[3] == given[3] and len(texts[22].split()) == 80
 
 
+def test_texts_stay_off_the_driver(spark, tmp_path):
+    # copies of one made-up text make a file that is far smaller than they are
+    spark.range(2000).selectExpr("id", "repeat('word ', 1000) AS text").coalesce(1).write.parquet(f"{tmp_path}/texts")
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    pairs = spark.createDataFrame([(1, 0, [0, 50])], "id long, source_id long, spans array<int>")
+    found = passages._verified(pairs, texts, 46, 0.8, 1)
+    cut = passages.cut_passages(texts, spark.createDataFrame([(1, 0, 250)], "id long, begin long, end long"), doc_id="id")
+    for frame in (found, cut):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_short_near_copies_share_a_signature():
     def keys(texts):
         *_, h, first = passages._prepare(pa.array(texts))
