@@ -99,7 +99,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model of all labelled documents that are not held out."""
     docs, unseen = _table(spark, folder, "documents"), held_out(5, 0)
     labels = _label(spark, folder, "toxic").filter(F.col("label").isin(0, 1) & ~unseen)
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs.filter(~unseen), labels)
     return toxicity.with_toxicity(docs.select("doc_id", "text"), model, drop=("text",)).select(
         "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -257,13 +257,14 @@ def _take(model: Model, table: np.ndarray) -> None:
     model.offset = float(rest[at])
 
 
-def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Model:
-    """Train on all texts of ``labelled``, which has the ``label`` (0 or 1) of each.
+def fit(docs: DataFrame, labels: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> Model:
+    """Train on all texts that have a ``label`` (0 or 1), in ``docs`` itself or by their id in ``labels``.
 
     A fifth of the texts is left out of the fit and calibrates the thresholds.
-    What reaches the driver is the network and counts, never a text.
+    What reaches the driver is the network and counts, never a text.  Texts are
+    shuffled as the numbers of their words.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     checkpoint_root(spark)
     known = spark.sparkContext.broadcast(_language_table())
 
@@ -271,9 +272,16 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Mode
         found, first = buckets(data, offsets)
         return [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found)), languages(found, first, known.value).astype(np.int32)]
 
-    tasks = labelled.select(doc_id).count() // TEXTS_PER_TASK + 1
-    texts = (add_columns(labelled.select(doc_id, text, F.col("label").cast("int").alias("label")), compute, "words array<int>, language int", text, drop=(text,))
-             .withColumn("hash", F.xxhash64("words")).withColumn("held", F.pmod("hash", F.lit(5)) == 0)
+    given = [F.col("label").cast("int").alias("label")]
+    ids, found = docs.select(doc_id), docs.select(doc_id, text, *([] if labels else given))
+    if labels:
+        labels = labels.select(doc_id, *given)
+        ids = ids.join(labels, doc_id)
+    tasks = ids.count() // TEXTS_PER_TASK + 1
+    found = add_columns(found, compute, "words array<int>, language int", text, drop=(text,))
+    if labels:  # always merged, so that neither side has to fit in the driver's memory
+        found = found.join(labels.hint("merge"), doc_id)
+    texts = (found.withColumn("hash", F.xxhash64("words")).withColumn("held", F.pmod("hash", F.lit(5)) == 0)
              .repartition(tasks, doc_id).sortWithinPartitions("hash", "label").drop(doc_id, "hash").checkpoint())
     learned = [F.count_if(~F.col("held") & (F.col("label") == v)).alias(f"n{v}") for v in (0, 1)]
     words_of = texts.select("held", "label", F.explode(F.array_distinct("words")).alias("word"))

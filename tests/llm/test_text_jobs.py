@@ -160,6 +160,23 @@ def test_all_labelled_texts_train_the_model(spark, monkeypatch):
     assert not toxicity.with_toxicity(labelled, model).filter("int(score >= 0.5) != label").count()
 
 
+def test_training_shuffles_words_instead_of_texts(spark, monkeypatch):
+    # made-up words, one for each label; every third text has no label
+    rows = [(i, f"{'grolb' if i % 2 else 'lamiv'} {prose(i, 5)}", i % 2) for i in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows if i % 3], "doc_id long, label int")
+    plans, checkpoint = [], type(docs).checkpoint
+
+    def noted(frame, *args):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *args)
+
+    monkeypatch.setattr(type(docs), "checkpoint", noted)
+    model, same = toxicity.fit(docs, labels), toxicity.fit(docs.join(labels, "doc_id"))
+    assert (model.row == same.row).all() and np.allclose(model.embedding, same.embedding)
+    assert "Exchange" not in plans[0].split("MapInArrow", 1)[1].split("Scan", 1)[0]
+
+
 def test_every_frequent_word_is_learned():
     words = np.arange(40000, dtype=np.int32)
     model = toxicity.train([words] * 5, np.zeros(5, int), np.zeros(5, int), share=0.1)
