@@ -34,6 +34,15 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch-{batch_id:012d}"
 
 
+def one_of_each_record(payloads: DataFrame) -> DataFrame:
+    """One copy of each broker record.
+
+    Records are shuffled first: otherwise each task would sort all the values it
+    reads, to look for copies among them.
+    """
+    return payloads.repartition(*RECORD_ID).dropDuplicates(list(RECORD_ID))
+
+
 def start_landing(payloads: DataFrame, root: str, checkpoint: str, strict: bool = False, trigger: dict | None = None,
                   group_id: str = "iot-stat") -> StreamingQuery:
     """Land a stream of broker payloads in tables under ``root``.
@@ -49,8 +58,9 @@ def start_landing(payloads: DataFrame, root: str, checkpoint: str, strict: bool
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         landed = spark.read.parquet(batch_folder(f"{root}/landed_offsets", batch_id - 1)) if batch_id else None
-        once = batch.dropDuplicates(list(RECORD_ID))
-        new = (broker.outside_intervals(once, landed) if landed else once).persist()
+        once = one_of_each_record(batch)
+        fresh = broker.outside_intervals(once, landed) if landed else once
+        new = decode_messages(fresh, WIRE_FIELDS, (*BROKER_COLUMNS, "value")).persist()
         try:
             rejected = ingest.with_reject_reason(new).filter("reject_reason IS NOT NULL")
             if strict and not rejected.isEmpty():
@@ -69,8 +79,7 @@ def start_landing(payloads: DataFrame, root: str, checkpoint: str, strict: bool
         finally:
             new.unpersist()
 
-    records = decode_messages(payloads, WIRE_FIELDS, (*BROKER_COLUMNS, "value"))
-    return (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (payloads.select(*BROKER_COLUMNS, "value").writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 

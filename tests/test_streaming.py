@@ -222,3 +222,11 @@ def test_a_silent_product_gets_its_offline_notice_when_time_passes(spark, growin
     assert notices.upcoming(spark, root, catalog).count() >= 1
     notices.send(spark, root, catalog, last)
     assert notices.upcoming(spark, root, catalog).isEmpty()
+
+
+def test_values_are_shuffled_before_copies_are_looked_for(spark):
+    rows = spark.createDataFrame([("t", 1, i % 5, b"made up") for i in range(10)], "topic string, part_no int, msg_offset long, value binary")
+    once = landing.one_of_each_record(rows)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan.split("Exchange", 1)[1]
+    assert once.count() == 5
