@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from devpulse.functions.columns import is_blank
 from devpulse.operators import ingest
 from devpulse.sinks.files import path_exists
 from devpulse.sources import broker
 from devpulse.sources.payloads import BROKER_COLUMNS, RECORD_ID, decode_messages
-from devpulse.sources.wire import WIRE_FIELDS
 
 EVENT_SCHEMA = ("topic string, part_no int, msg_offset bigint, arrival_ts timestamp, device_id string, product_key string, "
                 "data_type string, event_ms bigint, payload_bytes bigint, blank_time boolean")
@@ -34,13 +34,24 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch-{batch_id:012d}"
 
 
-def one_of_each_record(payloads: DataFrame) -> DataFrame:
+def decoded_for_landing(payloads: DataFrame) -> DataFrame:
+    """Records with the fields and the reject reason that decide where they land.
+
+    The value stays only with rejected records, which are kept as they came, and
+    with those whose device time is blank, which are audited with all fields.
+    """
+    decoded = ingest.with_reject_reason(decode_messages(payloads, ingest.EVENT_FIELDS, (*BROKER_COLUMNS, "value")))
+    return decoded.withColumn("value", F.when(F.col("reject_reason").isNotNull() | is_blank("dateTime"), F.col("value")))
+
+
+def one_of_each_record(records: DataFrame) -> DataFrame:
     """One copy of each broker record.
 
-    Records are shuffled first: otherwise each task would sort all the values it
-    reads, to look for copies among them.
+    Records are shuffled first: otherwise each task would sort all that it
+    reads, to look for copies among them.  They are sorted by offset first, which
+    tells most of them apart.
     """
-    return payloads.repartition(*RECORD_ID).dropDuplicates(list(RECORD_ID))
+    return records.repartition(*RECORD_ID).dropDuplicates(list(reversed(RECORD_ID)))
 
 
 def start_landing(payloads: DataFrame, root: str, checkpoint: str, strict: bool = False, trigger: dict | None = None,
@@ -58,17 +69,16 @@ def start_landing(payloads: DataFrame, root: str, checkpoint: str, strict: bool
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         landed = spark.read.parquet(batch_folder(f"{root}/landed_offsets", batch_id - 1)) if batch_id else None
-        once = one_of_each_record(batch)
-        fresh = broker.outside_intervals(once, landed) if landed else once
-        new = decode_messages(fresh, WIRE_FIELDS, (*BROKER_COLUMNS, "value")).persist()
+        fresh = broker.outside_intervals(batch, landed) if landed else batch
+        new = one_of_each_record(decoded_for_landing(fresh)).persist()
         try:
-            rejected = ingest.with_reject_reason(new).filter("reject_reason IS NOT NULL")
+            rejected = new.filter("reject_reason IS NOT NULL")
             if strict and not rejected.isEmpty():
                 raise ValueError(f"batch {batch_id} holds rejected records")
             tables = {
                 "events": ingest.to_events(new),
                 "quarantine": rejected.select(*BROKER_COLUMNS, "payload_bytes", "reject_reason", "value"),
-                "blank_time_audit": ingest.blank_time_audit(new.drop("value")),
+                "blank_time_audit": ingest.blank_time_audit(decode_messages(new.filter(is_blank("dateTime")))),
                 "landed_offsets": broker.offset_intervals(new, landed),
                 "consumer_offsets": broker.commit_rows(new, group_id, f"batch {batch_id}"),
             }

@@ -11,6 +11,7 @@ from devpulse.plans import history, ingestion, live, statistics, streams
 from devpulse.sinks import files, kv_store
 from devpulse.sources import broker
 from devpulse.streaming import app, landing, notices, sources, tables
+from tests.wire_fixtures import PAYLOAD_SCHEMA, encode_message, payload_row
 
 ONCE = {"availableNow": True}
 
@@ -230,3 +231,10 @@ def test_values_are_shuffled_before_copies_are_looked_for(spark):
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Aggregate" not in plan.split("Exchange", 1)[1]
     assert once.count() == 5
+
+
+def test_values_of_plain_events_are_dropped_where_they_are_read(spark):
+    values = [encode_message(deviceId="d", productKey="p", dataType="t", dateTime=time) for time in ("1572307200000", " ", "soon")] + [b"\x07"]
+    rows = spark.createDataFrame([payload_row(i, "2019-11-03 10:00:00", value) for i, value in enumerate(values)], PAYLOAD_SCHEMA)
+    kept = {r.msg_offset: (r.reject_reason, r.value) for r in landing.decoded_for_landing(rows).collect()}
+    assert kept == {0: (None, None), 1: (None, values[1]), 2: ("bad_time", values[2]), 3: ("undecodable", values[3])}
