@@ -82,12 +82,12 @@ def legacy_segments(stats: DataFrame, zone_hours: int = 0, expiry_ms: int = DAY_
     reset = _in_reset_slot(F.col("last_arrival_ms"), zone_hours)
     starts = (prev_end.isNull() | reset
               | (epoch_ms("window_end") - prev_end >= F.lit(expiry_ms)))
-    flagged = stats.withColumn("_reset", reset).withColumn("_start", starts.cast("int"))
-    segmented = flagged.withColumn(
-        "_seg", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    ws = (Window.partitionBy(*key, "_seg").orderBy(*LEGACY_ORDER)
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return segmented.withColumn("total", F.sum("msg_count").over(ws)).drop("_start")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = stats.withColumns({"_reset": reset, "_start": starts.cast("int"), "_sum": F.sum("msg_count").over(so_far)})
+    # what was counted before the segment is taken off, as sums by segment would need another sort
+    before = F.last(F.when(F.col("_start") == 1, F.col("_sum") - F.col("msg_count")), ignorenulls=True).over(so_far)
+    return (flagged.withColumns({"_seg": F.sum("_start").over(so_far), "total": F.col("_sum") - before})
+            .drop("_start", "_sum"))
 
 
 def running_counts_legacy(stats: DataFrame, zone_hours: int = 0) -> DataFrame:

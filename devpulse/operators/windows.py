@@ -162,15 +162,17 @@ def _sized(partials: DataFrame, sizes: dict[int, int]) -> DataFrame:
             .withColumn("size_minutes", F.col("_size.minutes")).drop("_size"))
 
 
-def rolled_up(partials: DataFrame, sizes: dict[int, int] = WINDOW_SIZES, touched: DataFrame | None = None) -> DataFrame:
+def rolled_up(partials: DataFrame, sizes: dict[int, int] = WINDOW_SIZES, earlier: DataFrame | None = None) -> DataFrame:
     """The device statistics of all ``sizes`` from ten-minute partials, in one pass.
 
-    With ``touched``, other partials, only the windows that hold one of them.
+    ``earlier`` partials count where they share a window with one of ``partials``.
+    Partials are shuffled once by device and type, before each is repeated for
+    every size: a device has few of them, one for each ten minutes and part.
     """
-    key = ["size_minutes", "_start", "device_id", "data_type"]
-    sized = _sized(partials, sizes)
-    if touched is not None:
-        sized = sized.join(_sized(touched, sizes).select(*key).distinct(), key, "left_semi")
+    key = ["_start", "device_id", "data_type", "size_minutes"]
+    sized = _sized(partials.repartition("device_id", "data_type"), sizes)
+    if earlier is not None:
+        sized = sized.unionByName(_sized(earlier, sizes).join(_sized(partials, sizes).select(*key).distinct(), key, "left_semi"))
     merged = sized.groupBy(*key).agg(*[f(c).alias(c) for c, f in (
         ("first_product", F.min), ("first_event", F.min), ("last_arrival_ms", F.max), ("msg_count", F.sum), ("traffic_bytes", F.sum))])
     return merged.select(

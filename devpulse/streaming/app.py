@@ -69,8 +69,10 @@ def running_counts(spark: SparkSession, cfg: AppConfig) -> DataFrame:
 def _totals(spark: SparkSession, cfg: AppConfig, closed: DataFrame, changed: DataFrame, number: int) -> DataFrame:
     """Running totals of the changed windows' devices, from each device's first changed window on.
 
-    They continue the totals stored before that window.
+    They continue the totals stored before that window, if anything was published yet.
     """
+    if not number:
+        return views.running_counts_legacy(closed)
     since = changed.groupBy("device_id").agg(F.min("window_start").alias("_since"))
     again = closed.join(since, "device_id").filter(F.col("window_start") >= F.col("_since"))
     earlier = running_counts(spark, cfg).filter(F.col("revision") < number).join(since, "device_id").filter(F.col("window_start") < F.col("_since"))

@@ -9,6 +9,8 @@ partitions, and a repeated batch only overwrites its own folders.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,31 +34,30 @@ PRODUCTS_KEY = ("window_start", "product_key")
 def start_tables(spark: SparkSession, landed: str, root: str, checkpoint: str, trigger: dict, seconds: int = 300) -> StreamingQuery:
     """Keep statistics, product counts and progress under ``root`` in step with the landed events."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            def write(rows: DataFrame, name: str) -> DataFrame:
-                path = batch_folder(f"{root}/{name}", batch_id)
-                rows.write.mode("overwrite").parquet(path)
-                return spark.read.schema(rows.schema).parquet(path)
-
-            def so_far(part: DataFrame, name: str, start_ms) -> DataFrame:
-                """All parts up to this batch that can share a window with its own."""
-                first, last = part.agg(F.min(start_ms), F.max(start_ms)).first()
-                return (spark.read.schema(part.schema).parquet(f"{root}/{name}/*").filter(F.col("part") <= batch_id)
-                        .filter(start_ms.between((first or 0) - DAY_MS, (last or 0) + DAY_MS)))
-
-            number = F.lit(batch_id).cast("long")
-            part = write(windows.partial_stats(batch).withColumn("part", number), "partials")
-            rows = windows.rolled_up(so_far(part, "partials", F.col("start_ms")), touched=part)
-            write(rows.withColumn("revision", number), "statistics")
-
-            part = write(windows.product_counts(batch, seconds).withColumn("part", number), "product_partials")
-            rows = (so_far(part, "product_partials", F.unix_millis("window_start")).join(part.select(*PRODUCTS_KEY), list(PRODUCTS_KEY), "left_semi")
-                    .groupBy("window_start", "window_end", "product_key").agg(F.sum("event_count").alias("event_count")))
-            write(rows.withColumn("revision", number), "product_counts")
-            write(batch.groupBy(*PARTITION_KEY).agg(F.max("arrival_ts").alias("reached")).withColumn("revision", number), "progress")
-        finally:
-            batch.unpersist()
+        def write(rows: DataFrame, name: str) -> DataFrame:
+            path = batch_folder(f"{root}/{name}", batch_id)
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        def earlier(part: DataFrame, name: str, start_ms) -> DataFrame | None:
+            """Parts of earlier batches that can share a window with this one's."""
+            if not batch_id:
+                return None
+            first, last = part.agg(F.min(start_ms), F.max(start_ms)).first()
+            return (spark.read.schema(part.schema).parquet(f"{root}/{name}/*").filter(F.col("part") < batch_id)
+                    .filter(start_ms.between((first or 0) - DAY_MS, (last or 0) + DAY_MS)))
+
+        number = F.lit(batch_id).cast("long")
+        part = write(windows.partial_stats(batch).withColumn("part", number), "partials")
+        rows = windows.rolled_up(part, earlier=earlier(part, "partials", F.col("start_ms")))
+        write(rows.withColumn("revision", number), "statistics")
+
+        part = write(windows.product_counts(batch, seconds).withColumn("part", number), "product_partials")
+        before = earlier(part, "product_partials", F.unix_millis("window_start"))
+        rows = part if before is None else part.unionByName(before.join(part.select(*PRODUCTS_KEY), list(PRODUCTS_KEY), "left_semi"))
+        rows = rows.groupBy("window_start", "window_end", "product_key").agg(F.sum("event_count").alias("event_count"))
+        write(rows.withColumn("revision", number), "product_counts")
+        write(batch.groupBy(*PARTITION_KEY).agg(F.max("arrival_ts").alias("reached")).withColumn("revision", number), "progress")
 
     make_folder(spark, f"{landed}/events")
     events = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{landed}/events/*")
@@ -69,6 +70,9 @@ def _revisions(spark: SparkSession, root: str, name: str, schema: str) -> DataFr
 
 
 def newest(revisions: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The newest row of each key.  A single batch has one of each, so a table it wrote alone is taken as it is."""
+    if len({os.path.dirname(file) for file in revisions.inputFiles()}) < 2:
+        return revisions
     return latest_per_key(revisions, list(key), F.col("revision")).select(*revisions.columns)
 
 

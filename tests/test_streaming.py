@@ -6,12 +6,13 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from devpulse.operators import views
 from devpulse.operators.windows import STATS_COLUMNS
 from devpulse.plans import history, ingestion, live, statistics, streams
 from devpulse.sinks import files, kv_store
 from devpulse.sources import broker
 from devpulse.streaming import app, landing, notices, sources, tables
-from tests.wire_fixtures import PAYLOAD_SCHEMA, encode_message, payload_row
+from tests.wire_fixtures import PAYLOAD_SCHEMA, encode_message, payload_row, ts
 
 ONCE = {"availableNow": True}
 
@@ -233,8 +234,28 @@ def test_values_are_shuffled_before_copies_are_looked_for(spark):
     assert once.count() == 5
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_values_of_plain_events_are_dropped_where_they_are_read(spark):
     values = [encode_message(deviceId="d", productKey="p", dataType="t", dateTime=time) for time in ("1572307200000", " ", "soon")] + [b"\x07"]
     rows = spark.createDataFrame([payload_row(i, "2019-11-03 10:00:00", value) for i, value in enumerate(values)], PAYLOAD_SCHEMA)
     kept = {r.msg_offset: (r.reject_reason, r.value) for r in landing.decoded_for_landing(rows).collect()}
     assert kept == {0: (None, None), 1: (None, values[1]), 2: ("bad_time", values[2]), 3: ("undecodable", values[3])}
+
+
+def test_rows_of_a_single_batch_are_not_compared_with_one_another(spark, scratch):
+    key = ("window_start", "product_key")
+    made_up = lambda count, revision: spark.createDataFrame([(None, None, "p", count, revision)], tables.PRODUCTS_SCHEMA)
+    made_up(1, 0).write.parquet(landing.batch_folder(f"{scratch}/product_counts", 0))
+    once = tables.product_counts(spark, scratch)
+    assert "Aggregate" not in plan_of(once) and [r.event_count for r in once.collect()] == [1]
+    made_up(3, 1).write.parquet(landing.batch_folder(f"{scratch}/product_counts", 1))
+    assert [r.event_count for r in tables.product_counts(spark, scratch).collect()] == [3]
+
+
+def test_running_totals_sort_the_windows_once(spark):
+    start = ts("2019-11-03 10:00:00")
+    made_up = spark.createDataFrame([(10, start, start, "d", "t", "p", 0, 0, 1, 1, 0)], tables.STATISTICS_SCHEMA)
+    assert plan_of(views.running_counts_legacy(made_up)).count("Sort [") == 1
