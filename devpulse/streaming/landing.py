@@ -44,14 +44,16 @@ def decoded_for_landing(payloads: DataFrame) -> DataFrame:
     return decoded.withColumn("value", F.when(F.col("reject_reason").isNotNull() | is_blank("dateTime"), F.col("value")))
 
 
-def one_of_each_record(records: DataFrame) -> DataFrame:
+def one_of_each_record(records: DataFrame, parts: int = 0) -> DataFrame:
     """One copy of each broker record.
 
     Records are shuffled first: otherwise each task would sort all that it
     reads, to look for copies among them.  They are sorted by offset first, which
-    tells most of them apart.
+    tells most of them apart.  They go to ``parts`` partitions if the session has
+    fewer, so that a task need not hold more of a large input than of a small one.
     """
-    return records.repartition(*RECORD_ID).dropDuplicates(list(reversed(RECORD_ID)))
+    more = [parts] if parts > int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return records.repartition(*more, *RECORD_ID).dropDuplicates(list(reversed(RECORD_ID)))
 
 
 def start_landing(payloads: DataFrame, root: str, checkpoint: str, strict: bool = False, trigger: dict | None = None,
@@ -70,7 +72,7 @@ def start_landing(payloads: DataFrame, root: str, checkpoint: str, strict: bool
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         landed = spark.read.parquet(batch_folder(f"{root}/landed_offsets", batch_id - 1)) if batch_id else None
         fresh = broker.outside_intervals(batch, landed) if landed else batch
-        new = one_of_each_record(decoded_for_landing(fresh)).persist()
+        new = one_of_each_record(decoded_for_landing(fresh), batch.rdd.getNumPartitions()).persist()
         try:
             rejected = new.filter("reject_reason IS NOT NULL")
             if strict and not rejected.isEmpty():

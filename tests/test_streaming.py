@@ -234,6 +234,12 @@ def test_values_are_shuffled_before_copies_are_looked_for(spark):
     assert once.count() == 5
 
 
+def test_records_of_a_large_input_go_to_more_partitions(spark):
+    made_up = spark.createDataFrame([("t", 0, i % 5) for i in range(10)], "topic string, part_no int, msg_offset long")
+    once = landing.one_of_each_record(made_up, 20)
+    assert once.rdd.getNumPartitions() == 20 and once.count() == 5
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
