@@ -102,6 +102,12 @@ def running_counts_legacy(stats: DataFrame, zone_hours: int = 0) -> DataFrame:
         "last_arrival_ms", "msg_count", "total")
 
 
+def ends_window() -> Column:
+    """True for the last running total of a product and device in its window; needs no sort after that of the totals."""
+    following = F.lead("window_start").over(Window.partitionBy("product_key", "device_id").orderBy(*LEGACY_ORDER))
+    return following.isNull() | (following != F.col("window_start"))
+
+
 def running_counts_daily(stats: DataFrame, zone_hours: int = 8) -> DataFrame:
     """Cumulative count per product, device and local calendar day, across types.
 

@@ -57,11 +57,10 @@ def append_new(df: DataFrame, path: str, key: Sequence[str], partition_by: str)
     since, is appended with its write time; :func:`read_newest` then returns
     it in place of the older one.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    df = df.checkpoint()
-    new = df
+    spark, new = df.sparkSession, df
     if path_exists(spark, path):
+        checkpoint_root(spark)
+        df = df.checkpoint()  # read twice: for the months and for the rows
         parts = [r[0] for r in df.select(partition_by).distinct().collect()]  # months
         newest = read_newest(spark, path, df.schema, key, partition_by, parts)
         same = reduce(Column.__and__, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in df.columns])

@@ -129,9 +129,9 @@ def publish(spark: SparkSession, cfg: AppConfig, catalog: DataFrame, until_ms: i
     changed = new(ten_minutes)
     _send(kv.latest_records(changed, cfg.latest_ttl, as_log=True), cfg, number, "latest")
     running = batch_folder(cfg.path("running"), number)
-    _totals(spark, cfg, ten_minutes, changed, number).withColumn("revision", F.lit(number).cast("long")).write.mode("overwrite").parquet(running)
-    totals = spark.read.schema(RUNNING_SCHEMA).parquet(running)
-    totals = views.latest_per_key(totals, ["product_key", "device_id", "window_end"], F.struct("last_arrival_ms", "data_type"))
+    (_totals(spark, cfg, ten_minutes, changed, number).withColumns({"revision": F.lit(number).cast("long"), "ends_window": views.ends_window()})
+     .write.mode("overwrite").parquet(running))
+    totals = spark.read.schema(f"{RUNNING_SCHEMA}, ends_window boolean").parquet(running).filter("ends_window")
     _send(kv.running_records(totals, cfg.running_expiry, as_log=True), cfg, number, "running")
     _append_history(new(stats.filter("size_minutes = 720")), cfg, number)
     products = catalog_ops.with_product_names(new(closed(tables.product_counts(spark, cfg.root))), catalog)

@@ -265,3 +265,12 @@ def test_running_totals_sort_the_windows_once(spark):
     start = ts("2019-11-03 10:00:00")
     made_up = spark.createDataFrame([(10, start, start, "d", "t", "p", 0, 0, 1, 1, 0)], tables.STATISTICS_SCHEMA)
     assert plan_of(views.running_counts_legacy(made_up)).count("Sort [") == 1
+
+
+def test_the_last_total_of_a_window_is_told_without_another_sort(spark):
+    ten, later = ts("2019-11-03 10:10:00"), ts("2019-11-03 10:20:00")
+    made_up = spark.createDataFrame([(10, start, start, "d", kind, "p", 0, 18_000_000 + at, 1, 1, 0) for start, kind, at in (
+        (ten, "a", 5), (ten, "b", 5), (ten, "c", 4), (later, "a", 9))], tables.STATISTICS_SCHEMA)
+    totals = views.running_counts_legacy(made_up).withColumn("last", views.ends_window())
+    assert plan_of(totals).count("Sort [") == 1
+    assert {(r.data_type, r.total) for r in totals.filter("last").collect()} == {("b", 3), ("a", 4)}
